@@ -7,6 +7,8 @@ flat values, so the page text is parsed a single time.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,6 +116,8 @@ def extract(iv: Column, pos: Column) -> Column:
         pos.cast("bigint").alias("array_pos"),
         key.alias("key"),
         _reject_reason(iv, key).alias("reject"),
+        F.coalesce(F.when(_issue_is_object(iv), _fields_is_object(iv)), F.lit(False)).alias("has_fields"),
+        J.is_object(_field(iv, "priority")).alias("priority_obj"),
         _leaf(iv, f"{DIRECTION_FIELD}.value").alias("direction"),
         _leaf(iv, "priority.name").alias("priority_name"),
         _leaf(iv, "status.name").alias("status"),
@@ -211,3 +215,53 @@ def sprint_rows(occurrences: DataFrame) -> DataFrame:
     return occurrences.select(
         "search_id", "source_pos", F.col("key").alias("issue_key"), F.explode("sprints").alias("s")
     ).select("search_id", "source_pos", "s.sprint_pos", "issue_key", "s.sprint_id", "s.sprint_name", "s.state")
+
+
+def append_batches(batches: list[DataFrame], schema=None) -> DataFrame:
+    """Append batches of rows by column name, keeping every row.
+
+    Columns are matched by name, not position, so batches built in
+    different column orders line up.  With no batches the result is empty
+    with ``schema``.
+    """
+    if not batches:
+        if schema is None:
+            raise ValueError("appending no batches needs a schema")
+        from pyspark.sql import SparkSession
+
+        return SparkSession.active().createDataFrame([], schema)
+    return reduce(lambda a, b: a.unionByName(b), batches)
+
+
+STATE_COLUMNS = ["direction", "priority", "status", "assignee", "summary", "in_progress"]
+
+
+def latest_state(flat: DataFrame) -> DataFrame:
+    """One row per issue key: the values of its latest occurrence.
+
+    Latest is the greatest ``fetched_at``, then ``search_id``, then
+    ``source_pos``.  ``max_by`` over that ordering is a partial aggregate,
+    so each task reduces its rows before the shuffle by key.  The same
+    function merges a state table with a new batch: take the union of the
+    two (the state's ``last_seen`` as ``fetched_at``) and apply it again.
+    """
+    order = F.struct("fetched_at", "search_id", "source_pos")
+    values = F.struct("fetched_at", "search_id", *STATE_COLUMNS)
+    return (
+        flat.groupBy("issue_key")
+        .agg(F.max_by(values, order).alias("v"))
+        .select("issue_key", F.col("v.fetched_at").alias("last_seen"), "v.search_id", *[f"v.{c}" for c in STATE_COLUMNS])
+    )
+
+
+def merge_latest_state(state: DataFrame, batch: DataFrame) -> DataFrame:
+    """Upsert ``batch`` (flat rows with fetched_at) into a state table from :func:`latest_state`."""
+    as_rows = state.select(
+        "issue_key",
+        F.col("last_seen").alias("fetched_at"),
+        "search_id",
+        F.lit(None).cast("bigint").alias("source_pos"),
+        *STATE_COLUMNS,
+    )
+    fresh = batch.select("issue_key", "fetched_at", "search_id", F.col("source_pos").cast("bigint"), *STATE_COLUMNS)
+    return latest_state(as_rows.unionByName(fresh))

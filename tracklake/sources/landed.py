@@ -7,13 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklake.schemas import TABLES
 
 
+def table_path(folder: str, name: str) -> str:
+    """Location of landed table ``name`` in ``folder``."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` (``{folder}/{name}.parquet``).
 
     The schema is declared, so a scan reads only the columns a query keeps
     and filters reach the parquet reader as pushed predicates.
     """
-    return spark.read.schema(TABLES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
 class Landed:
