@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -18,16 +20,23 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep state between invocations write under
-    this folder.  The caller (a deployment or a test) must set it; a
-    machine-local temporary folder would not survive executor loss.
+    this folder.  On a cluster the deployment sets it to a folder every
+    executor reaches (HDFS or an object store); the jobs only read it.
+    A session running in local mode without the setting (a test, a
+    notebook) gets a fresh folder of its own, since there the one machine
+    is the whole cluster.  A cluster session without it is an error: a
+    machine-local folder would not survive executor loss.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        path = tempfile.mkdtemp(prefix="tracklake-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

@@ -129,6 +129,7 @@ def extract(iv: Column, pos: Column) -> Column:
         _leaf(iv, "summary").alias("summary"),
         _in_progress(iv).alias("in_progress"),
         _leaf(iv, "project.key").alias("project"),
+        _leaf(iv, "issuetype.name").alias("issue_type"),
         J.get_as(iv, "$.fields.labels", "array<string>").alias("labels"),
         _sprint_list(iv).alias("sprints"),
     )

@@ -20,6 +20,8 @@ from tracklake.operators import issues as I
 from tracklake.operators import pages as P
 from tracklake.operators.positions import DEFAULT_BUCKET_WIDTH, number_rows
 from tracklake.plans import work_queue as W
+from tracklake.schemas import WORK_QUEUE
+from tracklake.sinks import replace as R
 from tracklake.sinks.staging import stage_once
 from tracklake.sources.landed import read_landed, table_path
 
@@ -470,3 +472,100 @@ def issue_age_quantiles(spark: SparkSession, folder: str, accuracy: int = 100_00
         .agg(F.min("project_key").alias("project_key"), F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select("search_id", "project_key", "n", F.col("q")[0].alias("p50_hours"), F.col("q")[1].alias("p90_hours"))
     )
+
+
+def jdbc_replace_sink(
+    spark: SparkSession,
+    folder: str,
+    target: str = "work_queue",
+    location: str | None = None,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Publish the work queue by replacing the whole content of the warehouse queue table.
+
+    ``target`` is a catalog table name, or ``jdbc:<url>#<table>`` for a
+    database table.  The queue is computed and landed before the target is
+    touched, so a failing computation leaves the target as it was; an
+    empty queue leaves an empty table with all columns.  Returns the
+    target's content after the job.
+    """
+    queue = work_queue(spark, folder)
+    if target.startswith("jdbc:"):
+        url, _, table = target.partition("#")
+        R.replace_jdbc_table(queue, url, table, WORK_QUEUE, options=options)
+        reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+        for k, v in (options or {}).items():
+            reader = reader.option(k, v)
+        return R._conform(reader.load(), WORK_QUEUE)
+    return R.replace_catalog_table(queue, target, WORK_QUEUE, location=location)
+
+
+def epic_status_overrun(spark: SparkSession, folder: str, settings_location: str | None = None) -> DataFrame:
+    """Epic status stretches measured across runs, flagged when longer than the sheet's target hours.
+
+    Per search query (jql) and epic, the runs that returned the epic are
+    ordered by run time; a stretch is a run of consecutive observations with
+    the same status (null-safe).  It starts at the run that first saw the
+    status and lasts until the last run that still saw it, a lower bound
+    on the time spent.  The target comes from the settings sheet row of the
+    project's setting group whose status name matches after trimming and
+    lower-casing, the most recently edited row when a status is entered
+    twice; a project in two groups is checked against both.  ``overrun``
+    is true when the stretch is longer than the target, null without one.
+    The windows are keyed by (jql, issue key), whose groups hold at most
+    one row per run; the settings side is a small sheet that adaptive
+    execution broadcasts once its size is known.
+    """
+    from tracklake.plans import audit as AU
+
+    occ = usable(spark, folder).where((F.col("issue_type") == "Epic") & F.col("key").isNotNull())
+    seen = occ.groupBy("search_id", F.col("key").alias("issue_key")).agg(
+        F.min_by(F.struct("status", "project"), "source_pos").alias("first")
+    )
+    runs = run_starts(spark, folder).select("search_id", "jql", "project_key", "run_at")
+    obs = seen.join(runs, "search_id").select(
+        "jql", "issue_key", F.coalesce("first.project", "project_key").alias("project_key"),
+        F.col("first.status").alias("status"), "run_at",
+    )
+    w = Window.partitionBy("jql", "issue_key").orderBy("run_at")
+    starts = obs.withColumn(
+        "new_stretch",
+        F.coalesce(~F.lag("status").over(w).eqNullSafe(F.col("status")), F.lit(True)).cast("int"),
+    ).withColumn("stretch", F.sum("new_stretch").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    stretches = starts.groupBy("jql", "issue_key", "stretch").agg(
+        F.min_by("project_key", "run_at").alias("project_key"),
+        F.min_by("status", "run_at").alias("status"),
+        F.min("run_at").alias("entered_at"),
+        F.max("run_at").alias("last_seen_at"),
+        F.count(F.lit(1)).alias("runs_seen"),
+    )
+    norm = lambda c: F.lower(F.trim(c))
+    targets = (
+        AU.settings(spark, folder, settings_location)
+        .where(F.col("status_name").isNotNull() & F.col("setting_type").isNotNull())
+        .groupBy(norm(F.col("setting_type")).alias("setting_key"), norm(F.col("status_name")).alias("status_key"))
+        .agg(F.max_by("target_hours", F.struct("updated_at", "target_hours")).alias("target_hours"))
+    )
+    groups = AU.groups(spark, folder).select("setting_type", "project_key").distinct()
+    hours = (F.col("last_seen_at").cast("double") - F.col("entered_at").cast("double")) / 3600.0
+    return (
+        stretches.join(groups, "project_key", "left")
+        .join(
+            targets,
+            (norm(F.col("setting_type")) == F.col("setting_key")) & (norm(F.col("status")) == F.col("status_key")),
+            "left",
+        )
+        .select(
+            "jql",
+            "issue_key",
+            "project_key",
+            "setting_type",
+            "status",
+            "entered_at",
+            "last_seen_at",
+            "runs_seen",
+            hours.alias("hours_in_status"),
+            "target_hours",
+            (hours > F.col("target_hours")).alias("overrun"),
+        )
+    )
