@@ -256,3 +256,99 @@ def definition_history_incremental(spark: SparkSession, folder: str, invocations
     extend_history(spark, snapshots, runs, state_dir)
     extend_history(spark, snapshots, runs, state_dir)
     return read_history_table(spark, state_dir)
+
+
+# ------------------------------------------------ reference SQL of the results
+# Plain SQL over the landed tables (registered as views under their names)
+# stating what each job returns; tests compare the jobs with it.
+
+_HISTORY_CTE = """
+runs AS (
+    SELECT run_seq, LAG(run_seq) OVER (ORDER BY run_seq) AS prev_run FROM backup_runs
+),
+snap AS (
+    SELECT DISTINCT run_seq, object_id, definition FROM ddl_snapshots
+),
+cur AS (
+    SELECT r.run_seq, s.object_id, s.definition FROM runs r JOIN snap s ON s.run_seq = r.run_seq
+),
+prev AS (
+    SELECT r.run_seq, s.object_id, s.definition FROM runs r JOIN snap s ON s.run_seq = r.prev_run
+),
+history AS (
+    SELECT
+        CAST(COALESCE(c.run_seq, p.run_seq) AS INTEGER) AS run_seq,
+        COALESCE(c.object_id, p.object_id) AS object_id,
+        CASE WHEN p.object_id IS NULL THEN 'added' WHEN c.object_id IS NULL THEN 'dropped' ELSE 'changed' END AS change,
+        p.definition AS old_definition,
+        c.definition AS new_definition
+    FROM cur c FULL OUTER JOIN prev p ON c.run_seq = p.run_seq AND c.object_id = p.object_id
+    WHERE p.object_id IS NULL OR c.object_id IS NULL OR c.definition IS DISTINCT FROM p.definition
+)
+"""
+
+DEFINITION_HISTORY_SQL = "WITH " + _HISTORY_CTE + "SELECT * FROM history"
+
+DEFINITION_AS_OF_LAST_RUN_SQL = """
+SELECT DISTINCT object_id, definition FROM ddl_snapshots
+WHERE run_seq = (SELECT MAX(run_seq) FROM backup_runs)
+"""
+
+DEFINITION_VERSIONS_SQL = """
+WITH runs AS (SELECT run_seq, ROW_NUMBER() OVER (ORDER BY run_seq) AS rn FROM backup_runs),
+snap AS (
+    SELECT DISTINCT s.run_seq, r.rn, s.object_id, s.definition
+    FROM ddl_snapshots s JOIN runs r ON r.run_seq = s.run_seq
+),
+marked AS (
+    SELECT *, CASE WHEN LAG(rn) OVER w = rn - 1 AND LAG(definition) OVER w IS NOT DISTINCT FROM definition
+                   THEN 0 ELSE 1 END AS brk
+    FROM snap WINDOW w AS (PARTITION BY object_id ORDER BY rn)
+),
+grouped AS (SELECT *, SUM(brk) OVER (PARTITION BY object_id ORDER BY rn) AS g FROM marked)
+SELECT object_id, CAST(MIN(run_seq) AS INTEGER) AS valid_from, CAST(MAX(run_seq) AS INTEGER) AS valid_to,
+       MIN(definition) AS definition, MAX(run_seq) = (SELECT MAX(run_seq) FROM backup_runs) AS is_current
+FROM grouped GROUP BY object_id, g
+"""
+
+OBJECT_CATALOG_SQL = """
+WITH snap AS (SELECT DISTINCT run_seq, object_id, object_type, definition FROM ddl_snapshots),
+span AS (SELECT object_id, MIN(run_seq) AS first_run, MAX(run_seq) AS last_run FROM snap GROUP BY object_id)
+SELECT a.object_id, s.object_type, CAST(a.first_run AS INTEGER) AS first_run, CAST(a.last_run AS INTEGER) AS last_run,
+       s.definition, a.last_run < (SELECT MAX(run_seq) FROM backup_runs) AS dropped
+FROM span a JOIN snap s ON s.object_id = a.object_id AND s.run_seq = a.last_run
+"""
+
+SCHEMA_CHANGE_SUMMARY_SQL = "WITH " + _HISTORY_CTE + """
+SELECT run_seq,
+       CASE WHEN strpos(object_id, '.') > 0 THEN substr(object_id, 1, strpos(object_id, '.') - 1) ELSE object_id END
+           AS schema_name,
+       CAST(COUNT(*) FILTER (WHERE change = 'added') AS BIGINT) AS added,
+       CAST(COUNT(*) FILTER (WHERE change = 'changed') AS BIGINT) AS changed,
+       CAST(COUNT(*) FILTER (WHERE change = 'dropped') AS BIGINT) AS dropped
+FROM history GROUP BY 1, 2
+"""
+
+OBJECT_CHURN_TOP_SQL = "WITH " + _HISTORY_CTE + """,
+counts AS (SELECT object_id, CAST(COUNT(*) AS BIGINT) AS changes FROM history WHERE change = 'changed' GROUP BY object_id),
+ranked AS (SELECT CAST(ROW_NUMBER() OVER (ORDER BY changes DESC, object_id) AS INTEGER) AS rank_pos, object_id, changes FROM counts)
+SELECT * FROM ranked WHERE rank_pos <= 20
+"""
+
+SNAPSHOT_RUN_CHECK_SQL = """
+WITH b AS (SELECT run_seq, state, LEAD(started_at) OVER (ORDER BY run_seq) AS next_start FROM backup_runs),
+d AS (SELECT run_seq, COUNT(*) AS distinct_rows FROM (SELECT DISTINCT * FROM ddl_snapshots) t GROUP BY run_seq),
+s AS (
+    SELECT s.run_seq, COUNT(DISTINCT s.object_id) AS objects, COUNT(*) AS all_rows,
+           COUNT(DISTINCT CASE WHEN s.definition IS NULL THEN s.object_id END) AS null_definitions,
+           SUM(CASE WHEN s.captured_at >= b.next_start THEN 1 ELSE 0 END) AS late_rows
+    FROM ddl_snapshots s JOIN b ON b.run_seq = s.run_seq GROUP BY s.run_seq
+)
+SELECT CAST(b.run_seq AS INTEGER) AS run_seq, b.state,
+       CAST(COALESCE(s.objects, 0) AS BIGINT) AS objects,
+       CAST(COALESCE(s.all_rows, 0) - COALESCE(d.distinct_rows, 0) AS BIGINT) AS repeated_rows,
+       CAST(COALESCE(s.null_definitions, 0) AS BIGINT) AS null_definitions,
+       CAST(COALESCE(s.late_rows, 0) AS BIGINT) AS late_rows,
+       COALESCE(s.objects, 0) = 0 AS empty
+FROM b LEFT JOIN s ON s.run_seq = b.run_seq LEFT JOIN d ON d.run_seq = b.run_seq
+"""
