@@ -1,0 +1,21 @@
+"""Broadcasting a join side only behind a check of its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be sent whole to every task.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The count runs one small job over the side (only sides that are small
+    by design are passed here, such as one row per dump run); a side that
+    turns out larger joins by the usual shuffle instead of being shipped
+    whole to every executor.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

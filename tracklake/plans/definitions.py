@@ -23,6 +23,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 
 from tracklake.config import shared_dir, use_utc
 from tracklake.operators import definitions as D
+from tracklake.operators.sizing import broadcast_if_small
 from tracklake.sinks.staging import stage, stage_once
 from tracklake.sources.landed import read_landed, table_path
 
@@ -149,8 +150,8 @@ def read_history_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current history kept in ``state_dir``: for each run, the rows of the last batch that computed it.
 
     Batches whose manifest was never written (an invocation stopped midway)
-    are ignored.  The manifest holds one row per run and batch, so its
-    latest-batch view is broadcast to pick the live files.
+    are ignored.  The manifest's latest-batch view holds one row per run;
+    it is broadcast, after a check of its size, to pick the live files.
     """
     manifest_path = f"{state_dir}/manifest"
     data_path = f"{state_dir}/history"
@@ -163,7 +164,7 @@ def read_history_table(spark: SparkSession, state_dir: str) -> DataFrame:
         StructField("run_seq", IntegerType(), True),
     ])
     data = spark.read.schema(stored).option("basePath", data_path).parquet(data_path)
-    return data.join(F.broadcast(live), ["batch_id", "run_seq"]).select(*HISTORY_SCHEMA.fieldNames())
+    return data.join(broadcast_if_small(live), ["batch_id", "run_seq"]).select(*HISTORY_SCHEMA.fieldNames())
 
 
 def _progress(spark: SparkSession, state_dir: str):
