@@ -149,7 +149,7 @@ def status_audit(spark: SparkSession, folder: str, settings_location: str | None
         "left_anti",
     )
     gaps = A.coverage_gaps(observed, settings(spark, folder, settings_location))
-    return A.exclude_status(gaps, A.CLARIFYING_STATUS)
+    return A.exclude_status(gaps, A.CLARIFYING_STATUS).select("run_date", "setting_type", "status_name")
 
 
 def _counts(spark, folder, audit):
@@ -282,3 +282,111 @@ def catalog_status_history(spark: SparkSession, folder: str) -> DataFrame:
             "prev_date",
         )
     )
+
+
+# ------------------------------------------------ reference SQL of the results
+# Plain SQL over the landed tables (registered as views under their names)
+# stating what each job returns; tests compare the jobs with it.  A UTC date
+# is taken from an instant's epoch microseconds, so the SQL session's time
+# zone plays no part.
+
+_SCAN_CTE = """
+cat AS (SELECT DISTINCT * FROM status_catalogs),
+arr AS (
+    SELECT catalog_id, project_key, fetched_at, CAST(CAST(body AS JSON) AS JSON[]) AS types
+    FROM cat WHERE http_status = 200 AND json_valid(body) AND json_type(CAST(body AS JSON)) = 'ARRAY'
+),
+type_rows AS (
+    SELECT catalog_id, project_key, fetched_at, generate_subscripts(types, 1) AS type_pos, unnest(types) AS t FROM arr
+),
+status_lists AS (
+    SELECT catalog_id, project_key, fetched_at, type_pos, json_extract_string(t, '$.name') AS issue_type,
+           CAST(json_extract(t, '$.statuses') AS JSON[]) AS sts
+    FROM type_rows WHERE json_type(json_extract(t, '$.statuses')) = 'ARRAY'
+),
+scan AS (
+    SELECT catalog_id, project_key, fetched_at, CAST(type_pos AS INTEGER) AS type_pos,
+           CAST(generate_subscripts(sts, 1) AS INTEGER) AS status_pos, issue_type,
+           json_extract_string(unnest(sts), '$.name') AS status_name
+    FROM status_lists
+)
+"""
+
+_TAG_CTE = _SCAN_CTE + """,
+epics AS (
+    SELECT *, CAST(make_timestamp(epoch_us(fetched_at)) AS DATE) AS run_date FROM scan WHERE issue_type = 'Epic'
+),
+chosen AS (
+    SELECT catalog_id FROM (SELECT DISTINCT catalog_id, project_key, run_date, fetched_at FROM epics)
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY project_key, run_date ORDER BY fetched_at DESC, catalog_id) = 1
+),
+group_map AS (SELECT DISTINCT setting_type, project_key FROM project_groups),
+tagged AS (
+    SELECT e.run_date, e.status_name, g.setting_type
+    FROM epics e JOIN chosen c ON c.catalog_id = e.catalog_id JOIN group_map g ON g.project_key = e.project_key
+),
+observed AS (SELECT * FROM tagged WHERE status_name IS DISTINCT FROM 'Отклоненные'),
+gaps AS (
+    SELECT o.run_date, o.status_name, o.setting_type
+    FROM observed o LEFT JOIN status_settings s
+      ON o.status_name IS NOT DISTINCT FROM s.status_name AND o.setting_type IS NOT DISTINCT FROM s.setting_type
+    WHERE s.status_order IS NULL
+),
+unusable AS (
+    SELECT DISTINCT project_key, CAST(make_timestamp(epoch_us(fetched_at)) AS DATE) AS run_date FROM cat
+    WHERE http_status <> 200 OR NOT json_valid(body) OR json_type(CAST(body AS JSON)) <> 'ARRAY'
+       OR NOT COALESCE(list_bool_and(list_transform(CAST(CAST(body AS JSON) AS JSON[]), lambda x: json_type(x) = 'OBJECT')), TRUE)
+),
+failed AS (SELECT DISTINCT u.run_date, g.setting_type FROM unusable u JOIN group_map g ON g.project_key = u.project_key),
+audit AS (
+    SELECT g.run_date, g.setting_type, g.status_name FROM gaps g
+    WHERE NOT EXISTS (SELECT 1 FROM failed f WHERE f.run_date = g.run_date AND f.setting_type = g.setting_type)
+      AND g.status_name IS DISTINCT FROM 'Уточнение условий'
+)
+"""
+
+PROJECT_STATUS_SCAN_SQL = "WITH " + _SCAN_CTE + "SELECT * FROM scan"
+
+ISSUE_TYPE_FILTER_SQL = "WITH " + _SCAN_CTE + """
+SELECT catalog_id, type_pos, status_pos, status_name FROM scan WHERE issue_type = 'Epic'
+"""
+
+STATUS_TAG_SQL = "WITH " + _TAG_CTE + "SELECT run_date, status_name, setting_type FROM tagged"
+
+COVERAGE_GAPS_SQL = "WITH " + _TAG_CTE + "SELECT run_date, status_name, setting_type FROM gaps"
+
+STATUS_AUDIT_SQL = "WITH " + _TAG_CTE + "SELECT run_date, setting_type, status_name FROM audit"
+
+MISMATCH_COUNT_SQL = "WITH " + _TAG_CTE + """,
+dates AS (SELECT DISTINCT CAST(make_timestamp(epoch_us(fetched_at)) AS DATE) AS run_date FROM status_catalogs)
+SELECT d.run_date, CAST(COUNT(a.run_date) AS BIGINT) AS mismatches
+FROM dates d LEFT JOIN audit a ON a.run_date = d.run_date GROUP BY d.run_date
+"""
+
+PROJECT_GROUP_MAP_SQL = "SELECT DISTINCT setting_type, project_key FROM project_groups"
+
+SETTINGS_DUPLICATE_KEYS_SQL = """
+SELECT setting_type, status_name, CAST(COUNT(*) AS BIGINT) AS n_rows,
+       CAST(COUNT(DISTINCT status_order) AS BIGINT) AS orders,
+       CAST(COUNT(*) FILTER (WHERE status_order IS NULL) AS BIGINT) AS null_orders
+FROM status_settings GROUP BY setting_type, status_name HAVING COUNT(*) > 1
+"""
+
+CATALOG_CHECK_SQL = """
+WITH cat AS (SELECT DISTINCT * FROM status_catalogs),
+judged AS (
+    SELECT catalog_id, project_key, CAST(make_timestamp(epoch_us(fetched_at)) AS DATE) AS run_date,
+        CASE
+            WHEN http_status <> 200 THEN 'http_status'
+            WHEN NOT json_valid(body) THEN 'not_json'
+            WHEN json_type(CAST(body AS JSON)) <> 'ARRAY'
+              OR NOT COALESCE(list_bool_and(list_transform(CAST(CAST(body AS JSON) AS JSON[]), lambda x: json_type(x) = 'OBJECT')), TRUE)
+                THEN 'not_array'
+            WHEN NOT COALESCE(list_bool_or(list_transform(CAST(CAST(body AS JSON) AS JSON[]),
+                                                          lambda x: json_extract_string(x, '$.name') = 'Epic')), FALSE)
+                THEN 'no_epic'
+        END AS reason
+    FROM cat
+)
+SELECT catalog_id, project_key, run_date, reason IS NULL OR reason = 'no_epic' AS ok, reason FROM judged
+"""

@@ -129,10 +129,18 @@ def object_catalog_upsert(spark: SparkSession, folder: str, runs_per_merge: int
             [], "object_id string, object_type string, first_run int, last_run int, definition string, dropped boolean"
         )
     catalog = None
-    for i in range(0, len(run_list), max(1, runs_per_merge)):
-        chunk = run_list[i : i + max(1, runs_per_merge)]
-        batch = snapshots.where(F.col("run_seq").isin(chunk))
-        catalog = stage(D.upsert_objects(catalog, batch, chunk[-1]), "object_catalog")
+    step = max(1, runs_per_merge)
+    starts = list(range(0, len(run_list), step))
+    for n, i in enumerate(starts):
+        chunk = run_list[i : i + step]
+        # Ranges rather than lists of runs, open at both ends, so snapshot rows of a
+        # run the runs table lacks are merged too.
+        cond = F.lit(True)
+        if n > 0:
+            cond = cond & (F.col("run_seq") > F.lit(run_list[i - 1]))
+        if n < len(starts) - 1:
+            cond = cond & (F.col("run_seq") <= F.lit(chunk[-1]))
+        catalog = stage(D.upsert_objects(catalog, snapshots.where(cond), chunk[-1]), "object_catalog")
     # Objects the last merge did not touch were marked against an earlier run; mark them against the last one.
     return catalog.withColumn("dropped", F.col("last_run") < F.lit(run_list[-1]))
 
