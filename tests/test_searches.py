@@ -9,7 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import rows_of
+from tests.conftest import assert_same, duck, rows_of
 from tracklake.operators import issues as I
 from tracklake.operators import pages as P
 from tracklake.plans import searches as S
@@ -135,3 +135,19 @@ def test_epic_overrun_flags_long_stretches(spark, data_dir):
     out = S.epic_status_overrun(spark, f"{data_dir}/sf0.01")
     assert out.where(F.col("overrun") & ~(F.col("hours_in_status") > F.col("target_hours"))).count() == 0
     assert out.where(F.col("entered_at") > F.col("last_seen_at")).count() == 0
+
+
+SQL_CASES = [
+    ("search_page_check", S.search_page_check, S.SEARCH_PAGE_CHECK_SQL),
+    ("nested_explode", S.nested_explode, S.NESTED_EXPLODE_SQL),
+    ("incomplete_issue_filter", S.incomplete_issue_filter, S.INCOMPLETE_ISSUE_FILTER_SQL),
+    ("issue_flatten", S.issue_flatten, S.ISSUE_FLATTEN_SQL),
+    ("work_queue", S.work_queue, S.WORK_QUEUE_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+def test_matches_sql(spark, data_dir, scale, name, job, sql):
+    folder = f"{data_dir}/{scale}"
+    assert_same(job(spark, folder), duck(folder), sql)

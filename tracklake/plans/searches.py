@@ -569,3 +569,117 @@ def epic_status_overrun(spark: SparkSession, folder: str, settings_location: str
             (hours > F.col("target_hours")).alias("overrun"),
         )
     )
+
+
+# ------------------------------------------------ reference SQL of the results
+# Plain SQL over the landed tables (registered as views under their names)
+# stating what each job returns; tests compare the jobs with it.  The base
+# URL is the default one.
+
+_PAGES_CTE = """
+pages AS (SELECT DISTINCT * FROM search_pages),
+judged AS (
+    SELECT *,
+        CASE
+            WHEN http_status <> 200 THEN 'http_status'
+            WHEN NOT json_valid(body) OR json_type(CAST(body AS JSON)) <> 'OBJECT' THEN 'not_json'
+            WHEN json_extract(body, '$.total') IS NULL OR json_type(json_extract(body, '$.total')) = 'NULL'
+              OR json_extract(body, '$.maxResults') IS NULL OR json_type(json_extract(body, '$.maxResults')) = 'NULL'
+              OR json_extract(body, '$.issues') IS NULL OR json_type(json_extract(body, '$.issues')) = 'NULL'
+                THEN 'error_body'
+            WHEN CAST(json_extract(body, '$.maxResults') AS BIGINT) = 0 AND CAST(json_extract(body, '$.total') AS BIGINT) > 0
+                THEN 'zero_page_size'
+        END AS reason
+    FROM pages
+),
+checked AS (
+    SELECT page_id, search_id, start_at, reason IS NULL AS ok, reason,
+           bool_or(reason IS NOT NULL) OVER (PARTITION BY search_id) AS search_failed
+    FROM judged
+),
+with_issues AS (
+    SELECT search_id, page_id, start_at, CAST(json_extract(body, '$.issues') AS JSON[]) AS iss
+    FROM pages
+    WHERE json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT' AND json_type(json_extract(body, '$.issues')) = 'ARRAY'
+),
+offsets AS (
+    SELECT *, COALESCE(SUM(len(iss)) OVER (PARTITION BY search_id ORDER BY start_at, page_id
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS page_offset
+    FROM with_issues
+),
+elements AS (
+    SELECT search_id, page_id, start_at, page_offset, generate_subscripts(iss, 1) AS pos, unnest(iss) AS i FROM offsets
+),
+occ AS (
+    SELECT search_id, CAST(page_offset + pos AS BIGINT) AS source_pos, page_id, start_at,
+           CASE WHEN json_type(json_extract(i, '$.key')) = 'VARCHAR' THEN json_extract_string(i, '$.key') END AS issue_key,
+           i, json_extract(i, '$.fields') AS f
+    FROM elements
+),
+usable AS (SELECT * FROM occ WHERE search_id NOT IN (SELECT search_id FROM checked WHERE NOT ok)),
+kept AS (
+    SELECT * FROM usable
+    WHERE json_type(i) = 'OBJECT' AND issue_key IS NOT NULL AND json_type(f) = 'OBJECT'
+      AND (json_extract(f, '$.customfield_10020') IS NULL OR json_type(json_extract(f, '$.customfield_10020')) = 'NULL'
+           OR (json_type(json_extract(f, '$.customfield_10020')) = 'ARRAY'
+               AND NOT COALESCE(list_bool_or(list_transform(CAST(json_extract(f, '$.customfield_10020') AS JSON[]),
+                                                            lambda e: e IS NULL OR json_type(e) = 'NULL')), FALSE)))
+      AND json_type(json_extract(f, '$.customfield_10374')) = 'OBJECT'
+      AND json_type(json_extract(f, '$.priority')) = 'OBJECT'
+      AND json_type(json_extract(f, '$.status')) = 'OBJECT'
+      AND json_type(json_extract(f, '$.reporter')) = 'OBJECT'
+      AND json_type(json_extract(f, '$.assignee')) = 'OBJECT'
+),
+flat AS (
+    SELECT search_id, source_pos, issue_key,
+           'https://tracker.example/browse/' || issue_key AS issue_link,
+           json_extract_string(f, '$.customfield_10374.value') AS direction,
+           lower(json_extract_string(f, '$.priority.name')) AS priority,
+           json_extract_string(f, '$.status.name') AS status,
+           json_extract_string(f, '$.reporter.displayName') AS reporter,
+           json_extract_string(f, '$.assignee.displayName') AS assignee,
+           json_extract_string(f, '$.created') AS created,
+           json_extract_string(f, '$.duedate') AS duedate,
+           json_extract_string(f, '$.summary') AS summary,
+           CAST(CASE WHEN COALESCE(list_bool_or(list_transform(CAST(json_extract(f, '$.customfield_10020') AS JSON[]),
+                                                              lambda e: json_extract_string(e, '$.state') = 'active')), FALSE)
+                     THEN 1 ELSE 0 END AS INTEGER) AS in_progress,
+           json_extract_string(f, '$.priority.name') IS NULL AS priority_name_null
+    FROM kept
+),
+open_rows AS (
+    SELECT *,
+           COALESCE(try_strptime(nullif(created, ''), '%Y-%m-%dT%H:%M:%S.%g%z'),
+                    try_strptime(nullif(created, ''), '%Y-%m-%dT%H:%M:%S%z')) AS created_ts,
+           CAST(try_strptime(nullif(duedate, ''), '%Y-%m-%d') AS TIMESTAMP) AS duedate_ts
+    FROM flat
+    WHERE status IS DISTINCT FROM 'Выполнена' AND direction IS DISTINCT FROM 'Общие задачи'
+),
+bad_runs AS (
+    SELECT DISTINCT search_id FROM open_rows
+    WHERE priority_name_null
+       OR (nullif(created, '') IS NOT NULL AND created_ts IS NULL)
+       OR (nullif(duedate, '') IS NOT NULL AND duedate_ts IS NULL)
+),
+queue AS (
+    SELECT search_id,
+           CAST(ROW_NUMBER() OVER (PARTITION BY search_id ORDER BY in_progress DESC, source_pos) AS BIGINT) AS queue_pos,
+           issue_key, issue_link, direction, priority, status, reporter, assignee,
+           created_ts AS created, duedate_ts AS duedate, summary, in_progress
+    FROM open_rows WHERE search_id NOT IN (SELECT search_id FROM bad_runs)
+)
+"""
+
+SEARCH_PAGE_CHECK_SQL = "WITH " + _PAGES_CTE + "SELECT page_id, search_id, start_at, ok, reason, search_failed FROM checked"
+
+NESTED_EXPLODE_SQL = "WITH " + _PAGES_CTE + "SELECT search_id, source_pos, page_id, start_at, issue_key FROM occ"
+
+INCOMPLETE_ISSUE_FILTER_SQL = "WITH " + _PAGES_CTE + "SELECT search_id, source_pos, issue_key FROM kept"
+
+ISSUE_FLATTEN_SQL = "WITH " + _PAGES_CTE + """
+SELECT search_id, source_pos, issue_key, issue_link, direction, priority, status, reporter, assignee,
+       created, duedate, summary, in_progress
+FROM flat
+"""
+
+WORK_QUEUE_SQL = "WITH " + _PAGES_CTE + "SELECT * FROM queue"
