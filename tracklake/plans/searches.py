@@ -9,6 +9,7 @@ re-parses JSON and a lost executor re-reads parquet instead.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -293,21 +294,30 @@ def append_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def queue_position(spark: SparkSession, folder: str) -> DataFrame:
     """queue_pos of every open row of searches the work queue keeps."""
-    queue, _ = W.build_work_queue(decoded(spark, folder))
+    queue, _ = W.build_work_queue(decoded(spark, folder), land=_landing(spark, folder, I.DEFAULT_BASE_URL))
     return queue.select("search_id", "source_pos", "queue_pos")
 
 
 # --------------------------------------------------------------- the queue
 
 
+def _landing(spark: SparkSession, folder: str, base_url: str):
+    """Land the queue's open rows once per application, source files and base URL."""
+
+    def land(rows: DataFrame) -> DataFrame:
+        return stage_once(spark, f"open_rows-{hashlib.sha1(base_url.encode()).hexdigest()[:12]}", [table_path(folder, "search_pages")], lambda: rows)
+
+    return land
+
+
 def work_queue(spark: SparkSession, folder: str, base_url: str = I.DEFAULT_BASE_URL) -> DataFrame:
     """The ordered queue of open issues of every usable search run."""
-    return W.work_queue(decoded(spark, folder), base_url)
+    return W.work_queue(decoded(spark, folder), base_url, land=_landing(spark, folder, base_url))
 
 
 def work_queue_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Searches the work queue fails, with their reason: the quarantine list."""
-    _, failed = W.build_work_queue(decoded(spark, folder))
+    _, failed = W.build_work_queue(decoded(spark, folder), land=_landing(spark, folder, I.DEFAULT_BASE_URL))
     return failed
 
 

@@ -14,6 +14,8 @@ All functions take the decoded page table of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,15 +82,24 @@ def value_failures(rows: DataFrame) -> DataFrame:
 
 
 def build_work_queue(
-    decoded: DataFrame, base_url: str = I.DEFAULT_BASE_URL, keep: list[str] | None = None
+    decoded: DataFrame,
+    base_url: str = I.DEFAULT_BASE_URL,
+    keep: list[str] | None = None,
+    land: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Return (queue rows, failed searches with their reason).
 
     Queue rows carry :data:`QUEUE_COLUMNS`, ``source_pos`` and ``keep``.
     ``queue_pos`` runs 1..n within a search; it is computed in buckets of
     source positions, so one huge search is never numbered by one task.
+
+    The open rows feed three steps (the bad-value check, the kept rows and
+    the bucket counts of the numbering); ``land``, when given, writes them
+    once and reads them back so the issue arrays are unnested a single time.
     """
     rows = open_rows(decoded, base_url, keep)
+    if land is not None:
+        rows = land(rows)
     bad_values = value_failures(rows)
     kept = rows.join(bad_values, "search_id", "left_anti")
     numbered = number_rows(
@@ -105,7 +116,9 @@ def build_work_queue(
     return numbered, failed
 
 
-def work_queue(decoded: DataFrame, base_url: str = I.DEFAULT_BASE_URL) -> DataFrame:
+def work_queue(
+    decoded: DataFrame, base_url: str = I.DEFAULT_BASE_URL, land: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """The queue: one row per open issue occurrence of each usable search."""
-    queue, _ = build_work_queue(decoded, base_url)
+    queue, _ = build_work_queue(decoded, base_url, land=land)
     return queue.select(*QUEUE_COLUMNS)
