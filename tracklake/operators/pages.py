@@ -26,8 +26,16 @@ PAGE_BUCKET_WIDTH = 1 << 26
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One row per ``page_id``; repeated landings count once."""
-    return pages.dropDuplicates(["page_id"])
+    """One row per ``page_id``; repeated landings count once.
+
+    The pages are hash-partitioned by page_id into the session's configured
+    number of shuffle partitions, which serves the de-duplication and fixes
+    the parallelism of the JSON decoding that follows: the raw bodies are
+    small next to what parsing them costs, so letting adaptive execution
+    coalesce this shuffle by bytes would leave the decoding to a few tasks.
+    """
+    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pages.repartition(n, "page_id").dropDuplicates(["page_id"])
 
 
 def _reason(http_status, is_object, total, max_results, issues_present):
