@@ -52,7 +52,7 @@ def _snap(run, obj, definition, late_hours=0, typ="table"):
 
 
 def small_dumps():
-    """Five runs covering every kind of change; run 3 landed nothing."""
+    """Made-up dumps: five runs covering every kind of change; run 3 landed nothing."""
     return [
         _snap(1, "core.a", "create table a (x int)"),
         _snap(1, "core.a", "create table a (x int)"),  # landed twice

@@ -284,7 +284,7 @@ def catalog_status_history(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------ reference SQL of the results
+# ------------------------------------------------ the results stated in SQL
 # Plain SQL over the landed tables (registered as views under their names)
 # stating what each job returns; tests compare the jobs with it.  A UTC date
 # is taken from an instant's epoch microseconds, so the SQL session's time

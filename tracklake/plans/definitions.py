@@ -267,7 +267,7 @@ def definition_history_incremental(spark: SparkSession, folder: str, invocations
     return read_history_table(spark, state_dir)
 
 
-# ------------------------------------------------ reference SQL of the results
+# ------------------------------------------------ the results stated in SQL
 # Plain SQL over the landed tables (registered as views under their names)
 # stating what each job returns; tests compare the jobs with it.
 

@@ -581,7 +581,7 @@ def epic_status_overrun(spark: SparkSession, folder: str, settings_location: str
     )
 
 
-# ------------------------------------------------ reference SQL of the results
+# ------------------------------------------------ the results stated in SQL
 # Plain SQL over the landed tables (registered as views under their names)
 # stating what each job returns; tests compare the jobs with it.  The base
 # URL is the default one.
