@@ -143,6 +143,23 @@ SQL_CASES = [
     ("incomplete_issue_filter", S.incomplete_issue_filter, S.INCOMPLETE_ISSUE_FILTER_SQL),
     ("issue_flatten", S.issue_flatten, S.ISSUE_FLATTEN_SQL),
     ("work_queue", S.work_queue, S.WORK_QUEUE_SQL),
+    ("open_issue_filter", S.open_issue_filter, S.OPEN_ISSUE_FILTER_SQL),
+    ("queue_rejects", S.queue_rejects, S.QUEUE_REJECTS_SQL),
+    ("source_rank_order", S.source_rank_order, S.SOURCE_RANK_ORDER_SQL),
+    ("active_sprint_flag", S.active_sprint_flag, S.ACTIVE_SPRINT_FLAG_SQL),
+    ("issue_link", S.issue_link, S.ISSUE_LINK_SQL),
+    ("priority_lower", S.priority_lower, S.PRIORITY_LOWER_SQL),
+    ("created_timestamp", S.created_timestamp, S.CREATED_TIMESTAMP_SQL),
+    ("due_timestamp", S.due_timestamp, S.DUE_TIMESTAMP_SQL),
+    ("active_split", S.active_split, S.ACTIVE_SPLIT_SQL),
+    ("active_first_order", S.active_first_order, S.ACTIVE_FIRST_ORDER_SQL),
+    ("queue_position", S.queue_position, S.QUEUE_POSITION_SQL),
+    ("sprint_membership", S.sprint_membership, S.SPRINT_MEMBERSHIP_SQL),
+    ("assignee_workload", S.assignee_workload, S.ASSIGNEE_WORKLOAD_SQL),
+    ("overdue_open_issues", S.overdue_open_issues, S.OVERDUE_OPEN_ISSUES_SQL),
+    ("direction_backlog", S.direction_backlog, S.DIRECTION_BACKLOG_SQL),
+    ("duplicate_issue_occurrences", S.duplicate_issue_occurrences, S.DUPLICATE_ISSUE_OCCURRENCES_SQL),
+    ("work_queue_latest", S.work_queue_latest, S.WORK_QUEUE_LATEST_SQL),
 ]
 
 

@@ -326,15 +326,16 @@ def _queue_with_runs(spark, folder):
 
 
 def work_queue_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Per jql, the queue of its latest run that the work queue keeps."""
-    queue = _queue_with_runs(spark, folder)
-    latest = (
-        queue.select("jql", "search_id", "run_at")
-        .distinct()
-        .groupBy("jql")
-        .agg(F.max_by("search_id", F.struct("run_at", "search_id")).alias("search_id"))
+    """Per jql, the queue of its latest run that the work queue does not fail.
+
+    The latest run is chosen among all kept runs, so a clean run whose
+    queue is empty supersedes older runs and publishes no rows.
+    """
+    kept_runs = run_starts(spark, folder).join(work_queue_failures(spark, folder), "search_id", "left_anti")
+    latest = kept_runs.groupBy("jql").agg(
+        F.max_by("search_id", F.struct("run_at", "search_id")).alias("search_id")
     )
-    return queue.join(latest, ["jql", "search_id"]).select("jql", *W.QUEUE_COLUMNS)
+    return work_queue(spark, folder).join(latest, "search_id").select("jql", *W.QUEUE_COLUMNS)
 
 
 def _consecutive_runs(runs: DataFrame) -> DataFrame:
@@ -622,6 +623,7 @@ elements AS (
 ),
 occ AS (
     SELECT search_id, CAST(page_offset + pos AS BIGINT) AS source_pos, page_id, start_at,
+           CAST(start_at + pos - 1 AS BIGINT) AS rank_offset,
            CASE WHEN json_type(json_extract(i, '$.key')) = 'VARCHAR' THEN json_extract_string(i, '$.key') END AS issue_key,
            i, json_extract(i, '$.fields') AS f
     FROM elements
@@ -671,13 +673,24 @@ bad_runs AS (
        OR (nullif(created, '') IS NOT NULL AND created_ts IS NULL)
        OR (nullif(duedate, '') IS NOT NULL AND duedate_ts IS NULL)
 ),
-queue AS (
-    SELECT search_id,
+queue_rows AS (
+    SELECT search_id, source_pos,
            CAST(ROW_NUMBER() OVER (PARTITION BY search_id ORDER BY in_progress DESC, source_pos) AS BIGINT) AS queue_pos,
            issue_key, issue_link, direction, priority, status, reporter, assignee,
            created_ts AS created, duedate_ts AS duedate, summary, in_progress
     FROM open_rows WHERE search_id NOT IN (SELECT search_id FROM bad_runs)
-)
+),
+queue AS (
+    SELECT search_id, queue_pos, issue_key, issue_link, direction, priority, status, reporter, assignee,
+           created, duedate, summary, in_progress
+    FROM queue_rows
+),
+runs AS (
+    SELECT search_id, min(jql) AS jql, min(fetched_at) AS run_at,
+           CAST(make_timestamp(epoch_us(min(fetched_at))) AS DATE) AS run_date
+    FROM pages GROUP BY search_id
+),
+queue_runs AS (SELECT q.*, r.jql, r.run_date FROM queue q JOIN runs r ON r.search_id = q.search_id)
 """
 
 SEARCH_PAGE_CHECK_SQL = "WITH " + _PAGES_CTE + "SELECT page_id, search_id, start_at, ok, reason, search_failed FROM checked"
@@ -693,3 +706,122 @@ FROM flat
 """
 
 WORK_QUEUE_SQL = "WITH " + _PAGES_CTE + "SELECT * FROM queue"
+
+OPEN_ISSUE_FILTER_SQL = "WITH " + _PAGES_CTE + """
+SELECT search_id, source_pos, issue_key, status, direction FROM flat
+WHERE status IS DISTINCT FROM 'Выполнена' AND direction IS DISTINCT FROM 'Общие задачи'
+"""
+
+QUEUE_REJECTS_SQL = "WITH " + _PAGES_CTE + """
+SELECT search_id, source_pos, issue_key,
+    CASE
+        WHEN json_type(i) IS DISTINCT FROM 'OBJECT' THEN 'issue'
+        WHEN issue_key IS NULL THEN 'key'
+        WHEN json_type(f) IS DISTINCT FROM 'OBJECT' THEN 'fields'
+        WHEN NOT (json_extract(f, '$.customfield_10020') IS NULL OR json_type(json_extract(f, '$.customfield_10020')) = 'NULL'
+                  OR (json_type(json_extract(f, '$.customfield_10020')) = 'ARRAY'
+                      AND NOT COALESCE(list_bool_or(list_transform(CAST(json_extract(f, '$.customfield_10020') AS JSON[]),
+                                                                   lambda e: e IS NULL OR json_type(e) = 'NULL')), FALSE)))
+            THEN 'sprint_element'
+        WHEN json_type(json_extract(f, '$.customfield_10374')) IS DISTINCT FROM 'OBJECT' THEN 'direction'
+        WHEN json_type(json_extract(f, '$.priority')) IS DISTINCT FROM 'OBJECT' THEN 'priority'
+        WHEN json_type(json_extract(f, '$.status')) IS DISTINCT FROM 'OBJECT' THEN 'status'
+        WHEN json_type(json_extract(f, '$.reporter')) IS DISTINCT FROM 'OBJECT' THEN 'reporter'
+        WHEN json_type(json_extract(f, '$.assignee')) IS DISTINCT FROM 'OBJECT' THEN 'assignee'
+    END AS reason
+FROM usable
+WHERE (search_id, source_pos) NOT IN (SELECT search_id, source_pos FROM kept)
+"""
+
+SOURCE_RANK_ORDER_SQL = "WITH " + _PAGES_CTE + "SELECT search_id, source_pos, rank_offset, issue_key FROM occ"
+
+ACTIVE_SPRINT_FLAG_SQL = "WITH " + _PAGES_CTE + "SELECT search_id, source_pos, in_progress FROM flat"
+
+ISSUE_LINK_SQL = "WITH " + _PAGES_CTE + """
+SELECT search_id, source_pos, issue_key, 'https://tracker.example/browse/' || issue_key AS issue_link
+FROM occ WHERE issue_key IS NOT NULL
+"""
+
+PRIORITY_LOWER_SQL = "WITH " + _PAGES_CTE + """
+SELECT search_id, source_pos, lower(json_extract_string(f, '$.priority.name')) AS priority
+FROM occ WHERE json_type(json_extract(f, '$.priority')) = 'OBJECT'
+"""
+
+CREATED_TIMESTAMP_SQL = "WITH " + _PAGES_CTE + """,
+t AS (
+    SELECT search_id, source_pos, nullif(json_extract_string(f, '$.created'), '') AS txt,
+           COALESCE(try_strptime(nullif(json_extract_string(f, '$.created'), ''), '%Y-%m-%dT%H:%M:%S.%g%z'),
+                    try_strptime(nullif(json_extract_string(f, '$.created'), ''), '%Y-%m-%dT%H:%M:%S%z')) AS ts
+    FROM occ WHERE json_type(f) = 'OBJECT'
+)
+SELECT search_id, source_pos, ts AS created, txt IS NOT NULL AND ts IS NULL AS bad FROM t
+"""
+
+DUE_TIMESTAMP_SQL = "WITH " + _PAGES_CTE + """,
+t AS (
+    SELECT search_id, source_pos, nullif(json_extract_string(f, '$.duedate'), '') AS txt,
+           CAST(try_strptime(nullif(json_extract_string(f, '$.duedate'), ''), '%Y-%m-%d') AS TIMESTAMP) AS ts
+    FROM occ WHERE json_type(f) = 'OBJECT'
+)
+SELECT search_id, source_pos, ts AS duedate, txt IS NOT NULL AND ts IS NULL AS bad FROM t
+"""
+
+ACTIVE_SPLIT_SQL = "WITH " + _PAGES_CTE + """
+SELECT search_id, source_pos, issue_key, CASE WHEN in_progress = 1 THEN 'active' ELSE 'waiting' END AS part
+FROM open_rows
+"""
+
+ACTIVE_FIRST_ORDER_SQL = "WITH " + _PAGES_CTE + """
+SELECT search_id, source_pos, in_progress,
+       CAST(ROW_NUMBER() OVER (PARTITION BY search_id ORDER BY in_progress DESC, source_pos) AS BIGINT) AS order_pos
+FROM open_rows
+"""
+
+QUEUE_POSITION_SQL = "WITH " + _PAGES_CTE + "SELECT search_id, source_pos, queue_pos FROM queue_rows"
+
+SPRINT_MEMBERSHIP_SQL = "WITH " + _PAGES_CTE + """,
+lists AS (
+    SELECT search_id, source_pos, issue_key, CAST(json_extract(f, '$.customfield_10020') AS JSON[]) AS sprints
+    FROM occ WHERE json_type(json_extract(f, '$.customfield_10020')) = 'ARRAY'
+),
+elems AS (SELECT search_id, source_pos, issue_key, generate_subscripts(sprints, 1) AS sprint_pos, unnest(sprints) AS e FROM lists)
+SELECT search_id, source_pos, CAST(sprint_pos AS INTEGER) AS sprint_pos, issue_key,
+       TRY_CAST(json_extract_string(e, '$.id') AS BIGINT) AS sprint_id,
+       json_extract_string(e, '$.name') AS sprint_name, json_extract_string(e, '$.state') AS state
+FROM elems WHERE e IS NOT NULL AND json_type(e) <> 'NULL'
+"""
+
+ASSIGNEE_WORKLOAD_SQL = "WITH " + _PAGES_CTE + """
+SELECT search_id, assignee, CAST(COUNT(*) AS BIGINT) AS open_items,
+       CAST(COUNT(*) FILTER (WHERE in_progress = 1) AS BIGINT) AS active_items,
+       CAST(COUNT(*) FILTER (WHERE duedate < CAST(run_date AS TIMESTAMP)) AS BIGINT) AS overdue_items
+FROM queue_runs GROUP BY search_id, assignee
+"""
+
+OVERDUE_OPEN_ISSUES_SQL = "WITH " + _PAGES_CTE + """
+SELECT search_id, queue_pos, issue_key, assignee, duedate,
+       CAST(date_diff('day', CAST(duedate AS DATE), run_date) AS INTEGER) AS days_overdue
+FROM queue_runs WHERE duedate IS NOT NULL AND duedate < CAST(run_date AS TIMESTAMP)
+"""
+
+DIRECTION_BACKLOG_SQL = "WITH " + _PAGES_CTE + """
+SELECT search_id, direction, status, CAST(COUNT(*) AS BIGINT) AS items,
+       CAST(COUNT(*) FILTER (WHERE in_progress = 1) AS BIGINT) AS active_items
+FROM queue GROUP BY search_id, direction, status
+"""
+
+DUPLICATE_ISSUE_OCCURRENCES_SQL = "WITH " + _PAGES_CTE + """
+SELECT search_id, issue_key, CAST(COUNT(*) AS BIGINT) AS occurrences,
+       MIN(source_pos) AS first_pos, MAX(source_pos) AS last_pos
+FROM occ WHERE issue_key IS NOT NULL GROUP BY search_id, issue_key HAVING COUNT(*) > 1
+"""
+
+WORK_QUEUE_LATEST_SQL = "WITH " + _PAGES_CTE + """,
+kept_runs AS (
+    SELECT * FROM runs
+    WHERE search_id NOT IN (SELECT search_id FROM checked WHERE NOT ok)
+      AND search_id NOT IN (SELECT search_id FROM bad_runs)
+),
+latest AS (SELECT jql, arg_max(search_id, (run_at, search_id)) AS search_id FROM kept_runs GROUP BY jql)
+SELECT l.jql, q.* FROM queue q JOIN latest l ON l.search_id = q.search_id
+"""
