@@ -160,6 +160,15 @@ SQL_CASES = [
     ("direction_backlog", S.direction_backlog, S.DIRECTION_BACKLOG_SQL),
     ("duplicate_issue_occurrences", S.duplicate_issue_occurrences, S.DUPLICATE_ISSUE_OCCURRENCES_SQL),
     ("work_queue_latest", S.work_queue_latest, S.WORK_QUEUE_LATEST_SQL),
+    ("issue_latest_state", S.issue_latest_state, S.ISSUE_LATEST_STATE_SQL),
+    ("append_batches", S.append_batches, S.APPEND_BATCHES_SQL),
+    ("queue_changes", S.queue_changes, S.QUEUE_CHANGES_SQL),
+    ("issue_status_transitions", S.issue_status_transitions, S.ISSUE_STATUS_TRANSITIONS_SQL),
+    ("paged_search_scan", S.paged_search_scan, S.PAGED_SEARCH_SCAN_SQL),
+    ("search_completeness", S.search_completeness, S.SEARCH_COMPLETENESS_SQL),
+    ("json_decode", S.json_decode, S.JSON_DECODE_SQL),
+    ("nested_field", S.nested_field, S.NESTED_FIELD_SQL),
+    ("issue_scope_filter", S.issue_scope_filter, S.ISSUE_SCOPE_FILTER_SQL),
 ]
 
 
@@ -168,3 +177,12 @@ SQL_CASES = [
 def test_matches_sql(spark, data_dir, scale, name, job, sql):
     folder = f"{data_dir}/{scale}"
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_latest_state_merge_is_idempotent_and_cut_free(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    one_pass = rows_of(S.issue_latest_state(spark, folder, merges=1).collect())
+    assert rows_of(S.issue_latest_state(spark, folder, merges=5).collect()) == one_pass
+    flat = W.flat_issues(S.decoded(spark, folder), keep=["fetched_at"])
+    state = I.latest_state(flat)
+    assert rows_of(I.merge_latest_state(state, flat).collect()) == rows_of(state.collect())

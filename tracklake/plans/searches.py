@@ -23,7 +23,7 @@ from tracklake.operators.positions import DEFAULT_BUCKET_WIDTH, number_rows
 from tracklake.plans import work_queue as W
 from tracklake.schemas import WORK_QUEUE
 from tracklake.sinks import replace as R
-from tracklake.sinks.staging import stage_once
+from tracklake.sinks.staging import stage, stage_once
 from tracklake.sources.landed import read_landed, table_path
 
 
@@ -399,10 +399,32 @@ def issue_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def issue_latest_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Current state of every issue key: its values from the latest run containing it."""
-    flat = W.flat_issues(decoded(spark, folder), keep=["fetched_at"])
-    return I.latest_state(flat)
+def issue_latest_state(spark: SparkSession, folder: str, merges: int = 3) -> DataFrame:
+    """Current state of every issue key, upserted batch by batch in fetch-time order.
+
+    The pages are cut into ``merges`` batches of fetch time (cut points
+    from an approximate quantile, so the driver sees a few numbers), and
+    each batch's flat rows are merged into the state table by issue key,
+    which is landed after every merge.  Merging is associative and a batch
+    merged twice changes nothing, so any cut gives the one-pass table.
+    """
+    d = decoded(spark, folder)
+    flat = W.flat_issues(d, keep=["fetched_at"])
+    probs = [i / merges for i in range(1, max(1, merges))]
+    cuts = d.select(F.unix_micros("fetched_at").alias("t")).approxQuantile("t", probs, 0.001) if probs else []
+    bounds = [None, *sorted(set(int(c) for c in cuts)), None]
+    t = F.unix_micros("fetched_at")
+    state = None
+    for lo, hi in zip(bounds, bounds[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (t > F.lit(lo))
+        if hi is not None:
+            cond = cond & (t <= F.lit(hi))
+        batch = flat.where(cond)
+        merged = I.latest_state(batch) if state is None else I.merge_latest_state(state, batch)
+        state = stage(merged, "issue_latest_state")
+    return state
 
 
 def assignee_workload(spark: SparkSession, folder: str) -> DataFrame:
@@ -609,7 +631,7 @@ checked AS (
     FROM judged
 ),
 with_issues AS (
-    SELECT search_id, page_id, start_at, CAST(json_extract(body, '$.issues') AS JSON[]) AS iss
+    SELECT search_id, page_id, start_at, fetched_at, CAST(json_extract(body, '$.issues') AS JSON[]) AS iss
     FROM pages
     WHERE json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT' AND json_type(json_extract(body, '$.issues')) = 'ARRAY'
 ),
@@ -619,11 +641,12 @@ offsets AS (
     FROM with_issues
 ),
 elements AS (
-    SELECT search_id, page_id, start_at, page_offset, generate_subscripts(iss, 1) AS pos, unnest(iss) AS i FROM offsets
+    SELECT search_id, page_id, start_at, fetched_at, page_offset, generate_subscripts(iss, 1) AS pos, unnest(iss) AS i
+    FROM offsets
 ),
 occ AS (
     SELECT search_id, CAST(page_offset + pos AS BIGINT) AS source_pos, page_id, start_at,
-           CAST(start_at + pos - 1 AS BIGINT) AS rank_offset,
+           CAST(start_at + pos - 1 AS BIGINT) AS rank_offset, fetched_at,
            CASE WHEN json_type(json_extract(i, '$.key')) = 'VARCHAR' THEN json_extract_string(i, '$.key') END AS issue_key,
            i, json_extract(i, '$.fields') AS f
     FROM elements
@@ -656,7 +679,8 @@ flat AS (
            CAST(CASE WHEN COALESCE(list_bool_or(list_transform(CAST(json_extract(f, '$.customfield_10020') AS JSON[]),
                                                               lambda e: json_extract_string(e, '$.state') = 'active')), FALSE)
                      THEN 1 ELSE 0 END AS INTEGER) AS in_progress,
-           json_extract_string(f, '$.priority.name') IS NULL AS priority_name_null
+           json_extract_string(f, '$.priority.name') IS NULL AS priority_name_null,
+           fetched_at
     FROM kept
 ),
 open_rows AS (
@@ -825,3 +849,134 @@ kept_runs AS (
 latest AS (SELECT jql, arg_max(search_id, (run_at, search_id)) AS search_id FROM kept_runs GROUP BY jql)
 SELECT l.jql, q.* FROM queue q JOIN latest l ON l.search_id = q.search_id
 """
+
+APPEND_BATCHES_SQL = ISSUE_FLATTEN_SQL
+
+ISSUE_LATEST_STATE_SQL = "WITH " + _PAGES_CTE + """
+SELECT issue_key, fetched_at AS last_seen, search_id, direction, priority, status, assignee, summary, in_progress
+FROM flat
+QUALIFY ROW_NUMBER() OVER (PARTITION BY issue_key ORDER BY fetched_at DESC, search_id DESC, source_pos DESC) = 1
+"""
+
+_KEPT_RUNS_CTE = """,
+kept_runs AS (
+    SELECT search_id, jql, run_at,
+           LAG(search_id) OVER (PARTITION BY jql ORDER BY run_at, search_id) AS prev_id
+    FROM runs
+    WHERE search_id NOT IN (SELECT search_id FROM checked WHERE NOT ok)
+      AND search_id NOT IN (SELECT search_id FROM bad_runs)
+)
+"""
+
+QUEUE_CHANGES_SQL = "WITH " + _PAGES_CTE + _KEPT_RUNS_CTE + """,
+first_pos AS (SELECT search_id, issue_key, MIN(queue_pos) AS pos FROM queue GROUP BY search_id, issue_key),
+cur AS (
+    SELECT r.jql, r.search_id, r.prev_id, p.issue_key, p.pos
+    FROM kept_runs r JOIN first_pos p ON p.search_id = r.search_id WHERE r.prev_id IS NOT NULL
+),
+before AS (
+    SELECT r.jql, r.search_id, p.issue_key, p.pos
+    FROM kept_runs r JOIN first_pos p ON p.search_id = r.prev_id
+)
+SELECT COALESCE(c.jql, b.jql) AS jql, COALESCE(c.search_id, b.search_id) AS search_id,
+       COALESCE(c.issue_key, b.issue_key) AS issue_key,
+       CASE WHEN b.issue_key IS NULL THEN 'entered' WHEN c.issue_key IS NULL THEN 'left' ELSE 'moved' END AS change,
+       b.pos AS old_pos, c.pos AS new_pos
+FROM cur c FULL OUTER JOIN before b ON b.search_id = c.search_id AND b.issue_key = c.issue_key
+WHERE b.issue_key IS NULL OR c.issue_key IS NULL OR b.pos <> c.pos
+"""
+
+ISSUE_STATUS_TRANSITIONS_SQL = "WITH " + _PAGES_CTE + """,
+status AS (
+    SELECT search_id, issue_key, arg_min(json_extract_string(f, '$.status.name'), source_pos) AS status,
+           MIN(source_pos) AS first_pos
+    FROM occ WHERE issue_key IS NOT NULL GROUP BY search_id, issue_key
+),
+status_first AS (
+    SELECT s.search_id, s.issue_key, json_extract_string(o.f, '$.status.name') AS status
+    FROM status s JOIN occ o ON o.search_id = s.search_id AND o.source_pos = s.first_pos
+),
+seen_runs AS (
+    SELECT r.search_id, r.jql, r.run_at,
+           LAG(r.search_id) OVER (PARTITION BY r.jql ORDER BY r.run_at, r.search_id) AS prev_id
+    FROM runs r WHERE r.search_id IN (SELECT search_id FROM status)
+)
+SELECT r.jql, r.search_id, c.issue_key, p.status AS from_status, c.status AS to_status, r.run_at AS changed_at
+FROM seen_runs r
+JOIN status_first c ON c.search_id = r.search_id
+JOIN status_first p ON p.search_id = r.prev_id AND p.issue_key = c.issue_key
+WHERE c.status IS DISTINCT FROM p.status
+"""
+
+_PLAN_CTE = """,
+first_page AS (
+    SELECT search_id, arg_min(body, page_id) AS body FROM pages WHERE start_at = 0 GROUP BY search_id
+),
+first_numbers AS (
+    SELECT search_id,
+           CASE WHEN json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT'
+                THEN TRY_CAST(json_extract(body, '$.total') AS BIGINT) END AS total,
+           CASE WHEN json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT'
+                THEN TRY_CAST(json_extract(body, '$.maxResults') AS BIGINT) END AS max_results
+    FROM first_page
+),
+searches AS (SELECT DISTINCT search_id FROM pages),
+planned AS (
+    SELECT s.search_id, n.total,
+           unnest(CASE WHEN n.total > 0 AND n.max_results > 0 THEN generate_series(0, n.total - 1, n.max_results)
+                       ELSE [0] END) AS start_at
+    FROM searches s LEFT JOIN first_numbers n ON n.search_id = s.search_id
+),
+landed_at AS (SELECT search_id, start_at, MIN(page_id) AS page_id FROM pages GROUP BY search_id, start_at),
+scan AS (
+    SELECT p.search_id, CAST(p.start_at AS BIGINT) AS start_at, l.page_id, l.page_id IS NOT NULL AS landed, p.total
+    FROM planned p LEFT JOIN landed_at l ON l.search_id = p.search_id AND l.start_at = p.start_at
+)
+"""
+
+PAGED_SEARCH_SCAN_SQL = "WITH " + _PAGES_CTE + _PLAN_CTE + "SELECT search_id, start_at, page_id, landed FROM scan"
+
+SEARCH_COMPLETENESS_SQL = "WITH " + _PAGES_CTE + _PLAN_CTE + """,
+per_plan AS (
+    SELECT s.search_id, COUNT(*) AS planned_pages, COUNT(s.page_id) AS landed_pages, MIN(s.total) AS reported_total,
+           bool_and(c.ok) FILTER (WHERE s.landed) AS landed_ok
+    FROM scan s LEFT JOIN checked c ON c.page_id = s.page_id GROUP BY s.search_id
+),
+per_search AS (
+    SELECT p.search_id, MIN(p.project_key) AS project_key, COALESCE(SUM(len(w.iss)), 0) AS issues_landed
+    FROM pages p LEFT JOIN with_issues w ON w.page_id = p.page_id GROUP BY p.search_id
+)
+SELECT s.search_id, s.project_key, CAST(p.planned_pages AS BIGINT) AS planned_pages,
+       CAST(p.landed_pages AS BIGINT) AS landed_pages, p.reported_total, CAST(s.issues_landed AS BIGINT) AS issues_landed,
+       p.landed_pages = p.planned_pages AND COALESCE(p.landed_ok, TRUE) AS complete
+FROM per_search s JOIN per_plan p ON p.search_id = s.search_id
+"""
+
+JSON_DECODE_SQL = "WITH " + _PAGES_CTE + """
+SELECT page_id,
+       CASE WHEN json_type(CAST(body AS JSON)) = 'OBJECT' THEN TRY_CAST(json_extract(body, '$.startAt') AS BIGINT) END
+           AS start_at_body,
+       CASE WHEN json_type(CAST(body AS JSON)) = 'OBJECT' THEN TRY_CAST(json_extract(body, '$.maxResults') AS BIGINT) END
+           AS max_results,
+       CASE WHEN json_type(CAST(body AS JSON)) = 'OBJECT' THEN TRY_CAST(json_extract(body, '$.total') AS BIGINT) END
+           AS total,
+       CASE WHEN json_type(CAST(body AS JSON)) = 'OBJECT' AND json_type(json_extract(body, '$.issues')) = 'ARRAY'
+            THEN CAST(json_array_length(json_extract(body, '$.issues')) AS INTEGER) END AS n_issues
+FROM pages WHERE http_status = 200 AND json_valid(body)
+"""
+
+NESTED_FIELD_SQL = "WITH " + _PAGES_CTE + """
+SELECT search_id, source_pos,
+       json_extract_string(f, '$.project.key') AS project_key,
+       json_extract_string(f, '$.status.name') AS status_name,
+       json_extract_string(f, '$.status.statusCategory.key') AS status_category,
+       json_extract_string(f, '$.customfield_10374.value') AS direction
+FROM occ
+"""
+
+ISSUE_SCOPE_FILTER_SQL = "WITH " + _PAGES_CTE + """
+SELECT search_id, source_pos, issue_key FROM occ
+WHERE json_extract_string(f, '$.project.key') = 'CORE'
+  AND json_type(json_extract(f, '$.labels')) = 'ARRAY'
+  AND list_contains(json_extract_string(f, '$.labels[*]'), 'OKR')
+"""
