@@ -19,6 +19,12 @@ CASES = [
     ("project_group_map", P.project_group_map, P.PROJECT_GROUP_MAP_SQL),
     ("settings_duplicate_keys", P.settings_duplicate_keys, P.SETTINGS_DUPLICATE_KEYS_SQL),
     ("catalog_check", P.catalog_check, P.CATALOG_CHECK_SQL),
+    ("status_exclusion", P.status_exclusion, P.STATUS_EXCLUSION_SQL),
+    ("settings_left_join", P.settings_left_join, P.SETTINGS_LEFT_JOIN_SQL),
+    ("jdbc_table_scan", P.jdbc_table_scan, P.JDBC_TABLE_SCAN_SQL),
+    ("audit_by_group", P.audit_by_group, P.AUDIT_BY_GROUP_SQL),
+    ("audit_failures", P.audit_failures, P.AUDIT_FAILURES_SQL),
+    ("catalog_status_history", P.catalog_status_history, P.CATALOG_STATUS_HISTORY_SQL),
 ]
 
 

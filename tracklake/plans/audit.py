@@ -390,3 +390,69 @@ judged AS (
 )
 SELECT catalog_id, project_key, run_date, reason IS NULL OR reason = 'no_epic' AS ok, reason FROM judged
 """
+
+STATUS_EXCLUSION_SQL = "WITH " + _TAG_CTE + """
+SELECT run_date, status_name, setting_type FROM tagged
+WHERE status_name IS DISTINCT FROM 'Отклоненные' AND status_name IS DISTINCT FROM 'Уточнение условий'
+"""
+
+SETTINGS_LEFT_JOIN_SQL = "WITH " + _TAG_CTE + """
+SELECT o.run_date, o.status_name, o.setting_type, s.status_order, s.target_hours
+FROM observed o LEFT JOIN status_settings s
+  ON o.status_name IS NOT DISTINCT FROM s.status_name AND o.setting_type IS NOT DISTINCT FROM s.setting_type
+"""
+
+JDBC_TABLE_SCAN_SQL = "SELECT setting_type, status_name, status_order, target_hours, updated_at FROM status_settings"
+
+AUDIT_BY_GROUP_SQL = "WITH " + _TAG_CTE + """
+SELECT run_date, setting_type, CAST(COUNT(*) AS BIGINT) AS mismatches,
+       CAST(COUNT(DISTINCT status_name) + MAX(CASE WHEN status_name IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_statuses
+FROM audit GROUP BY run_date, setting_type
+"""
+
+AUDIT_FAILURES_SQL = """
+WITH cat AS (SELECT DISTINCT * FROM status_catalogs),
+bad AS (
+    SELECT catalog_id, project_key, CAST(make_timestamp(epoch_us(fetched_at)) AS DATE) AS run_date,
+        CASE
+            WHEN http_status <> 200 THEN 'http_status'
+            WHEN NOT json_valid(body) THEN 'not_json'
+            WHEN json_type(CAST(body AS JSON)) <> 'ARRAY'
+              OR NOT COALESCE(list_bool_and(list_transform(CAST(CAST(body AS JSON) AS JSON[]),
+                                                           lambda x: json_type(x) = 'OBJECT')), TRUE)
+                THEN 'not_array'
+        END AS reason
+    FROM cat
+),
+first_bad AS (
+    SELECT project_key, run_date, arg_min(reason, catalog_id) AS reason FROM bad WHERE reason IS NOT NULL
+    GROUP BY project_key, run_date
+),
+group_map AS (SELECT DISTINCT setting_type, project_key FROM project_groups)
+SELECT b.run_date, g.setting_type, b.project_key, b.reason
+FROM first_bad b JOIN group_map g ON g.project_key = b.project_key
+"""
+
+CATALOG_STATUS_HISTORY_SQL = "WITH " + _TAG_CTE + """,
+fetches AS (
+    SELECT c.catalog_id, e.project_key, e.run_date,
+           LAG(e.run_date) OVER (PARTITION BY e.project_key ORDER BY e.run_date) AS prev_date
+    FROM chosen c JOIN (SELECT DISTINCT catalog_id, project_key, run_date FROM epics) e ON e.catalog_id = c.catalog_id
+),
+names AS (
+    SELECT DISTINCT f.project_key, f.run_date, f.prev_date, e.status_name
+    FROM fetches f JOIN epics e ON e.catalog_id = f.catalog_id WHERE e.status_name IS NOT NULL
+),
+cur AS (SELECT * FROM names WHERE prev_date IS NOT NULL),
+prev AS (
+    SELECT f.project_key, f.run_date, f.prev_date, n.status_name
+    FROM fetches f JOIN names n ON n.project_key = f.project_key AND n.run_date = f.prev_date
+)
+SELECT COALESCE(c.project_key, p.project_key) AS project_key, COALESCE(c.run_date, p.run_date) AS run_date,
+       COALESCE(c.status_name, p.status_name) AS status_name,
+       CASE WHEN p.status_name IS NULL THEN 'added' ELSE 'removed' END AS change,
+       COALESCE(c.prev_date, p.prev_date) AS prev_date
+FROM cur c FULL OUTER JOIN prev p
+  ON p.project_key = c.project_key AND p.run_date = c.run_date AND p.status_name = c.status_name
+WHERE c.status_name IS NULL OR p.status_name IS NULL
+"""
