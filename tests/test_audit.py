@@ -46,3 +46,9 @@ def test_report_export_writes_one_headed_file_set_per_date_with_mismatches(spark
         exported = spark.read.option("header", True).csv(row["path"])
         assert exported.columns == ["status_name", "setting_type"]
         assert exported.count() == counts[run_date]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_catalog_quarantine_matches_sql(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    assert_same(P.catalog_quarantine(spark, folder), duck(folder), P.CATALOG_QUARANTINE_SQL)

@@ -186,3 +186,17 @@ def test_latest_state_merge_is_idempotent_and_cut_free(spark, data_dir):
     flat = W.flat_issues(S.decoded(spark, folder), keep=["fetched_at"])
     state = I.latest_state(flat)
     assert rows_of(I.merge_latest_state(state, flat).collect()) == rows_of(state.collect())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize(
+    "name,job,sql",
+    [
+        ("page_quarantine", S.page_quarantine, S.PAGE_QUARANTINE_SQL),
+        ("work_queue_failures", S.work_queue_failures, S.WORK_QUEUE_FAILURES_SQL),
+    ],
+    ids=["page_quarantine", "work_queue_failures"],
+)
+def test_quarantine_matches_sql(spark, data_dir, scale, name, job, sql):
+    folder = f"{data_dir}/{scale}"
+    assert_same(job(spark, folder), duck(folder), sql)

@@ -456,3 +456,10 @@ FROM cur c FULL OUTER JOIN prev p
   ON p.project_key = c.project_key AND p.run_date = c.run_date AND p.status_name = c.status_name
 WHERE c.status_name IS NULL OR p.status_name IS NULL
 """
+
+CATALOG_QUARANTINE_SQL = """
+WITH checks AS (""" + CATALOG_CHECK_SQL + """),
+cat AS (SELECT DISTINCT * FROM status_catalogs)
+SELECT c.catalog_id, c.project_key, c.run_date, t.http_status, c.reason, t.body
+FROM checks c JOIN cat t ON t.catalog_id = c.catalog_id WHERE NOT c.ok
+"""

@@ -980,3 +980,25 @@ WHERE json_extract_string(f, '$.project.key') = 'CORE'
   AND json_type(json_extract(f, '$.labels')) = 'ARRAY'
   AND list_contains(json_extract_string(f, '$.labels[*]'), 'OKR')
 """
+
+PAGE_QUARANTINE_SQL = "WITH " + _PAGES_CTE + """
+SELECT page_id, search_id, start_at, http_status, reason, body FROM judged WHERE reason IS NOT NULL
+"""
+
+WORK_QUEUE_FAILURES_SQL = "WITH " + _PAGES_CTE + """,
+page_failures AS (
+    SELECT search_id, 'page:' || arg_min(reason, page_id) AS reason FROM judged WHERE reason IS NOT NULL GROUP BY search_id
+),
+value_failures AS (
+    SELECT search_id,
+           arg_min(CASE WHEN priority_name_null THEN 'null_priority_name'
+                        WHEN nullif(created, '') IS NOT NULL AND created_ts IS NULL THEN 'bad_created'
+                        ELSE 'bad_duedate' END, source_pos) AS reason
+    FROM open_rows
+    WHERE priority_name_null
+       OR (nullif(created, '') IS NOT NULL AND created_ts IS NULL)
+       OR (nullif(duedate, '') IS NOT NULL AND duedate_ts IS NULL)
+    GROUP BY search_id
+)
+SELECT * FROM page_failures UNION ALL SELECT * FROM value_failures
+"""
