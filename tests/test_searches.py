@@ -200,3 +200,52 @@ def test_latest_state_merge_is_idempotent_and_cut_free(spark, data_dir):
 def test_quarantine_matches_sql(spark, data_dir, scale, name, job, sql):
     folder = f"{data_dir}/{scale}"
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approx_distinct_keys_within_error(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    exact = {
+        r["project_key"]: r["n"]
+        for r in S.occurrences(spark, folder)
+        .where(F.col("key").isNotNull())
+        .groupBy("project_key")
+        .agg(F.count_distinct("key").alias("n"))
+        .collect()
+    }
+    est = {r["project_key"]: r["distinct_keys_est"] for r in S.approx_distinct_issue_keys(spark, folder).collect()}
+    assert set(est) == set(exact)
+    for project, n in exact.items():
+        if n < 100:
+            assert est[project] == n
+        else:
+            assert abs(est[project] - n) <= 0.05 * n
+
+
+def test_age_quantiles_within_error_of_nearest_rank(spark, data_dir):
+    """Nearest-rank quantiles computed exactly by sorting every search's ages."""
+    from pyspark.sql import Window
+
+    folder = f"{data_dir}/sf0.01"
+    ages = (
+        S.work_queue(spark, folder)
+        .where(F.col("created").isNotNull())
+        .join(S.run_starts(spark, folder), "search_id")
+        .select("search_id", ((F.unix_micros("run_at") - F.unix_micros("created")) / 3.6e9).alias("age"))
+    )
+    w = Window.partitionBy("search_id").orderBy("age")
+    ranked = ages.select("search_id", "age", F.row_number().over(w).alias("rn"), F.count(F.lit(1)).over(Window.partitionBy("search_id")).alias("n"))
+    exact = {
+        r["search_id"]: r
+        for r in ranked.groupBy("search_id").agg(
+            F.first("n").alias("n"),
+            F.min(F.when(F.col("rn") >= F.ceil(F.col("n") * 0.5), F.col("age"))).alias("p50"),
+            F.min(F.when(F.col("rn") >= F.ceil(F.col("n") * 0.9), F.col("age"))).alias("p90"),
+        ).collect()
+    }
+    est = {r["search_id"]: r for r in S.issue_age_quantiles(spark, folder).collect()}
+    assert set(est) == set(exact)
+    for sid, e in exact.items():
+        assert est[sid]["n"] == e["n"]
+        assert abs(est[sid]["p50_hours"] - e["p50"]) <= 0.02 * abs(e["p50"])
+        assert abs(est[sid]["p90_hours"] - e["p90"]) <= 0.02 * abs(e["p90"])
