@@ -163,6 +163,7 @@ SQL_CASES = [
     ("issue_latest_state", S.issue_latest_state, S.ISSUE_LATEST_STATE_SQL),
     ("append_batches", S.append_batches, S.APPEND_BATCHES_SQL),
     ("queue_changes", S.queue_changes, S.QUEUE_CHANGES_SQL),
+    ("queue_sla_breaches", S.queue_sla_breaches, S.QUEUE_SLA_BREACHES_SQL),
     ("issue_status_transitions", S.issue_status_transitions, S.ISSUE_STATUS_TRANSITIONS_SQL),
     ("paged_search_scan", S.paged_search_scan, S.PAGED_SEARCH_SCAN_SQL),
     ("search_completeness", S.search_completeness, S.SEARCH_COMPLETENESS_SQL),
@@ -249,3 +250,29 @@ def test_age_quantiles_within_error_of_nearest_rank(spark, data_dir):
         assert est[sid]["n"] == e["n"]
         assert abs(est[sid]["p50_hours"] - e["p50"]) <= 0.02 * abs(e["p50"])
         assert abs(est[sid]["p90_hours"] - e["p90"]) <= 0.02 * abs(e["p90"])
+
+
+def test_sla_breaches_keep_the_older_queue_over_a_failed_run(spark, tmp_path):
+    from datetime import timedelta
+
+    def at(row, minutes):
+        return (*row[:4], T + timedelta(minutes=minutes), *row[5:])
+
+    rows = [
+        at(page(1, 10, 0, [issue("CORE-1")], 2), 0),
+        at(page(2, 10, 1, [issue("CORE-2")], 2), 1),
+        # Made up for the test: the run an hour later fails on a gateway error page.
+        at(page(3, 20, 0, [], 1, status=502, body="<html>502 Bad Gateway</html>"), 60),
+        at(page(4, 30, 0, [issue("CORE-1")], 1), 300),
+        at(page(4, 30, 0, [issue("CORE-1")], 1), 300),  # landed twice
+    ]
+    pages_df(spark, rows).write.parquet(f"{tmp_path}/search_pages.parquet")
+    as_of = int((T + timedelta(minutes=360)).timestamp() * 1_000_000)
+    got = S.queue_sla_breaches(spark, str(tmp_path), as_of_micros=as_of).collect()
+    # Run 10 published at +1 min and stayed in effect until run 30 published at +300 min;
+    # run 30 is an hour old at the cut-off, within the target.
+    assert [(r["search_id"], r["superseded_at"]) for r in got] == [(10, T + timedelta(minutes=300))]
+    assert got[0]["age_hours"] == pytest.approx(299 / 60)
+    assert got[0]["overdue_hours"] == pytest.approx(299 / 60 - 2)
+    tight = S.queue_sla_breaches(spark, str(tmp_path), target_hours=0.5, as_of_micros=as_of).collect()
+    assert sorted((r["search_id"], r["superseded_at"]) for r in tight)[1] == (30, None)

@@ -338,6 +338,42 @@ def work_queue_latest(spark: SparkSession, folder: str) -> DataFrame:
     return work_queue(spark, folder).join(latest, "search_id").select("jql", *W.QUEUE_COLUMNS)
 
 
+def queue_sla_breaches(
+    spark: SparkSession, folder: str, target_hours: float = 2.0, as_of_micros: int | None = None
+) -> DataFrame:
+    """Stretches in which a query's published queue was older than the freshness target.
+
+    A kept run publishes its queue when its last page is fetched; the queue
+    stays in effect until the next kept run of the same jql publishes (a
+    failed run publishes nothing, so the older queue stays).  The latest
+    queue of a jql is measured up to ``as_of_micros`` (UTC microseconds),
+    by default the last fetch time in the table.  One row per published
+    queue whose age reached more than ``target_hours`` before it was
+    replaced: jql, search_id, published_at, superseded_at (null while still
+    current), age_hours and overdue_hours (age beyond the target).
+
+    Runs are few next to pages: the per-run times come from one partial
+    aggregation of the page table, and only the run rows are windowed.
+    """
+    d = decoded(spark, folder)
+    if as_of_micros is None:
+        as_of_micros = d.agg(F.max(F.unix_micros("fetched_at"))).first()[0]
+    runs = (
+        d.groupBy("search_id")
+        .agg(F.min("jql").alias("jql"), F.min("fetched_at").alias("run_at"), F.max("fetched_at").alias("published_at"))
+        .join(work_queue_failures(spark, folder), "search_id", "left_anti")
+    )
+    w = Window.partitionBy("jql").orderBy("run_at", "search_id")
+    until = F.coalesce(F.col("superseded_at"), F.timestamp_micros(F.lit(as_of_micros)))
+    age = (F.unix_micros(until) - F.unix_micros("published_at")) / F.lit(3_600_000_000.0)
+    return (
+        runs.select("jql", "search_id", "published_at", F.lead("published_at").over(w).alias("superseded_at"))
+        .withColumn("age_hours", age)
+        .withColumn("overdue_hours", F.col("age_hours") - F.lit(float(target_hours)))
+        .where(F.col("overdue_hours") > 0)
+    )
+
+
 def _consecutive_runs(runs: DataFrame) -> DataFrame:
     """``runs`` (search_id, jql, run_at) with the previous and next run of the same jql."""
     w = Window.partitionBy("jql").orderBy("run_at", "search_id")
@@ -886,6 +922,28 @@ FROM cur c FULL OUTER JOIN before b ON b.search_id = c.search_id AND b.issue_key
 WHERE b.issue_key IS NULL OR c.issue_key IS NULL OR b.pos <> c.pos
 """
 
+QUEUE_SLA_BREACHES_SQL = "WITH " + _PAGES_CTE + """,
+published AS (
+    SELECT search_id, min(jql) AS jql, min(fetched_at) AS run_at, max(fetched_at) AS published_at
+    FROM pages
+    WHERE search_id NOT IN (SELECT search_id FROM checked WHERE NOT ok)
+      AND search_id NOT IN (SELECT search_id FROM bad_runs)
+    GROUP BY search_id
+),
+spans AS (
+    SELECT jql, search_id, published_at,
+           LEAD(published_at) OVER (PARTITION BY jql ORDER BY run_at, search_id) AS superseded_at
+    FROM published
+),
+aged AS (
+    SELECT *, (epoch_us(COALESCE(superseded_at, (SELECT max(fetched_at) FROM pages))) - epoch_us(published_at))
+              / 3600000000.0 AS age_hours
+    FROM spans
+)
+SELECT jql, search_id, published_at, superseded_at, age_hours, age_hours - 2.0 AS overdue_hours
+FROM aged WHERE age_hours > 2.0
+"""
+
 ISSUE_STATUS_TRANSITIONS_SQL = "WITH " + _PAGES_CTE + """,
 status AS (
     SELECT search_id, issue_key, arg_min(json_extract_string(f, '$.status.name'), source_pos) AS status,
