@@ -569,26 +569,19 @@ def jdbc_replace_sink(
     return R.replace_catalog_table(queue, target, WORK_QUEUE, location=location)
 
 
-def epic_status_overrun(spark: SparkSession, folder: str, settings_location: str | None = None) -> DataFrame:
-    """Epic status stretches measured across runs, flagged when longer than the sheet's target hours.
-
-    Per search query (jql) and epic, the runs that returned the epic are
-    ordered by run time; a stretch is a run of consecutive observations with
-    the same status (null-safe).  It starts at the run that first saw the
-    status and lasts until the last run that still saw it, a lower bound
-    on the time spent.  The target comes from the settings sheet row of the
-    project's setting group whose status name matches after trimming and
-    lower-casing, the most recently edited row when a status is entered
-    twice; a project in two groups is checked against both.  ``overrun``
-    is true when the stretch is longer than the target, null without one.
-    The windows are keyed by (jql, issue key), whose groups hold at most
-    one row per run; the settings side is a small sheet that adaptive
-    execution broadcasts once its size is known.
+def _status_stretches(spark: SparkSession, folder: str, occ: DataFrame) -> DataFrame:
+    """Status stretches of the issues in ``occ`` across the runs of each jql.
+
+    Per run an issue counts once, with the status and project of its first
+    occurrence.  Per (jql, issue key) the observing runs are ordered by run
+    time, and a stretch is a run of consecutive observations with the same
+    status (null-safe).  Columns: jql, issue_key, stretch (1-based),
+    project_key, status, entered_at (first run that saw the status),
+    last_seen_at (last run that still saw it), runs_seen.  The windows and
+    the grouping share one partitioning by (jql, issue key), whose groups
+    hold at most one row per run.
     """
-    from tracklake.plans import audit as AU
-
-    occ = usable(spark, folder).where((F.col("issue_type") == "Epic") & F.col("key").isNotNull())
-    seen = occ.groupBy("search_id", F.col("key").alias("issue_key")).agg(
+    seen = occ.where(F.col("key").isNotNull()).groupBy("search_id", F.col("key").alias("issue_key")).agg(
         F.min_by(F.struct("status", "project"), "source_pos").alias("first")
     )
     runs = run_starts(spark, folder).select("search_id", "jql", "project_key", "run_at")
@@ -601,13 +594,74 @@ def epic_status_overrun(spark: SparkSession, folder: str, settings_location: str
         "new_stretch",
         F.coalesce(~F.lag("status").over(w).eqNullSafe(F.col("status")), F.lit(True)).cast("int"),
     ).withColumn("stretch", F.sum("new_stretch").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    stretches = starts.groupBy("jql", "issue_key", "stretch").agg(
+    return starts.groupBy("jql", "issue_key", "stretch").agg(
         F.min_by("project_key", "run_at").alias("project_key"),
         F.min_by("status", "run_at").alias("status"),
         F.min("run_at").alias("entered_at"),
         F.max("run_at").alias("last_seen_at"),
         F.count(F.lit(1)).alias("runs_seen"),
     )
+
+
+def issue_cycle_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Time issues spend in each workflow status, per project, setting group and status.
+
+    Stretches are those of :func:`_status_stretches` over every usable
+    occurrence.  A stretch's time lies between a lower bound (first to last
+    run that saw the status) and an upper bound (first run that saw it to
+    the first run that saw the issue in its next status); the current
+    stretch of an issue has no upper bound yet.  Per (project_key,
+    setting_type, status): stretches, distinct issues, closed stretches
+    (those with a next status), summed and longest lower-bound hours and
+    summed upper-bound hours of the closed stretches.  A project in two
+    setting groups counts in both; one in none has a null setting_type.
+    Every measure is a mergeable sum, count or maximum, so the grouping
+    aggregates partially before it shuffles.
+    """
+    from tracklake.plans import audit as AU
+
+    stretches = _status_stretches(spark, folder, usable(spark, folder))
+    w = Window.partitionBy("jql", "issue_key").orderBy("stretch")
+    lower = (F.unix_micros("last_seen_at") - F.unix_micros("entered_at")) / F.lit(3_600_000_000.0)
+    upper = (F.unix_micros("left_at") - F.unix_micros("entered_at")) / F.lit(3_600_000_000.0)
+    timed = stretches.withColumn("left_at", F.lead("entered_at").over(w)).select(
+        "project_key", "issue_key", "status", lower.alias("lower_hours"), upper.alias("upper_hours")
+    )
+    groups = AU.groups(spark, folder).select("setting_type", "project_key").distinct()
+    return (
+        timed.join(groups, "project_key", "left")
+        .groupBy("project_key", "setting_type", "status")
+        .agg(
+            F.count(F.lit(1)).alias("stretches"),
+            F.count_distinct("issue_key").alias("issues"),
+            F.count("upper_hours").alias("closed_stretches"),
+            F.sum("lower_hours").alias("lower_hours_total"),
+            F.max("lower_hours").alias("lower_hours_max"),
+            F.sum("upper_hours").alias("upper_hours_total"),
+        )
+    )
+
+
+def epic_status_overrun(spark: SparkSession, folder: str, settings_location: str | None = None) -> DataFrame:
+    """Epic status stretches measured across runs, flagged when longer than the sheet's target hours.
+
+    Per search query (jql) and epic, the runs that returned the epic are
+    ordered by run time; a stretch is a run of consecutive observations with
+    the same status (null-safe).  It starts at the run that first saw the
+    status and lasts until the last run that still saw it, a lower bound
+    on the time spent.  The target comes from the settings sheet row of the
+    project's setting group whose status name matches after trimming and
+    lower-casing, the most recently edited row when a status is entered
+    twice; a project in two groups is checked against both.  ``overrun``
+    is true when the stretch is longer than the target, null without one.
+    The windows are keyed by (jql, issue key), whose groups hold at most
+    one row per run; the settings side is a small sheet that adaptive
+    execution broadcasts once its size is known.
+    """
+    from tracklake.plans import audit as AU
+
+    occ = usable(spark, folder).where(F.col("issue_type") == "Epic")
+    stretches = _status_stretches(spark, folder, occ)
     norm = lambda c: F.lower(F.trim(c))
     targets = (
         AU.settings(spark, folder, settings_location)
