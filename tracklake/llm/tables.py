@@ -10,11 +10,12 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.config import shared_dir
-from tracklake.llm import decontamination, mixing, quality_rules, simhash, token_planes
+from tracklake.llm import chat_format, decontamination, mixing, page_text, quality_model, quality_rules, secret_tags, simhash, token_planes
+from tracklake.sinks.staging import stage
 
 #: File of the byte-level vocabulary in the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
@@ -62,3 +63,45 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         decontamination.is_contaminated().alias("contaminated"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every landed page."""
+    found = page_text.extract(table(spark, folder, "pages"), ["page_id", "url"])
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and return digests of what reads back from them."""
+    formatted = stage(chat_format.format_conversations(turns), "formatted-conversations")
+    read = formatted.select(
+        "conv_id", "formatted",
+        chat_format.read_turns(F.col("formatted")).alias("turns"),
+        F.array_join(chat_format.read_loss(F.col("formatted"), F.col("loss")), "").alias("trained"),
+    )
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
+        F.length("trained").cast("bigint").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secret spans of every document."""
+    docs = table(spark, folder, "documents")
+    return secret_tags.find_secrets(docs, secret_tags.train(docs))
+
+
+def held_out(parts: int, part: int, id_col: str = "doc_id") -> Column:
+    """True for the documents kept out of training, by a checksum of their id."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from two thirds of the labels."""
+    measured = stage(quality_model.statistics(table(spark, folder, "documents")), "text-statistics")
+    labels = table(spark, folder, "labels").where(~held_out(3, 1))
+    rules = quality_model.train(measured, labels)
+    scored = measured.select("doc_id", held_out(3, 1).alias("held_out"), rules.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
