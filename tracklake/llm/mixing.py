@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklake.sinks.staging import stage
+
 WEIGHTS = (5.0, 2.0, 1.0)
 BUDGET = 1.5
 MAX_RATE = 2.0
@@ -63,6 +65,25 @@ def draw(key: Column, seed: int = SEED) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / F.lit(float(1 << 53))
 
 
+def _planned(
+    docs: DataFrame, id_col: str, text: str, source: str, weights: tuple[float, ...], budget: float, max_rate: float, seed: int
+) -> DataFrame:
+    """Return (_row, _size, _plan, _copies), one row per document.
+
+    The plan has a row per source and is written first, so that Spark knows
+    its size when it chooses how to join it.
+    """
+    sizes = docs.groupBy(F.col(source).alias("source")).agg(F.sum(word_count(text)).alias("source_size"))
+    plan = stage(targets(cyclic_weights(sizes, weights), budget, max_rate).drop("weight"), "source-targets")
+    rate = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
+    plan = plan.select(F.struct("*").alias("_plan"), rate.alias("_rate"))
+    rows = docs.select(F.struct("*").alias("_row"), F.col(source).alias("_source"), word_count(text).alias("_size"), draw(F.col(id_col), seed).alias("_draw"))
+    extra = (F.col("_draw") < F.col("_rate") - F.floor("_rate")).cast("bigint")
+    return rows.join(plan, F.col("_source").eqNullSafe(F.col("_plan.source"))).select(
+        "_row", "_size", "_plan", (F.floor("_rate") + extra).cast("bigint").alias("_copies")
+    )
+
+
 def mix_plan(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -80,12 +101,24 @@ def mix_plan(
     source of size 0 has rate 0, so its rows have no copies.  Repeated rows
     draw alike.
     """
-    sized = docs.select(F.col(id_col), F.col(source).alias("source"), word_count(text).alias("size"))
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    planned = targets(cyclic_weights(sizes, weights), budget, max_rate).drop("weight")
-    rate = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
-    extra = (draw(F.col(id_col), seed) < rate - F.floor(rate)).cast("bigint")
-    joined = sized.join(planned.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-    return joined.select(
-        id_col, "source", "size", "source_size", "target", (F.floor(rate) + extra).cast("bigint").alias("copies")
+    rows = _planned(docs.select(id_col, text, source), id_col, text, source, weights, budget, max_rate, seed)
+    return rows.select(
+        F.col("_row")[id_col].alias(id_col), "_plan.source", F.col("_size").alias("size"), "_plan.source_size", "_plan.target",
+        F.col("_copies").alias("copies"),
     )
+
+
+def mix(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    weights: tuple[float, ...] = WEIGHTS,
+    budget: float = BUDGET,
+    max_rate: float = MAX_RATE,
+    seed: int = SEED,
+) -> DataFrame:
+    """Return the mixed documents: every row as often as :func:`mix_plan` says."""
+    rows = _planned(docs, id_col, text, source, weights, budget, max_rate, seed)
+    copies = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies")))
+    return rows.where("_copies > 0").select("_row", copies.alias("_copy")).select("_row.*")

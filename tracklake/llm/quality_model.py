@@ -22,6 +22,7 @@ STATISTICS = (
     "words", "mean_length", "distinct", "repeated", "upper", "digits", "stops", "exclamations", "symbols", "bars",
     "lines", "repeated_lines", "words_per_line", "top_word", "wide", "short_words", "shouted",
 )
+MEASURES = ", ".join(f"{s} double" for s in STATISTICS)
 # Most labelled rows that the rules are fitted on, chosen by a hash.
 SAMPLE_ROWS = 20_000
 TREES, DEPTH, BINS = 40, 3, 32
@@ -52,11 +53,6 @@ def _statistics(texts: list[bytes]) -> list[list[float]]:
     return [[float(x) for x in column] for column in zip(*rows)]
 
 
-def statistics(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """Return id and the text statistics; all are 0 or 1 at most for no words."""
-    return map_texts(docs, text, [id_col], ", ".join(f"{s} double" for s in STATISTICS), _statistics)
-
-
 @dataclass(frozen=True)
 class Rules:
     """Weighted rules; a rule is a tuple of (statistic, is_above, threshold)."""
@@ -158,15 +154,26 @@ def _lasso(met: np.ndarray, labels: np.ndarray, bias: float, steps: int = 400) -
     return weights[:-1], float(weights[-1])
 
 
-def train(
-    measured: DataFrame, labels: DataFrame, id_col: str = "doc_id", label: str = "quality", sample_rows: int = SAMPLE_ROWS
-) -> Rules:
-    """Fit rules on measured documents that have a label.
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text", label: str = "quality", sample_rows: int = SAMPLE_ROWS) -> Rules:
+    """Fit rules on documents that have a label.
 
-    At most ``sample_rows`` labelled rows are used, those with the smallest
-    hashes of their id; rows without a label or id don't count.
+    At most ``sample_rows`` labels are used, those with the smallest hashes of
+    their id; rows without a label or id don't count.
     """
     known = labels.select(F.col(id_col).alias("_id"), F.col(label).cast("double").alias("_label")).dropna()
-    rows = measured.join(known, measured[id_col] == known["_id"]).select("_id", "_label", *STATISTICS)
-    sample = rows.orderBy(F.xxhash64("_id"), "_id").limit(sample_rows).drop("_id").toPandas()
+    known = known.orderBy(F.xxhash64("_id"), "_id", "_label").limit(sample_rows)
+    chosen = docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(known), "_id")
+    measured = map_texts(chosen, "_text", ["_id", "_label"], MEASURES, _statistics)
+    sample = measured.orderBy("_id", "_label").toPandas()
     return fit(sample[list(STATISTICS)].to_numpy(float).reshape(-1, len(STATISTICS)), sample["_label"].to_numpy(float))
+
+
+def score_texts(docs: DataFrame, rules: Rules, text: str = "text", score: str = "score") -> DataFrame:
+    """Add a text's probability of good quality to every row.
+
+    All columns are kept, and may have any names.  Null and empty texts are
+    scored by statistics that are all zero.
+    """
+    rows = docs.select(F.struct("*").alias("_row"), F.col(text).alias("_text"))
+    measured = map_texts(rows, "_text", ["_row"], MEASURES, _statistics)
+    return measured.select("_row", rules.score().alias("_score")).select("_row.*", F.col("_score").alias(score))

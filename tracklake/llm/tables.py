@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.config import shared_dir
-from tracklake.llm import chat_format, decontamination, mixing, page_text, quality_model, quality_rules, secret_tags, simhash, token_planes
+from tracklake.llm import chat_format, decontamination, mixing, page_text, quality_model, quality_rules, recurrent_lm, secret_tags, simhash, token_planes
 from tracklake.sinks.staging import stage
 
 #: File of the byte-level vocabulary in the folder that TOKENIZER_DIR names.
@@ -100,8 +100,14 @@ def held_out(parts: int, part: int, id_col: str = "doc_id") -> Column:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from two thirds of the labels."""
-    measured = stage(quality_model.statistics(table(spark, folder, "documents")), "text-statistics")
-    labels = table(spark, folder, "labels").where(~held_out(3, 1))
-    rules = quality_model.train(measured, labels)
-    scored = measured.select("doc_id", held_out(3, 1).alias("held_out"), rules.score().alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    rules = quality_model.train(docs, table(spark, folder, "labels").where(~held_out(3, 1)))
+    return quality_model.score_texts(docs, rules).select(
+        "doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document, learned from six sevenths of them."""
+    scored = recurrent_lm.score_texts(table(spark, folder, "documents"), ~held_out(7, 2))
+    return scored.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
