@@ -22,7 +22,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +39,8 @@ END_ID = 2
 # Encoded pieces remembered per task; the memory of a worker bounds it.
 REMEMBERED = 300_000
 
-_SPACE_RUN = re.compile(r" \s")
+# White space after a space, or a space that ends the text.
+_SPACE_RUN = re.compile(r" (?:\s|\Z)")
 _BLOCKS = "array<struct<n_ids int, planes array<binary>>>"
 
 
@@ -48,9 +48,10 @@ class Encoder:
     """Encodes texts by a ``tokenizers`` definition, remembering repeated pieces.
 
     The byte-level vocabulary's split pattern always starts a new token at a
-    space that follows no other white space break, so a text cut before each
-    single space encodes piece by piece to the same ids.  Where white space
-    runs on after a space, that doesn't hold and the text is encoded whole.
+    space that no white space follows, so a text cut before each single space
+    encodes piece by piece to the same ids.  Pieces not met before are joined
+    and encoded together; the tokens that begin with a space tell them apart.
+    Where white space runs on after a space, the text is encoded whole.
     """
 
     def __init__(self, definition: str):
@@ -58,24 +59,35 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         # A control token's name inside a text is ordinary text.
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {}
-
-    def whole(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # The byte-level alphabet writes a space as this letter.
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+        self.known: dict[str, bytes] = {}
+
+    def whole(self, text: str) -> np.ndarray:
+        """Return the ids of one text, encoded in one go."""
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def learn(self, pieces: list[str]) -> None:
+        """Remember the ids of pieces that each follow a space."""
+        ids = self.whole(" " + " ".join(pieces))
+        starts = (4 * np.flatnonzero(self.begins[ids])).tolist()
+        data = ids.tobytes()
+        self.known.update(zip(pieces, map(data.__getitem__, map(slice, starts, starts[1:] + [len(data)]))))
 
     def __call__(self, text: str) -> np.ndarray:
         """Return the ids of one text."""
         if _SPACE_RUN.search(text):
-            return np.array(self.whole([text])[0], np.uint32)
-        pieces = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-        known = self.known
-        missing = list({p for p in pieces if p not in known})
-        if len(known) + len(missing) > REMEMBERED:
-            known.clear()
-            missing = list(set(pieces))
+            return self.whole(text)
+        first, *pieces = text.split(" ")
+        missing = set(pieces).difference(self.known)
+        if len(self.known) + len(missing) > REMEMBERED:
+            self.known.clear()
+            missing = set(pieces)
         if missing:
-            known.update(zip(missing, self.whole(missing)))
-        return np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), np.uint32)
+            self.learn(list(missing))
+        return np.concatenate([self.whole(first), np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")])
 
 
 def pack(ids: np.ndarray) -> list[dict]:
