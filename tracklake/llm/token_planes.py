@@ -22,6 +22,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,8 @@ from tokenizers import Tokenizer
 BLOCK_IDS = 1 << 16
 SEGMENT_IDS = 1 << 19
 END_ID = 2
-# Encoded pieces remembered per task; the memory of a worker bounds it.
-REMEMBERED = 300_000
+# Encoded pieces that a worker remembers, about 120 MB.
+REMEMBERED = 600_000
 
 # White space after a space, or a space that ends the text.
 _SPACE_RUN = re.compile(r" (?:\s|\Z)")
@@ -90,6 +91,12 @@ class Encoder:
         return np.concatenate([self.whole(first), np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")])
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    """The worker's encoder, which later tasks find with what it remembers."""
+    return Encoder(definition)
+
+
 def pack(ids: np.ndarray) -> list[dict]:
     """Cut ids into blocks and compress each block's four byte planes."""
     compress = zstandard.ZstdCompressor(level=3).compress
@@ -135,7 +142,7 @@ def write_tokens(
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(shipped.value)
+        encode = _encoder(shipped.value)
         part = TaskContext.get().partitionId()
         segment = offset = held = 0
         ids: list[np.ndarray] = []
