@@ -15,12 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 BATCH_BYTES = 8 << 20
 
 
-def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch where its texts reach BATCH_BYTES; a longer text is alone."""
+def _slices(batch: pa.RecordBatch, column: int, most: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where its texts reach ``most`` bytes; a longer text is alone."""
     sizes = pc.binary_length(batch.column(column)).to_pylist()
     start = total = 0
     for i, size in enumerate(sizes):
-        if i > start and total + (size or 0) > BATCH_BYTES:
+        if i > start and total + (size or 0) > most:
             yield batch.slice(start, i - start)
             start, total = i, 0
         total += size or 0
@@ -34,12 +34,14 @@ def map_texts(
     keep: list[str],
     fields: str,
     function: Callable[[list[bytes]], list],
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Return the ``keep`` columns with new columns computed from each text.
 
     ``fields`` declares the new columns as a DDL string.  ``function`` gets
     the UTF-8 texts of a batch (a null text arrives empty) and returns one
-    list or array per new column, with one value per text.
+    list or array per new column, with one value per text.  It gets at most
+    ``batch_bytes`` of text at once, unless one text alone is longer.
     """
     made = T.StructType.fromDDL(fields)
     chosen = df.select(*keep, text)
@@ -48,7 +50,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, len(keep)):
+            for part in _slices(batch, len(keep), batch_bytes):
                 texts = [t or b"" for t in part.column(len(keep)).cast(pa.binary()).to_pylist()]
                 columns = function(texts)
                 arrays = [part.column(i) for i in range(len(keep))]

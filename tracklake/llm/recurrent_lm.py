@@ -38,11 +38,13 @@ HIDDEN = 24
 CLASS_WORDS = 32
 CLASSES = 32
 # Words whose counts every task holds; counts of rarer ones are joined.
-COMMON_WORDS = 1 << 17
+COMMON_WORDS = 1 << 18
 # Expected number of documents that the recurrent weights are trained on.
 SAMPLE_DOCS = 2500
-LANES = 256
+LANES = 512
 WINDOW = 64
+# Texts scored together; more of them fill the lanes beside a long text.
+SCORED_BYTES = 24 << 20
 # Distinct words that a task counts before it passes the counts on.
 HELD_WORDS = 400_000
 
@@ -309,16 +311,67 @@ class RecurrentModel:
                     squares[k] += 0.01 * (slope**2 - squares[k])
                     self.w[k] -= pace * (means[k] / (1 - 0.9**done)) / (np.sqrt(squares[k] / (1 - 0.99**done)) + 1e-6)
 
+    def advance(self, inputs: np.ndarray, state: np.ndarray) -> np.ndarray:
+        """Do what :meth:`run` does for scoring, where no step is traced back.
+
+        Halved gate weights turn the sigmoids into plain tangents, and the
+        steps reuse their arrays.
+        """
+        size = state.shape[1]
+        halves = np.float32([0.5, 0.5, 1])[:, None, None]
+        # One contiguous array each for the reset gate, the update gate and the new state.
+        read, keep = [np.stack(np.split(self.w[k], 3, axis=1)) * halves for k in ("read", "keep")]
+        read = read[:, inputs]
+        states = np.empty((*inputs.shape, size), np.float32)
+        begins = inputs == _START
+        some = begins.any(axis=1).tolist()
+        kept = np.empty((3, inputs.shape[1], size), np.float32)
+        gates, (reset, update, new) = kept[:2], kept
+        for t in range(len(inputs)):
+            if some[t]:
+                state = state * ~begins[t][:, None]
+            np.matmul(state, keep, out=kept)
+            gates += read[:2, t]
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
+            new *= reset
+            new += read[2, t]
+            np.tanh(new, out=new)
+            state = np.subtract(state, new, out=states[t])
+            state *= update
+            state += new
+        return states
+
+    def log_likelihood(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Return each target's log-probability, normalised over classes, then words."""
+        kind = np.where(targets < _HEAD, targets // CLASS_WORDS, targets - _HEAD + CLASSES).astype(np.int16)
+        order = np.argsort(kind, kind="stable")
+        states, kind, word = states[order], kind[order], targets[order] % CLASS_WORDS
+        rows = np.arange(len(targets))
+        # The states lie between -1 and 1, so the exponentials can't overflow.
+        values = states @ self.w["class"] + self.w["class_bias"]
+        found = values[rows, kind]
+        sums = np.exp(values, out=values) @ np.ones(values.shape[1], np.float32)
+        ends = np.searchsorted(kind, np.arange(CLASSES + 1))
+        for c, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
+            values = states[a:b] @ self.w["word"][c] + self.w["word_bias"][c]
+            found[a:b] += values[rows[: b - a], word[a:b]]
+            sums[a:b] *= np.exp(values, out=values) @ np.ones(CLASS_WORDS, np.float32)
+        out = np.empty(len(targets), np.float32)
+        out[order] = found - np.log(sums)
+        return out
+
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Return each symbol sequence's natural log-probability."""
         laid = Lanes(texts, LANES)
         totals = np.zeros(len(texts))
         state = np.zeros((len(laid.sizes), self.w["keep"].shape[0]), np.float32)
         for places, valid in laid.windows(WINDOW):
-            states = self.run(laid.inputs[places], state[: places.shape[1]])
+            states = self.advance(laid.inputs[places], state[: places.shape[1]])
             state = states[-1]
-            logs, _ = self.predict(states[valid], laid.targets[places[valid]])
-            totals += np.bincount(laid.owner[places[valid]], logs, len(texts))
+            at = places[valid]
+            totals += np.bincount(laid.owner[at], self.log_likelihood(states[valid], laid.targets[at]), len(texts))
         return totals
 
 
@@ -375,7 +428,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
         return [n_tokens, n_known, base, scores + np.array(shares), rare]
 
     fields = "n_tokens bigint, n_known bigint, base double, score double, rare array<bigint>"
-    scored = stage(map_texts(docs, text, [id_col], fields, run).withColumn("_row", F.monotonically_increasing_id()), "text-scores")
+    scored = stage(map_texts(docs, text, [id_col], fields, run, SCORED_BYTES).withColumn("_row", F.monotonically_increasing_id()), "text-scores")
     # A word that training never saw adds log10(0 + 1) = 0, so an inner join will do.
     found = (
         scored.select("_row", F.explode("rare").alias("hash"))
