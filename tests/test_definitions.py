@@ -163,3 +163,17 @@ def test_incremental_history_ignores_an_unfinished_batch(spark):
     assert rows_of(P.read_history_table(spark, state).collect()) == before
     P.extend_history(spark, snaps, runs, state)
     assert rows_of(P.read_history_table(spark, state).collect()) == rows_of(D.changes(snaps, runs).collect())
+
+
+@pytest.mark.parametrize("captured", [timedelta(hours=5), timedelta(0)])
+def test_incremental_history_takes_rows_that_land_late_with_an_old_capture_time(spark, captured):
+    snaps, runs = _tables(spark, small_dumps(), 5)
+    state = f"{shared_dir(spark)}/test-incremental-{uuid.uuid4().hex}"
+    P.extend_history(spark, snaps, runs, state)
+    late = snaps.limit(1).select(
+        F.lit(2).alias("run_seq"), F.lit("core.late").alias("object_id"), "object_type", "definition", F.lit(T0 + captured).alias("captured_at")
+    )
+    grown = snaps.unionByName(late)
+    assert P.extend_history(spark, grown, runs, state) == 2
+    assert rows_of(P.read_history_table(spark, state).collect()) == rows_of(D.changes(grown, runs).collect())
+    assert P.extend_history(spark, grown, runs, state) == 0

@@ -278,55 +278,31 @@ def test_sla_breaches_keep_the_older_queue_over_a_failed_run(spark, tmp_path):
     assert sorted((r["search_id"], r["superseded_at"]) for r in tight)[1] == (30, None)
 
 
-def _cycle_time_by_hand(occ, runs, groups):
-    """Stretch hours per (project, setting group, status), computed row by row in pandas."""
-    import pandas as pd
-
-    occ = occ[occ["key"].notna()].sort_values("source_pos")
-    first = occ.groupby(["search_id", "key"], as_index=False).first()
-    obs = first.merge(runs, on="search_id")
-    obs["project_key"] = obs["project"].where(obs["project"].notna(), obs["project_key"])
-    rows = []
-    for (_, key), g in obs.sort_values("run_at").groupby(["jql", "key"], dropna=False):
-        stretches = []
-        for r in g.itertuples():
-            same = stretches and (
-                (pd.isna(stretches[-1]["status"]) and pd.isna(r.status)) or stretches[-1]["status"] == r.status
-            )
-            if same:
-                stretches[-1]["last"] = r.run_at
-            else:
-                stretches.append({"project_key": r.project_key, "status": r.status, "first": r.run_at, "last": r.run_at})
-        for i, s in enumerate(stretches):
-            lower = (s["last"] - s["first"]).total_seconds() / 3600.0
-            upper = (stretches[i + 1]["first"] - s["first"]).total_seconds() / 3600.0 if i + 1 < len(stretches) else None
-            rows.append({"project_key": s["project_key"], "issue_key": key, "status": s["status"], "lower": lower, "upper": upper})
-    timed = pd.DataFrame(rows).merge(groups.drop_duplicates(), on="project_key", how="left")
-    out = []
-    for (project, setting, status), g in timed.groupby(["project_key", "setting_type", "status"], dropna=False):
-        ups = g["upper"].dropna()
-        out.append(
-            (project, setting, status, len(g), g["issue_key"].nunique(), len(ups),
-             round(g["lower"].sum(), 6), round(g["lower"].max(), 6), round(ups.sum(), 6) if len(ups) else None)
-        )
-    return out
-
-
 def test_issue_cycle_time_matches_a_row_by_row_count(spark, data_dir):
-    folder = f"{data_dir}/odd"
-    occ = S.usable(spark, folder).select("search_id", "key", "status", "project", "source_pos").toPandas()
-    runs = S.run_starts(spark, folder).select("search_id", "jql", "project_key", "run_at").toPandas()
     from tracklake.plans import audit as AU
 
-    groups = AU.groups(spark, folder).select("setting_type", "project_key").toPandas()
-    want = _cycle_time_by_hand(occ, runs, groups)
-    got = [
-        (r.project_key, r.setting_type, r.status, r.stretches, r.issues, r.closed_stretches,
-         round(r.lower_hours_total, 6), round(r.lower_hours_max, 6),
-         None if r.upper_hours_total is None else round(r.upper_hours_total, 6))
-        for r in S.issue_cycle_time(spark, folder).collect()
-    ]
-    key = lambda t: tuple("" if v is None or v != v else str(v) for v in t)
-    norm = lambda rows: sorted((tuple(None if v is not None and v != v else v for v in t) for t in rows), key=key)
-    assert len(got) > 0
-    assert norm(got) == norm(want)
+    folder = f"{data_dir}/odd"
+    started = {r.search_id: (r.run_at, r.search_id) for r in S.run_starts(spark, folder).collect()}
+    first: dict = {}
+    for r in S.occurrences(spark, folder).where("key IS NOT NULL").orderBy("source_pos").collect():
+        first.setdefault(r.key, {}).setdefault(started[r.search_id], (r.project_key, r.status))
+    groups: dict = {}
+    for r in AU.groups(spark, folder).distinct().collect():
+        groups.setdefault(r.project_key, []).append(r.setting_type)
+    want: dict = {}
+    for key, sightings in first.items():
+        times = sorted(sightings)
+        for a, b in zip(times, times[1:]):
+            project, status = sightings[a]
+            for group in groups.get(project, [None]):
+                at = (group, project, key, status)
+                want[at] = want.get(at, 0) + (b[0] - a[0]).total_seconds() / 3600
+    got = {(r.setting_type, r.project_key, r.issue_key, r.status_name): r.hours for r in S.issue_cycle_time(spark, folder).collect()}
+    assert got == pytest.approx(want) and got
+
+
+def test_a_replaced_table_takes_new_columns(spark):
+    table = f"columns_{uuid.uuid4().hex[:8]}"
+    for frame in (spark.range(3).withColumnRenamed("id", "old"), spark.range(2).selectExpr("id AS new", "'x' AS name")):
+        assert R.replace_catalog_table(frame, table, frame.schema).columns == frame.columns
+    assert spark.table(table).count() == 2

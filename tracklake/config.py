@@ -7,13 +7,14 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Make the session render and truncate times in UTC.
+def prepare_session(spark: SparkSession) -> None:
+    """Set what every job relies on; each calls this before building its plan.
 
-    Run dates, hourly windows and alert texts are defined on UTC instants,
-    so every job calls this before building its plan.
+    Run dates, hourly windows and alert texts are defined on UTC instants.
+    JSON objects may repeat a key, in which case its last value counts.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 
 
 def parse(body: Column) -> Column:
-    """Parse JSON text to a variant; null when the text is not valid JSON."""
-    return F.try_parse_json(body)
+    """Parse JSON text to a variant; null when the text is not valid JSON.
+
+    The parser stops at the end of the first value and ignores what follows,
+    so the body is parsed as the first of two array elements: the second is
+    only found when the body is one value and nothing more.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == "0") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def starts_with_brace(body: Column, brace: str) -> Column:

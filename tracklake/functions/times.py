@@ -14,6 +14,8 @@ ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 ISO_DATE_TIME = (
     r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 )
+# The same date-time with its offset required.
+ISO_OFFSET_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def utc_date(ts: Column) -> Column:
@@ -39,25 +41,35 @@ def is_iso_text(text: Column) -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """ISO date-time text with offset to a UTC instant, kept to the millisecond.
+    """ISO date or date-time text to a UTC instant, kept to the millisecond.
 
-    Null when the text is null, empty, not ISO-8601 or not a real date.
+    Text without an offset is taken as UTC.  Null when the text is null,
+    empty, not ISO-8601 or not a real date.
     """
     t = blank_to_null(text)
-    return F.when(is_iso_text(t), F.try_to_timestamp(t))
+    return F.when(is_iso_text(t), F.date_trunc("millisecond", F.try_to_timestamp(t)))
+
+
+def parse_offset_instant(text: Column) -> Column:
+    """Like :func:`parse_instant`, but only date-times that name their offset."""
+    t = blank_to_null(text)
+    return F.when(F.regexp_like(t, F.lit(ISO_OFFSET_DATE_TIME)), F.date_trunc("millisecond", F.try_to_timestamp(t)))
+
+
+def parse_date_midnight(text: Column) -> Column:
+    """``YYYY-MM-DD`` text as that date at 00:00 without zone; null for any other text."""
+    t = blank_to_null(text)
+    return F.when(F.regexp_like(t, F.lit(ISO_DATE)), F.try_to_date(t, "yyyy-MM-dd").cast("timestamp_ntz"))
 
 
 def parse_local_midnight(text: Column) -> Column:
-    """``YYYY-MM-DD`` (or an ISO date-time) to a local date-time without zone.
+    """ISO date or date-time text as its own date at 00:00 without zone.
 
-    A bare date gives that date at 00:00.  Null when the text is null,
-    empty, not ISO-8601 or not a real date.
+    Null when the text is null, empty, not ISO-8601 or not a real date.
     """
     t = blank_to_null(text)
-    return (
-        F.when(F.regexp_like(t, F.lit(ISO_DATE)), F.try_to_date(t, "yyyy-MM-dd").cast("timestamp_ntz"))
-        .when(F.regexp_like(t, F.lit(ISO_DATE_TIME)), t.try_cast("timestamp_ntz"))
-    )
+    timed = F.when(F.regexp_like(t, F.lit(ISO_DATE_TIME)), t.try_cast("timestamp_ntz"))
+    return F.coalesce(parse_date_midnight(t), timed.cast("date").cast("timestamp_ntz"))
 
 
 def is_bad_time_text(text: Column, parsed: Column) -> Column:

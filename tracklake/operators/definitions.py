@@ -11,8 +11,7 @@ Every operator here is a join or an aggregation keyed by ``object_id`` (or
 ``(run_seq, object_id)``), so the work spreads over all objects and runs;
 only the runs table, one row per dump, is ever combined whole with
 anything: it is small by construction (a dump an hour is under nine
-thousand rows a year) and is broadcast only after its row count is
-checked (:func:`tracklake.operators.sizing.broadcast_if_small`).
+thousand rows a year), and Spark broadcasts it while it stays so.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklake.operators.sizing import broadcast_if_small
-
 HISTORY_COLUMNS = ["run_seq", "object_id", "change", "old_definition", "new_definition"]
 
 
@@ -46,7 +43,7 @@ def run_pairs(runs: DataFrame) -> DataFrame:
 
 def _present(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
     """Distinct snapshot rows of runs the runs table knows, with both neighbour runs."""
-    pairs = broadcast_if_small(run_pairs(runs))
+    pairs = run_pairs(runs)
     # Hash-partitioning by object_id once serves both the de-duplication on
     # (run_seq, object_id) and the per-object window that follows.
     return distinct_snapshots(snapshots.repartition("object_id")).join(pairs, "run_seq").select(
@@ -126,7 +123,7 @@ def versions(history: DataFrame, runs: DataFrame, final_run: int) -> DataFrame:
     or a drop), else at ``final_run``, the last dump run.  Per object the
     events are ordered with a window keyed by object_id.
     """
-    pairs = broadcast_if_small(run_pairs(runs).select("run_seq", "prev_run"))
+    pairs = run_pairs(runs).select("run_seq", "prev_run")
     events = history.join(pairs, "run_seq").select("object_id", "run_seq", "prev_run", "change", "new_definition")
     w = Window.partitionBy("object_id").orderBy("run_seq")
     bounded = events.withColumn("end_run", F.lead("prev_run").over(w))
@@ -231,7 +228,7 @@ def run_check(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
     copies = snapshots.groupBy("run_seq", "object_id", "object_type", "definition", "captured_at").agg(
         F.count(F.lit(1)).alias("n")
     )
-    late = broadcast_if_small(bounds.select("run_seq", "next_start"))
+    late = bounds.select("run_seq", "next_start")
     per_run = (
         copies.join(late, "run_seq", "left")
         .groupBy("run_seq")

@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracklake.config import shared_dir, use_utc
+from tracklake.config import shared_dir, prepare_session
 from tracklake.operators import audit as A
 from tracklake.operators import catalogs as C
 from tracklake.sinks.staging import stage, stage_once
@@ -31,7 +31,7 @@ DEFAULT_BODY = "Mismatches found: {n}."
 
 def decoded(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct catalogs of ``folder`` with their check and issue types, landed once."""
-    use_utc(spark)
+    prepare_session(spark)
     return stage_once(
         spark,
         "status_catalogs_decoded",
@@ -197,8 +197,12 @@ def report_export(
     """
     audit = stage(status_audit(spark, folder, settings_location), "status_audit")
     run_dir = f"{(out_dir or shared_dir(spark) + '/reports').rstrip('/')}/status_audit-{uuid.uuid4().hex}"
-    audit.select("run_date", "status_name", "setting_type").write.partitionBy("run_date").option("header", True).csv(
-        run_dir
+    # Status names that differ only in their spaces are what the audit finds, so none are trimmed.
+    (
+        audit.select("run_date", "status_name", "setting_type")
+        .write.partitionBy("run_date")
+        .options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(run_dir)
     )
     prefix, suffix = body.split("{n}", 1) if "{n}" in body else (body, "")
     return (

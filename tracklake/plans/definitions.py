@@ -19,12 +19,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from tracklake.config import shared_dir, use_utc
+from tracklake.config import shared_dir, prepare_session
 from tracklake.operators import definitions as D
-from tracklake.operators.sizing import broadcast_if_small
-from tracklake.sinks.staging import stage, stage_once
+from tracklake.sinks.staging import exists, stage, stage_once
 from tracklake.sources.landed import read_landed, table_path
 
 HISTORY_SCHEMA = StructType(
@@ -43,8 +42,7 @@ MANIFEST_SCHEMA = StructType(
         StructField("batch_seq", IntegerType(), False),
         StructField("batch_id", StringType(), False),
         StructField("run_seq", IntegerType(), False),
-        StructField("watermark", TimestampType(), True),
-        StructField("last_run", IntegerType(), True),
+        StructField("n_rows", LongType(), True),
     ]
 )
 
@@ -54,7 +52,7 @@ def _sources(folder: str) -> list[str]:
 
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    use_utc(spark)
+    prepare_session(spark)
     return read_landed(spark, folder, "ddl_snapshots"), read_landed(spark, folder, "backup_runs")
 
 
@@ -148,22 +146,15 @@ def object_catalog_upsert(spark: SparkSession, folder: str, runs_per_merge: int
 # ------------------------------------------------------- incremental history
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hp = jvm.org.apache.hadoop.fs.Path(path)
-    return hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hp)
-
-
 def read_history_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current history kept in ``state_dir``: for each run, the rows of the last batch that computed it.
 
     Batches whose manifest was never written (an invocation stopped midway)
-    are ignored.  The manifest's latest-batch view holds one row per run;
-    it is broadcast, after a check of its size, to pick the live files.
+    are ignored.
     """
     manifest_path = f"{state_dir}/manifest"
     data_path = f"{state_dir}/history"
-    if not _exists(spark, manifest_path) or not _exists(spark, data_path):
+    if not exists(spark, manifest_path) or not exists(spark, data_path):
         return spark.createDataFrame([], HISTORY_SCHEMA)
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
     live = manifest.groupBy("run_seq").agg(F.max_by("batch_id", "batch_seq").alias("batch_id"))
@@ -172,23 +163,17 @@ def read_history_table(spark: SparkSession, state_dir: str) -> DataFrame:
         StructField("run_seq", IntegerType(), True),
     ])
     data = spark.read.schema(stored).option("basePath", data_path).parquet(data_path)
-    return data.join(broadcast_if_small(live), ["batch_id", "run_seq"]).select(*HISTORY_SCHEMA.fieldNames())
+    return data.join(live, ["batch_id", "run_seq"]).select(*HISTORY_SCHEMA.fieldNames())
 
 
-def _progress(spark: SparkSession, state_dir: str):
-    """(next batch_seq, watermark, last_run) recorded by the last completed invocation."""
+def _progress(spark: SparkSession, state_dir: str) -> tuple[int, dict[int, int]]:
+    """The next batch number, and the snapshot rows that each recorded run had."""
     manifest_path = f"{state_dir}/manifest"
-    if not _exists(spark, manifest_path):
-        return 1, None, None
-    row = (
-        spark.read.schema(MANIFEST_SCHEMA)
-        .parquet(manifest_path)
-        .agg(F.max_by(F.struct("batch_seq", "watermark", "last_run"), "batch_seq").alias("p"))
-        .first()["p"]
-    )
-    if row is None:
-        return 1, None, None
-    return row["batch_seq"] + 1, row["watermark"], row["last_run"]
+    if not exists(spark, manifest_path):
+        return 1, {}
+    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
+    recorded = manifest.groupBy("run_seq").agg(F.max_by("n_rows", "batch_seq").alias("n_rows"), F.max("batch_seq").alias("seq")).collect()
+    return max((r.seq for r in recorded), default=0) + 1, {r.run_seq: r.n_rows for r in recorded}
 
 
 def extend_history(
@@ -202,49 +187,41 @@ def extend_history(
 
     ``until`` limits the invocation to what had landed by then (snapshot
     rows captured and runs started at or before it); without it everything
-    landed counts.  Runs after the recorded last run are new; a recorded run
-    that received rows captured after the recorded watermark is recomputed
-    together with the run that follows it, because its rows are the next
-    run's previous snapshot.  The changes of exactly those runs are written
-    as a new batch, then one manifest file naming the batch, its runs and
-    the new watermark and last run commits it.  A stop before the manifest
-    leaves the old history in force; the next invocation redoes the work.
-    With nothing new, nothing is written.
+    landed counts.  Snapshots are only ever added, so a run whose number of
+    rows differs from the recorded one is new or has gained late rows,
+    whenever those say they were captured.  It is computed again together
+    with the run that follows it, because its rows are the next run's
+    previous snapshot.  The changes of exactly those runs are written as a
+    new batch, then one manifest file naming the batch and its runs commits
+    it.  A stop before the manifest leaves the old history in force; the
+    next invocation redoes the work.  With nothing new, nothing is written.
     """
     if until is not None:
         snapshots = snapshots.where(F.col("captured_at") <= F.lit(until))
         runs = runs.where(F.col("started_at") <= F.lit(until))
-    batch_seq, watermark, last_run = _progress(spark, state_dir)
-    run_list = [int(r["run_seq"]) for r in runs.select("run_seq").orderBy("run_seq").collect()]
-    if not run_list:
-        return 0
-    fresh = snapshots if watermark is None else snapshots.where(F.col("captured_at") > F.lit(watermark))
-    # One row per run, so both lists the driver sees are bounded by the number of dump runs.
-    stats = fresh.groupBy("run_seq").agg(F.max("captured_at").alias("hi")).collect()
-    touched = {int(r["run_seq"]) for r in stats if r["run_seq"] in set(run_list)}
-    new_watermark = max([r["hi"] for r in stats if r["hi"] is not None] + ([watermark] if watermark else []), default=None)
-    following = {a: b for a, b in zip(run_list, run_list[1:])}
-    redo = {r for r in run_list if last_run is None or r > last_run}
-    for r in touched:
-        redo.add(r)
-        if r in following:
-            redo.add(following[r])
+    batch_seq, recorded = _progress(spark, state_dir)
+    run_list = [int(r["run_seq"]) for r in runs.select("run_seq").distinct().orderBy("run_seq").collect()]
+    # The counts read one column, and the driver gets one row per dump run.
+    landed = {r["run_seq"]: r["count"] for r in snapshots.groupBy("run_seq").count().collect()}
+    before = dict(zip(run_list[1:], run_list))
+    changed = {r for r in run_list if recorded.get(r) != landed.get(r, 0)}
+    redo = [r for r in run_list if r in changed or before.get(r) in changed]
     if not redo:
         return 0
-    redo_list = sorted(redo)
+    read = set(redo) | {before[r] for r in redo if r in before}
+    if len(read) < len(run_list):
+        snapshots = snapshots.where(F.col("run_seq").isin(sorted(read)))
     batch_id = "b" + uuid.uuid4().hex
     (
-        D.changes(snapshots, runs, only_runs=redo_list)
+        D.changes(snapshots, runs, only_runs=redo)
         .withColumn("batch_id", F.lit(batch_id))
         .write.mode("append")
         .partitionBy("batch_id", "run_seq")
         .parquet(f"{state_dir}/history")
     )
-    manifest = spark.createDataFrame(
-        [(batch_seq, batch_id, r, new_watermark, run_list[-1]) for r in redo_list], MANIFEST_SCHEMA
-    )
+    manifest = spark.createDataFrame([(batch_seq, batch_id, r, landed.get(r, 0)) for r in redo], MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("append").parquet(f"{state_dir}/manifest")
-    return len(redo_list)
+    return len(redo)
 
 
 def definition_history_incremental(spark: SparkSession, folder: str, invocations: int = 3) -> DataFrame:

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracklake.config import use_utc
+from tracklake.config import prepare_session
 from tracklake.functions import times as T
 from tracklake.operators import issues as I
 from tracklake.operators import pages as P
@@ -29,7 +29,7 @@ from tracklake.sources.landed import read_landed, table_path
 
 def decoded(spark: SparkSession, folder: str) -> DataFrame:
     """The decoded page table of ``folder``'s search pages (see :func:`tracklake.operators.pages.decode_pages`)."""
-    use_utc(spark)
+    prepare_session(spark)
     return stage_once(
         spark,
         "search_pages_decoded",
@@ -221,12 +221,12 @@ def _parsed_time(spark, folder, column, parse, mode):
 
 def created_timestamp(spark: SparkSession, folder: str, mode: str = "lenient") -> DataFrame:
     """Creation instant (UTC) of every occurrence with a fields object."""
-    return _parsed_time(spark, folder, "created", T.parse_instant, mode)
+    return _parsed_time(spark, folder, "created", T.parse_offset_instant, mode)
 
 
 def due_timestamp(spark: SparkSession, folder: str, mode: str = "lenient") -> DataFrame:
     """Due date at local midnight of every occurrence with a fields object."""
-    return _parsed_time(spark, folder, "duedate", T.parse_local_midnight, mode)
+    return _parsed_time(spark, folder, "duedate", T.parse_date_midnight, mode)
 
 
 def sprint_membership(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,9 +421,9 @@ def issue_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     status = occ.groupBy("search_id", F.col("key").alias("issue_key")).agg(
         F.min_by("status", "source_pos").alias("status")
     )
-    runs = _consecutive_runs(
-        run_starts(spark, folder).join(occ.select("search_id").distinct(), "search_id").select("search_id", "jql", "run_at")
-    )
+    # A run that returned no issues still counts as one.
+    parsed = decoded(spark, folder).where(F.col("issues").isNotNull()).select("search_id").distinct()
+    runs = _consecutive_runs(run_starts(spark, folder).join(parsed, "search_id").select("search_id", "jql", "run_at"))
     cur = status.join(runs.where(F.col("prev_search_id").isNotNull()), "search_id").select(
         "search_id", "jql", "run_at", "prev_search_id", "issue_key", F.col("status").alias("to_status")
     )
@@ -604,41 +604,33 @@ def _status_stretches(spark: SparkSession, folder: str, occ: DataFrame) -> DataF
 
 
 def issue_cycle_time(spark: SparkSession, folder: str) -> DataFrame:
-    """Time issues spend in each workflow status, per project, setting group and status.
-
-    Stretches are those of :func:`_status_stretches` over every usable
-    occurrence.  A stretch's time lies between a lower bound (first to last
-    run that saw the status) and an upper bound (first run that saw it to
-    the first run that saw the issue in its next status); the current
-    stretch of an issue has no upper bound yet.  Per (project_key,
-    setting_type, status): stretches, distinct issues, closed stretches
-    (those with a next status), summed and longest lower-bound hours and
-    summed upper-bound hours of the closed stretches.  A project in two
+    """Hours that each issue spends per workflow status, project and setting group.
+
+    An issue is sighted once in every search that holds it, at the search's
+    first fetch, with the status and project of its first occurrence there.
+    The time from one sighting to the next counts for the earlier one's
+    project and status; the last sighting starts no span.  A project in two
     setting groups counts in both; one in none has a null setting_type.
-    Every measure is a mergeable sum, count or maximum, so the grouping
-    aggregates partially before it shuffles.
     """
     from tracklake.plans import audit as AU
 
-    stretches = _status_stretches(spark, folder, usable(spark, folder))
-    w = Window.partitionBy("jql", "issue_key").orderBy("stretch")
-    lower = (F.unix_micros("last_seen_at") - F.unix_micros("entered_at")) / F.lit(3_600_000_000.0)
-    upper = (F.unix_micros("left_at") - F.unix_micros("entered_at")) / F.lit(3_600_000_000.0)
-    timed = stretches.withColumn("left_at", F.lead("entered_at").over(w)).select(
-        "project_key", "issue_key", "status", lower.alias("lower_hours"), upper.alias("upper_hours")
+    seen = (
+        occurrences(spark, folder)
+        .where(F.col("key").isNotNull())
+        .groupBy("search_id", F.col("key").alias("issue_key"))
+        .agg(F.min_by(F.struct("project_key", F.col("status").alias("status_name")), "source_pos").alias("first"))
+        .join(run_starts(spark, folder).select("search_id", "run_at"), "search_id")
     )
+    following = F.lead("run_at").over(Window.partitionBy("issue_key").orderBy("run_at", "search_id"))
+    spans = seen.select(
+        "issue_key", "first.*", (F.unix_micros(following) - F.unix_micros("run_at")).alias("micros")
+    ).where("micros IS NOT NULL")
     groups = AU.groups(spark, folder).select("setting_type", "project_key").distinct()
     return (
-        timed.join(groups, "project_key", "left")
-        .groupBy("project_key", "setting_type", "status")
-        .agg(
-            F.count(F.lit(1)).alias("stretches"),
-            F.count_distinct("issue_key").alias("issues"),
-            F.count("upper_hours").alias("closed_stretches"),
-            F.sum("lower_hours").alias("lower_hours_total"),
-            F.max("lower_hours").alias("lower_hours_max"),
-            F.sum("upper_hours").alias("upper_hours_total"),
-        )
+        spans.groupBy("project_key", "issue_key", "status_name")
+        .agg((F.sum("micros") / F.lit(3_600_000_000.0)).alias("hours"))
+        .join(groups, "project_key", "left")
+        .select("setting_type", "project_key", "issue_key", "status_name", "hours")
     )
 
 
@@ -1011,7 +1003,7 @@ status_first AS (
 seen_runs AS (
     SELECT r.search_id, r.jql, r.run_at,
            LAG(r.search_id) OVER (PARTITION BY r.jql ORDER BY r.run_at, r.search_id) AS prev_id
-    FROM runs r WHERE r.search_id IN (SELECT search_id FROM status)
+    FROM runs r WHERE r.search_id IN (SELECT search_id FROM with_issues)
 )
 SELECT r.jql, r.search_id, c.issue_key, p.status AS from_status, c.status AS to_status, r.run_at AS changed_at
 FROM seen_runs r

@@ -54,7 +54,8 @@ def _fingerprint(spark: SparkSession, paths: Sequence[str]) -> tuple:
     return tuple(sorted(entries))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a file or folder of its file system."""
     jvm = spark.sparkContext._jvm
     hp = jvm.org.apache.hadoop.fs.Path(path)
     return hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hp)
@@ -70,7 +71,7 @@ def stage_once(spark: SparkSession, name: str, sources: Sequence[str], build: Ca
     """
     key = (spark.sparkContext.applicationId, shared_dir(spark), name, _fingerprint(spark, sources))
     path = _landed.get(key)
-    if path is not None and _exists(spark, path):
+    if path is not None and exists(spark, path):
         return spark.read.parquet(path)
     path = f"{shared_dir(spark)}/staging/{name}-{uuid.uuid4().hex}"
     build().write.parquet(path)

@@ -2,11 +2,9 @@
 
 Both jobs read landed failure events with ``readStream`` and keep their
 progress (source offsets and operator state) in a checkpoint folder, so a
-stopped job resumes where it stopped.  Redelivered events are identical
-copies, including their arrival time ``logged_at``; a watermark on
-``logged_at`` lets the de-duplication state forget an event once no copy
-of it can still arrive, while lateness with respect to the execution time
-plays no part: an event days late is alerted and counted when it arrives.
+stopped job resumes where it stopped.  Events can land days late and be
+delivered again at any time, so there is no watermark: the ids of all events
+seen stay in the de-duplication state, which RocksDB keeps on disk.
 """
 
 from __future__ import annotations
@@ -17,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracklake.config import use_utc
+from tracklake.config import prepare_session
 from tracklake.functions.times import utc_hour
 from tracklake.operators import failures as FL
 from tracklake.schemas import TASK_FAILURES
+from tracklake.sinks.staging import exists
 
-# How long after an event's arrival a redelivered copy can still arrive.
-DEFAULT_REDELIVERY_WINDOW = "2 days"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_events(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,9 +38,10 @@ def read_events(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def distinct_events(events: DataFrame, redelivery_window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
+def distinct_events(events: DataFrame) -> DataFrame:
     """Each event once, within and across micro-batches and restarts."""
-    return events.withWatermark("logged_at", redelivery_window).dropDuplicates(["event_id", "logged_at"])
+    events.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+    return events.dropDuplicates(["event_id"])
 
 
 def start_alerts(
@@ -53,7 +52,6 @@ def start_alerts(
     *,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    redelivery_window: str = DEFAULT_REDELIVERY_WINDOW,
 ) -> StreamingQuery:
     """Start rendering alerts from ``source`` into the parquet folder ``sink``.
 
@@ -61,8 +59,8 @@ def start_alerts(
     replayed after a failure is written once; with the de-duplication
     state in ``checkpoint`` the sink holds one row per event.
     """
-    use_utc(spark)
-    events = distinct_events(read_events(spark, source, max_files_per_trigger), redelivery_window)
+    prepare_session(spark)
+    events = distinct_events(read_events(spark, source, max_files_per_trigger))
     writer = (
         FL.alerts(events)
         .writeStream.format("parquet")
@@ -80,31 +78,26 @@ def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def hourly_counts(events: DataFrame) -> DataFrame:
-    """Failures and distinct tasks per job and UTC hour of execution time (streaming aggregate)."""
-    start = utc_hour(F.col("execution_date"))
+    """Failures per job, UTC hour of execution time and task."""
     return (
         events.where(F.col("execution_date").isNotNull())
-        .groupBy("dag_id", start.alias("window_start"))
-        .agg(F.count(F.lit(1)).alias("failures"), F.size(F.collect_set("task_id")).cast("bigint").alias("tasks"))
-        .select("dag_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "failures", "tasks")
+        .groupBy("dag_id", utc_hour(F.col("execution_date")).alias("window_start"), "task_id")
+        .agg(F.count("*").alias("failures"))
     )
 
 
-def _commit_snapshot(sink: str):
-    """foreachBatch writer: each batch's complete result goes to its own folder, then a marker commits it.
+def _add_counts(sink: str):
+    """foreachBatch writer: add a batch's counts in a folder of their own, then commit them by a marker.
 
-    A replayed batch writes a new attempt folder and overwrites only its
-    own marker, so nothing is deleted and readers never see a half
-    written snapshot.
+    A replayed batch adds a second folder and marker, of which readers take
+    one, so nothing is deleted or counted twice.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        attempt = f"{sink}/snapshots/batch={batch_id:012d}/attempt-{uuid.uuid4().hex}"
-        batch.write.parquet(attempt)
-        spark.createDataFrame([(batch_id, attempt)], "batch_id long, path string").coalesce(1).write.mode(
-            "overwrite"
-        ).json(f"{sink}/_commits/batch={batch_id:012d}")
+        attempt = uuid.uuid4().hex
+        hourly_counts(batch).write.parquet(f"{sink}/counts/attempt=a{attempt}")
+        marker = batch.sparkSession.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(f"a{attempt}").alias("attempt"))
+        marker.write.mode("append").parquet(f"{sink}/commits")
 
     return write
 
@@ -117,32 +110,32 @@ def start_hourly_counts(
     *,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    redelivery_window: str = DEFAULT_REDELIVERY_WINDOW,
 ) -> StreamingQuery:
-    """Start keeping hourly failure counts of ``source`` current in ``sink``.
+    """Start adding the hourly failure counts of ``source`` to ``sink``.
 
-    The aggregation keeps one state row per (job, hour), so an event that
-    arrives days late updates its window.  Every micro-batch publishes the
-    complete table as a committed snapshot (see :func:`read_hourly_counts`).
+    Every micro-batch adds the counts of its own new events, whatever hours
+    they belong to; :func:`read_hourly_counts` adds them up.
     """
-    use_utc(spark)
-    events = distinct_events(read_events(spark, source, max_files_per_trigger), redelivery_window)
+    prepare_session(spark)
     writer = (
-        hourly_counts(events)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_commit_snapshot(sink))
+        distinct_events(read_events(spark, source, max_files_per_trigger))
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(_add_counts(sink))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_hourly_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest committed snapshot of a sink written by :func:`start_hourly_counts`."""
-    commits = spark.read.json(f"{sink}/_commits")
-    latest = commits.orderBy(F.col("batch_id").desc()).select("path").first()
-    if latest is None:
-        return spark.createDataFrame(
-            [], "dag_id string, window_start timestamp, window_end timestamp, failures bigint, tasks bigint"
-        )
-    return spark.read.parquet(latest["path"])
+    """Failures and distinct tasks per job and hour, from a sink of :func:`start_hourly_counts`."""
+    if exists(spark, f"{sink}/commits"):
+        live = spark.read.parquet(f"{sink}/commits").groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+        counts = spark.read.parquet(f"{sink}/counts").join(live, "attempt")
+    else:
+        counts = spark.createDataFrame([], "dag_id string, window_start timestamp, task_id string, failures bigint")
+    tasks = counts.groupBy("dag_id", "window_start", "task_id").agg(F.sum("failures").alias("failures"))
+    return (
+        tasks.groupBy("dag_id", "window_start")
+        .agg(F.sum("failures").alias("failures"), F.count("task_id").alias("tasks"))
+        .select("dag_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "failures", "tasks")
+    )
