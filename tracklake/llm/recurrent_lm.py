@@ -291,12 +291,20 @@ class RecurrentModel:
         np.add.at(found["read"], inputs[valid], read[valid])
         return {k: v / max(1, len(logs)) for k, v in found.items()}, states[-1], float(-logs.mean()) if len(logs) else 0.0
 
-    def fit(self, texts: list[np.ndarray], epochs: int = 2, rate: float = 0.01, lanes: int = 96, steps: int = 32) -> None:
-        """Train on symbol sequences; the slopes stop at a window's start."""
+    def fit(
+        self, texts: list[np.ndarray], epochs: int = 2, updates: int = 400, rate: float = 0.01, lanes: int = 96, steps: int = 32
+    ) -> None:
+        """Train on symbol sequences; the slopes stop at a window's start.
+
+        Few texts are gone through more than ``epochs`` times, until the
+        weights have had about ``updates`` updates.
+        """
         if not texts:
             return
         laid = Lanes(texts, lanes)
-        windows = -(-int(laid.sizes[0]) // steps) * epochs
+        windows = -(-int(laid.sizes[0]) // steps)
+        epochs = max(epochs, -(-updates // windows))
+        windows *= epochs
         means = {k: np.zeros_like(v) for k, v in self.w.items()}
         squares = {k: np.zeros_like(v) for k, v in self.w.items()}
         done = 0
