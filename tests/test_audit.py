@@ -46,6 +46,10 @@ def test_report_export_writes_one_headed_file_set_per_date_with_mismatches(spark
         exported = spark.read.option("header", True).csv(row["path"])
         assert exported.columns == ["status_name", "setting_type"]
         assert exported.count() == counts[run_date]
+    # Names that differ only in their spaces are exported as they are.
+    audit = {r.status_name for r in P.status_audit(spark, folder).collect()}
+    written = {r.status_name for row in summary.values() for r in spark.read.csv(row["path"], header=True).collect()}
+    assert written == audit
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
