@@ -6,6 +6,7 @@ import pytest
 
 from tests.conftest import assert_same, duck
 from tracklake.plans import audit as P
+from tracklake.sources import warehouse
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
 
@@ -56,3 +57,14 @@ def test_report_export_writes_one_headed_file_set_per_date_with_mismatches(spark
 def test_catalog_quarantine_matches_sql(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
     assert_same(P.catalog_quarantine(spark, folder), duck(folder), P.CATALOG_QUARANTINE_SQL)
+
+
+def test_settings_read_from_a_database_gets_its_options(spark, monkeypatch):
+    # Made up for the test: the address and the credentials of a database that doesn't exist.
+    asked = {}
+    monkeypatch.setattr(warehouse, "read_jdbc_table", lambda spark, url, table, **more: asked.update(more, url=url, table=table))
+    options = {"user": "reader", "password": "made-up", "ssl": "true"}
+    P.settings(spark, "unused", warehouse.Warehouse("jdbc:test://host/db", options, "id", 4))
+    assert asked == {
+        "url": "jdbc:test://host/db", "table": "status_settings", "partition_column": "id", "num_partitions": 4, "options": options,
+    }

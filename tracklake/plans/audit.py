@@ -7,7 +7,7 @@ unusable is listed as failed instead of reported as clean.  Mismatches are
 counted and exported per date; a date without mismatches exports nothing.
 
 Every function takes a session and the folder of landed tables; the
-settings sheet is read from ``settings_location`` (a JDBC URL or a folder),
+settings sheet is read from ``settings_location`` (a database or a folder),
 by default the same folder.
 """
 
@@ -23,7 +23,7 @@ from tracklake.operators import audit as A
 from tracklake.operators import catalogs as C
 from tracklake.sinks.staging import stage, stage_once
 from tracklake.sources.landed import read_landed, table_path
-from tracklake.sources.warehouse import read_table
+from tracklake.sources.warehouse import Warehouse, read_table
 
 DEFAULT_SUBJECT = "Status settings do not match the tracker"
 DEFAULT_BODY = "Mismatches found: {n}."
@@ -40,7 +40,7 @@ def decoded(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def settings(spark: SparkSession, folder: str, settings_location: str | None = None) -> DataFrame:
+def settings(spark: SparkSession, folder: str, settings_location: str | Warehouse | None = None) -> DataFrame:
     """The status settings sheet."""
     return read_table(spark, settings_location or folder, "status_settings")
 
@@ -52,7 +52,7 @@ def groups(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ building blocks
 
 
-def jdbc_table_scan(spark: SparkSession, folder: str, settings_location: str | None = None) -> DataFrame:
+def jdbc_table_scan(spark: SparkSession, folder: str, settings_location: str | Warehouse | None = None) -> DataFrame:
     """Every row of the settings table, duplicates and nulls included."""
     return settings(spark, folder, settings_location)
 
@@ -108,19 +108,19 @@ def _observed(spark, folder):
     return A.exclude_status(status_tag(spark, folder), A.REJECTED_STATUS)
 
 
-def settings_left_join(spark: SparkSession, folder: str, settings_location: str | None = None) -> DataFrame:
+def settings_left_join(spark: SparkSession, folder: str, settings_location: str | Warehouse | None = None) -> DataFrame:
     """Observed statuses left-joined to all settings rows, null keys matching."""
     return A.null_safe_left_join(
         _observed(spark, folder), settings(spark, folder, settings_location), A.KEYS, ["status_order", "target_hours"]
     )
 
 
-def missing_order_filter(spark: SparkSession, folder: str, settings_location: str | None = None) -> DataFrame:
+def missing_order_filter(spark: SparkSession, folder: str, settings_location: str | Warehouse | None = None) -> DataFrame:
     """Joined rows without a status order, as (run_date, status_name, setting_type)."""
     return A.missing_order(settings_left_join(spark, folder, settings_location))
 
 
-def coverage_gaps(spark: SparkSession, folder: str, settings_location: str | None = None) -> DataFrame:
+def coverage_gaps(spark: SparkSession, folder: str, settings_location: str | Warehouse | None = None) -> DataFrame:
     """Observed keys left uncovered by the settings, one row per uncovering match."""
     return A.coverage_gaps(_observed(spark, folder), settings(spark, folder, settings_location))
 
@@ -141,7 +141,7 @@ def audit_failures(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def status_audit(spark: SparkSession, folder: str, settings_location: str | None = None) -> DataFrame:
+def status_audit(spark: SparkSession, folder: str, settings_location: str | Warehouse | None = None) -> DataFrame:
     """Live Epic statuses not covered by an order in the settings, per date and setting type."""
     observed = _observed(spark, folder).join(
         audit_failures(spark, folder).select("run_date", "setting_type").distinct(),
@@ -160,12 +160,12 @@ def _counts(spark, folder, audit):
     )
 
 
-def mismatch_count(spark: SparkSession, folder: str, settings_location: str | None = None) -> DataFrame:
+def mismatch_count(spark: SparkSession, folder: str, settings_location: str | Warehouse | None = None) -> DataFrame:
     """Mismatches per run date with catalogs, duplicates included, 0 when clean."""
     return _counts(spark, folder, status_audit(spark, folder, settings_location))
 
 
-def audit_by_group(spark: SparkSession, folder: str, settings_location: str | None = None) -> DataFrame:
+def audit_by_group(spark: SparkSession, folder: str, settings_location: str | Warehouse | None = None) -> DataFrame:
     """Mismatches and distinct missing statuses per run date and setting type."""
     return (
         status_audit(spark, folder, settings_location)
@@ -182,7 +182,7 @@ def audit_by_group(spark: SparkSession, folder: str, settings_location: str | No
 def report_export(
     spark: SparkSession,
     folder: str,
-    settings_location: str | None = None,
+    settings_location: str | Warehouse | None = None,
     out_dir: str | None = None,
     subject: str = DEFAULT_SUBJECT,
     body: str = DEFAULT_BODY,
@@ -222,7 +222,7 @@ def report_export(
 
 
 def stale_settings(
-    spark: SparkSession, folder: str, run_date: str | None = None, settings_location: str | None = None
+    spark: SparkSession, folder: str, run_date: str | None = None, settings_location: str | Warehouse | None = None
 ) -> DataFrame:
     """Settings rows with no live status of that setting type on ``run_date`` (default: latest fetch date)."""
     tagged = status_tag(spark, folder)
@@ -237,7 +237,7 @@ def stale_settings(
     return s.join(live, cond, "left_anti").select("setting_type", "status_name", "status_order")
 
 
-def settings_duplicate_keys(spark: SparkSession, folder: str, settings_location: str | None = None) -> DataFrame:
+def settings_duplicate_keys(spark: SparkSession, folder: str, settings_location: str | Warehouse | None = None) -> DataFrame:
     """Settings keys entered more than once, with distinct and null order counts."""
     return (
         settings(spark, folder, settings_location)

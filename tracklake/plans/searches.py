@@ -25,6 +25,7 @@ from tracklake.schemas import WORK_QUEUE
 from tracklake.sinks import replace as R
 from tracklake.sinks.staging import stage, stage_once
 from tracklake.sources.landed import read_landed, table_path
+from tracklake.sources.warehouse import Warehouse
 
 
 def decoded(spark: SparkSession, folder: str) -> DataFrame:
@@ -634,7 +635,7 @@ def issue_cycle_time(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def epic_status_overrun(spark: SparkSession, folder: str, settings_location: str | None = None) -> DataFrame:
+def epic_status_overrun(spark: SparkSession, folder: str, settings_location: str | Warehouse | None = None) -> DataFrame:
     """Epic status stretches measured across runs, flagged when longer than the sheet's target hours.
 
     Per search query (jql) and epic, the runs that returned the epic are
