@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracklake.config import shared_dir, prepare_session
+from tracklake.config import prepare_session, shared_dir
 from tracklake.operators import audit as A
 from tracklake.operators import catalogs as C
 from tracklake.sinks.staging import stage, stage_once

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from tracklake.config import shared_dir, prepare_session
+from tracklake.config import prepare_session, shared_dir
 from tracklake.operators import definitions as D
 from tracklake.sinks.staging import exists, stage, stage_once
 from tracklake.sources.landed import read_landed, table_path
