@@ -42,6 +42,17 @@ def test_counts_base_score_and_model(spark, monkeypatch):
     assert sum(r.score for r in held_out) > 0.7 * sum(r.base_score for r in held_out)
 
 
+def test_documents_outside_the_sample_teach_word_order(spark):
+    order = ["one", "two", "three", "four", "five", "six"] * 500
+    docs = spark.createDataFrame([(i, " ".join(order[i % 6 :])) for i in range(64)], "doc_id long, text string")
+    known = R.vocabulary(R.count_words(docs, "text"))
+    model = R.train(docs, known, sample_docs=0)
+    known.prepare()
+    symbols, _, _ = known.look_up([w.encode() for w in order])
+    # Word counts alone give each of the six words a sixth.
+    assert model.score([symbols])[0] / len(symbols) > 0.7 * math.log(1 / 6)
+
+
 def test_no_training_rows(spark):
     docs, rows = _docs(spark)
     got = R.score_texts(docs, F.lit(False)).collect()

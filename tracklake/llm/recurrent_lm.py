@@ -8,8 +8,10 @@ first the class and then the word in it, so no step normalises over the
 whole vocabulary.  A word that is only known by its form adds its share of
 that form's occurrences, taken from counts over the whole training corpus.
 
-Training runs in numpy on a bounded sample, by backpropagation truncated to a
-window of steps.  Scoring carries the state from window to window until the
+Training runs in numpy, by backpropagation truncated to a window of steps.  A
+bounded sample gives the first weights.  Then every partition of the whole
+training corpus goes on from shared weights, which are averaged by the number
+of tokens after each round.  Scoring carries the state from window to window until the
 document ends, so the likelihood is that of the complete document.  Texts are
 laid end to end in lanes that advance together, which keeps a step's matrix
 products large whatever the texts' lengths are.
@@ -27,6 +29,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -39,8 +42,14 @@ CLASS_WORDS = 32
 CLASSES = 32
 # Words whose counts every task holds; counts of rarer ones are joined.
 COMMON_WORDS = 1 << 18
-# Expected number of documents that the recurrent weights are trained on.
+# Expected number of documents that the first recurrent weights are trained on.
 SAMPLE_DOCS = 2500
+# Learning rate of each round over all training documents.
+ROUND_RATES = (0.003, 0.001)
+# Tokens that a task lays out at once in a round; a longer text is alone.
+ROUND_TOKENS = 2_000_000
+# Tasks that add up the partitions' weights, so the driver gets few of them.
+MERGES = 16
 LANES = 512
 WINDOW = 64
 # Texts scored together; more of them fill the lanes beside a long text.
@@ -288,7 +297,10 @@ class RecurrentModel:
             found["keep"] += before.T @ to_kept
             carried = (total * update + to_kept @ keep.T) * ~begins[t][:, None]
         found["read"] = np.zeros_like(self.w["read"])
-        np.add.at(found["read"], inputs[valid], read[valid])
+        order = np.argsort(inputs[valid].astype(np.int16), kind="stable")
+        symbols, firsts = np.unique(inputs[valid][order], return_index=True)
+        if len(symbols):
+            found["read"][symbols] = np.add.reduceat(read[valid][order], firsts)
         return {k: v / max(1, len(logs)) for k, v in found.items()}, states[-1], float(-logs.mean()) if len(logs) else 0.0
 
     def fit(
@@ -383,8 +395,60 @@ class RecurrentModel:
         return totals
 
 
+def _train_round(encoded: DataFrame, weights: dict[str, np.ndarray], rate: float) -> dict[str, np.ndarray]:
+    """Train on every row of ``encoded``, each partition from the same weights.
+
+    Returns the partitions' weights averaged by their numbers of tokens.
+    """
+    shipped = encoded.sparkSession.sparkContext.broadcast(weights)
+    fields = "part int, tokens bigint, weights binary"
+
+    def row(part: int, tokens: int, flat: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array([part], pa.int32()), pa.array([tokens], pa.int64()), pa.array([flat.tobytes()], pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["part", "tokens", "weights"])
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = RecurrentModel({k: v.copy() for k, v in shipped.value.items()})
+        texts: list[np.ndarray] = []
+        size = total = 0
+        for batch in batches:
+            for value in batch.column(0).to_pylist():
+                symbols = np.frombuffer(value, np.int16).astype(np.int32)
+                if texts and size + len(symbols) > ROUND_TOKENS:
+                    model.fit(texts, epochs=1, updates=1, rate=rate)
+                    texts, size = [], 0
+                texts.append(symbols)
+                size += len(symbols)
+                total += len(symbols)
+        if texts:
+            model.fit(texts, epochs=1, updates=1, rate=rate)
+            flat = np.concatenate([v.ravel() for v in model.w.values()]).astype(np.float64)
+            yield row(TaskContext.get().partitionId(), total, flat * total)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, total, sums = -1, 0, 0.0
+        for batch in batches:
+            for part, tokens, flat in zip(*(c.to_pylist() for c in batch.columns)):
+                total, sums = total + tokens, sums + np.frombuffer(flat)
+        if total:
+            yield row(part, total, sums)
+
+    # Sums in a fixed order give the same weights each time.
+    learned = encoded.select("symbols").mapInArrow(learn, fields).repartition(MERGES, "part").sortWithinPartitions("part")
+    merged = learned.mapInArrow(merge, fields).collect()
+    if not merged:
+        return weights
+    mean = sum(np.frombuffer(r.weights) for r in merged) / sum(r.tokens for r in merged)
+    parts = np.split(mean.astype(np.float32), np.cumsum([v.size for v in weights.values()])[:-1])
+    return {k: part.reshape(v.shape) for (k, v), part in zip(weights.items(), parts)}
+
+
 def train(docs: DataFrame, known: Vocabulary, id_col: str = "doc_id", text: str = "text", sample_docs: int = SAMPLE_DOCS) -> RecurrentModel:
-    """Train the recurrent weights on about ``sample_docs`` documents, chosen by a hash."""
+    """Train the recurrent weights on all documents.
+
+    About ``sample_docs`` of them, chosen by a hash, give the weights that the
+    rounds over the whole corpus start from.
+    """
     frequency = np.zeros(_START)
     frequency[: len(known.words[:_HEAD])] = known.counts[:_HEAD]
     frequency[_HEAD:] = known.form_tokens
@@ -394,12 +458,16 @@ def train(docs: DataFrame, known: Vocabulary, id_col: str = "doc_id", text: str
     shipped = docs.sparkSession.sparkContext.broadcast(known)
 
     def encode(texts: list[bytes]) -> list:
-        shipped.value.prepare()
-        return [[shipped.value.look_up(tokens(t))[0].tobytes() for t in texts]]
+        known = shipped.value
+        if not hasattr(known, "rank"):
+            known.prepare()
+        return [[known.look_up(tokens(t))[0].astype(np.int16).tobytes() for t in texts]]
 
-    chosen = docs.where(F.pmod(F.xxhash64(id_col, F.lit("language")), F.lit(1_000_000)) < share)
-    rows = map_texts(chosen, text, [id_col], "symbols binary", encode).orderBy(id_col).collect()
-    model.fit([np.frombuffer(r.symbols, np.int32) for r in rows])
+    encoded = stage(map_texts(docs, text, [id_col], "symbols binary", encode), "training-symbols")
+    chosen = encoded.where(F.pmod(F.xxhash64(id_col, F.lit("language")), F.lit(1_000_000)) < share)
+    model.fit([np.frombuffer(r.symbols, np.int16).astype(np.int32) for r in chosen.orderBy(id_col).collect()])
+    for rate in ROUND_RATES:
+        model = RecurrentModel(_train_round(encoded, model.w, rate))
     return model
 
 
