@@ -24,6 +24,10 @@ TEXT = "It rained, and the river rose. Nobody slept; all of them watched the wat
         ("<article><p><b>Short.<br><p>Next one", "Short. Next one"),
         ("<article>x < y and a <b title='>'>tag</b></article>", "x < y and a tag"),
         (f"<body class='has-sidebar'>{BODY}<p style='display:none'>Hidden, surely.</p></body>", TEXT),
+        (f"<div class='has-sidebar'><article>{BODY}</article></div>", TEXT),
+        (f"<div class='has-sidebar'><div>{BODY}</div></div><div class='sidebar'>Read more.</div>", TEXT),
+        (f"<article>{BODY}<h2 id='related-work'>Related work</h2>{BODY}<h2 id=search>Search</h2>{BODY}</article>", f"{TEXT} Related work {TEXT} Search {TEXT}"),
+        (f"<article>{BODY}</article><div class='related'><article>Another flood.</article></div>", TEXT),
         ("<article><ul><li><a>Linked item</a></ul><table><tr><td>1<td>2</table></article>", "Linked item 1 2"),
     ],
 )

@@ -7,7 +7,9 @@ So the text length and the punctuation marks are added up per path and
 divided by the path's blocks, both ratios are smoothed over neighbouring
 blocks in page order and fused, and the blocks above a threshold mark the
 article.  Everything in the element around them belongs to it, headings and
-short lines included, except parts whose tag or class names them as template.
+short lines included, except parts whose tag marks them as template.  A class,
+id or role that names template only lowers its blocks' ratios, since layouts
+name what stands beside the article on the article's own element, too.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html import unescape
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -25,6 +28,8 @@ from tracklake.llm.batches import map_texts
 KERNEL = np.array([0.05, 0.25, 0.4, 0.25, 0.05])
 # Blocks reach the article from this share of the page's highest fused ratio.
 THRESHOLD = 0.3
+# Factor on the ratios of blocks in an element named like template.
+NAMED = 0.1
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
@@ -42,6 +47,7 @@ _ITEMS = {
     "option": ({"option"}, {"select"}),
 }
 _TEMPLATE_TAGS = frozenset("head nav aside footer form button select menu dialog iframe object canvas audio video".split())
+_NEVER_NAMED = frozenset("html body main h1 h2 h3 h4 h5 h6".split())
 _TEMPLATE_NAMES = re.compile(
     r"(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banners?|cookies?|consent|gdpr|notices?|notifications?|alerts?|nav|navbar|navigation"
     r"|menus?|breadcrumbs?|sidebars?|footer|comments?|disqus|replies|share|sharing|social|related|recommended|newsletter"
@@ -61,10 +67,10 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
 
 class _Element:
-    __slots__ = ("tag", "path", "template", "article", "parent", "first", "last")
+    __slots__ = ("tag", "path", "template", "named", "article", "parent", "first", "last")
 
-    def __init__(self, tag, path, template, article, parent, first):
-        self.tag, self.path, self.template, self.article = tag, path, template, article
+    def __init__(self, tag, path, template, named, article, parent, first):
+        self.tag, self.path, self.template, self.named, self.article = tag, path, template, named, article
         self.parent, self.first, self.last = parent, first, None
 
 
@@ -78,7 +84,8 @@ class _Page:
         self.linked = self.unlinked = False
         self.links = 0
         self.open: Counter = Counter()
-        self.stack = [_Element("", 0, False, None, None, 0)]
+        self.stack = [_Element("", 0, False, False, None, None, 0)]
+        self.elements: list[_Element] = []
         end = 0
         # A tag cut off by the end of the page ends there.
         for m in _MARKUP.finditer(f"{html}>"):
@@ -92,6 +99,25 @@ class _Page:
         self.end_block()
         for e in self.stack:
             e.last = len(self.blocks)
+        self.settle_names()
+
+    def settle_names(self) -> None:
+        """Pass names on to the elements inside, and drop those that can't be right.
+
+        An element that holds the article, or most of the page's punctuated
+        text, isn't template whatever it is called.
+        """
+        marks = [0 if e.template else len(_PUNCTUATION.findall(t)) for t, e, _ in self.blocks]
+        before = [0, *accumulate(marks)]
+
+        def held(e: _Element) -> int:
+            return before[e.last] - before[e.first]
+
+        article = max((e for e in self.elements if e.article is e), key=held, default=None)
+        for e in self.elements:
+            if e.named and (2 * held(e) > before[-1] or article and e.first <= article.first and article.last <= e.last):
+                e.named = False
+            e.named = e.named or e.parent.named
 
     def add(self, text: str) -> None:
         text = unescape(text)
@@ -139,15 +165,15 @@ class _Page:
         names = " ".join(a or b or c for a, b, c in _NAMING.findall(attributes)).lower()
         article = parent.article
         template = parent.template or tag in _TEMPLATE_TAGS or bool(_HIDDEN.search(attributes))
-        if tag not in ("html", "body", "main"):
-            template = template or bool(_TEMPLATE_NAMES.search(names))
-            template = template or not article and (tag == "header" or bool(_HEADER_NAMES.search(names)))
+        template = template or not article and tag == "header"
+        named = tag not in _NEVER_NAMED and bool(_TEMPLATE_NAMES.search(names) or not article and _HEADER_NAMES.search(names))
         label = f"{tag}.{names}"
         path = self.paths.setdefault((parent.path, label), len(self.paths) + 1)
-        element = _Element(tag, path, template, article, parent, len(self.blocks))
+        element = _Element(tag, path, template, named, article, parent, len(self.blocks))
         if not article and (tag in ("article", "main") or "main" in names.split()):
             element.article = element
         self.stack.append(element)
+        self.elements.append(element)
         self.open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -171,19 +197,20 @@ def _fused_ratios(blocks: list[tuple[str, _Element, bool]]) -> np.ndarray:
     nodes = np.bincount(path)
     ratios = [(np.bincount(path, weights=x) / nodes)[path] for x in (length, marks + 0.1)]
     text, punctuation = [np.convolve(np.pad(r, 2, mode="edge"), KERNEL, mode="valid") for r in ratios]
-    return np.sqrt(text * punctuation)
+    return np.sqrt(text * punctuation) * np.where([e.named for _, e, _ in blocks], NAMED, 1)
 
 
 def main_text(html: str) -> str:
     """Return the main text of a page, blocks joined by one space."""
     page = _Page(html)
     shown = [(i, b) for i, b in enumerate(page.blocks) if not b[1].template]
-    if any(b[1].article for _, b in shown):
+    if any(b[1].article and not b[1].named for _, b in shown):
         shown = [(i, b) for i, b in shown if b[1].article]
     if not shown:
         return ""
     ratios = _fused_ratios([b for _, b in shown])
-    core = np.flatnonzero(ratios >= THRESHOLD * ratios.max())
+    high = ratios >= THRESHOLD * ratios.max()
+    core = np.flatnonzero(high)
     first, last = shown[core[0]][0], shown[core[-1]][0]
     region = shown[core[0]][1][1]
     while region.parent and not (region.first <= first and last < region.last):
@@ -192,7 +219,7 @@ def main_text(html: str) -> str:
         region = region.article
     elif region.parent and region.tag not in ("div", "section", "td", "body", "html"):
         region = region.parent
-    inside = [b for i, b in shown if region.first <= i < region.last]
+    inside = [b for (i, b), h in zip(shown, high) if region.first <= i < region.last and (h or not b[1].named)]
     # Outside a marked article, lists made of links alone are menus.
     return " ".join(text for text, element, link in inside if element.article or not link)
 
