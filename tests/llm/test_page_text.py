@@ -28,6 +28,7 @@ TEXT = "It rained, and the river rose. Nobody slept; all of them watched the wat
         (f"<div class='has-sidebar'><div>{BODY}</div></div><div class='sidebar'>Read more.</div>", TEXT),
         (f"<article>{BODY}<h2 id='related-work'>Related work</h2>{BODY}<h2 id=search>Search</h2>{BODY}</article>", f"{TEXT} Related work {TEXT} Search {TEXT}"),
         (f"<article>{BODY}</article><div class='related'><article>Another flood.</article></div>", TEXT),
+        (f"<article>{BODY}<h2><a>Later</a></h2><p><a>See the map</a></p><ul><li><a>Home</a><li><a>News</a></ul><table><tr><td>1<td>2</table>{BODY}</article>", f"{TEXT} Later See the map 1 2 {TEXT}"),
         ("<article><ul><li><a>Linked item</a></ul><table><tr><td>1<td>2</table></article>", "Linked item 1 2"),
     ],
 )

@@ -10,6 +10,10 @@ article.  Everything in the element around them belongs to it, headings and
 short lines included, except parts whose tag marks them as template.  A class,
 id or role that names template only lowers its blocks' ratios, since layouts
 name what stands beside the article on the article's own element, too.
+
+Links are content where their own path's ratios reach the threshold, or where
+the path also carries text of the article.  Other lists of links are menus,
+inside a marked article as well.
 """
 
 from __future__ import annotations
@@ -47,7 +51,8 @@ _ITEMS = {
     "option": ({"option"}, {"select"}),
 }
 _TEMPLATE_TAGS = frozenset("head nav aside footer form button select menu dialog iframe object canvas audio video".split())
-_NEVER_NAMED = frozenset("html body main h1 h2 h3 h4 h5 h6".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_NEVER_NAMED = _HEADINGS | {"html", "body", "main"}
 _TEMPLATE_NAMES = re.compile(
     r"(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banners?|cookies?|consent|gdpr|notices?|notifications?|alerts?|nav|navbar|navigation"
     r"|menus?|breadcrumbs?|sidebars?|footer|comments?|disqus|replies|share|sharing|social|related|recommended|newsletter"
@@ -188,16 +193,17 @@ class _Page:
             self.links = 0
 
 
-def _fused_ratios(blocks: list[tuple[str, _Element, bool]]) -> np.ndarray:
-    """Smoothed text ratio times smoothed punctuation ratio of each block's path."""
+def _fused_ratios(blocks: list[tuple[str, _Element, bool]]) -> tuple[np.ndarray, np.ndarray]:
+    """Text ratio times punctuation ratio of each block's path, smoothed and as they are."""
     keys: dict = {}
     path = np.array([keys.setdefault((e.path, link), len(keys)) for _, e, link in blocks])
     length = np.array([len(t) for t, _, _ in blocks], float)
     marks = np.array([len(_PUNCTUATION.findall(t)) for t, _, _ in blocks], float)
     nodes = np.bincount(path)
     ratios = [(np.bincount(path, weights=x) / nodes)[path] for x in (length, marks + 0.1)]
-    text, punctuation = [np.convolve(np.pad(r, 2, mode="edge"), KERNEL, mode="valid") for r in ratios]
-    return np.sqrt(text * punctuation) * np.where([e.named for _, e, _ in blocks], NAMED, 1)
+    smooth = [np.convolve(np.pad(r, 2, mode="edge"), KERNEL, mode="valid") for r in ratios]
+    lowered = np.where([e.named for _, e, _ in blocks], NAMED, 1)
+    return np.sqrt(smooth[0] * smooth[1]) * lowered, np.sqrt(ratios[0] * ratios[1]) * lowered
 
 
 def main_text(html: str) -> str:
@@ -208,7 +214,7 @@ def main_text(html: str) -> str:
         shown = [(i, b) for i, b in shown if b[1].article]
     if not shown:
         return ""
-    ratios = _fused_ratios([b for _, b in shown])
+    ratios, own = _fused_ratios([b for _, b in shown])
     high = ratios >= THRESHOLD * ratios.max()
     core = np.flatnonzero(high)
     first, last = shown[core[0]][0], shown[core[-1]][0]
@@ -219,9 +225,15 @@ def main_text(html: str) -> str:
         region = region.article
     elif region.parent and region.tag not in ("div", "section", "td", "body", "html"):
         region = region.parent
-    inside = [b for (i, b), h in zip(shown, high) if region.first <= i < region.last and (h or not b[1].named)]
-    # Outside a marked article, lists made of links alone are menus.
-    return " ".join(text for text, element, link in inside if element.article or not link)
+    inside = [(b, h, o) for (i, b), h, o in zip(shown, high, own >= THRESHOLD * own.max()) if region.first <= i < region.last]
+    carries = {e.path for (_, e, link), h, _ in inside if h and not link}
+
+    def belongs(element: _Element, link: bool, high: bool, own: bool) -> bool:
+        if element.named and not high:
+            return False
+        return not link or bool(element.article) and (own or element.path in carries or element.tag in _HEADINGS)
+
+    return " ".join(text for (text, element, link), h, o in inside if belongs(element, link, h, o))
 
 
 def extract(pages: DataFrame, keep: list[str], html: str = "html") -> DataFrame:
