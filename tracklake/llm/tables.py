@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.config import shared_dir
-from tracklake.llm import chat_format, decontamination, mixing, page_text, quality_model, quality_rules, recurrent_lm, secret_tags, simhash, token_planes
+from tracklake.llm import chat_format, decontamination, mixing, page_text, quality_model, quality_rules, recurrent_lm, secret_tags, sharding, simhash, token_planes
 from tracklake.sinks.staging import stage
 
 #: File of the byte-level vocabulary in the folder that TOKENIZER_DIR names.
@@ -111,3 +111,12 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-likelihood of every document, learned from six sevenths of them."""
     scored = recurrent_lm.score_texts(table(spark, folder, "documents"), ~held_out(7, 2))
     return scored.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document in eight shards of nearly equal bytes."""
+    placed = sharding.shard_texts(table(spark, folder, "documents"), 8)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
