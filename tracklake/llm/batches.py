@@ -58,3 +58,9 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
     return chosen.mapInArrow(run, schema)
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], column: int, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a stream of batches so that the texts in ``column`` reach at most ``most`` bytes, one long text aside."""
+    for batch in batches:
+        yield from _slices(batch, column, most)

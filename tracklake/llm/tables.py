@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.config import shared_dir
-from tracklake.llm import chat_format, decontamination, mixing, page_text, quality_model, quality_rules, recurrent_lm, secret_tags, sharding, simhash, token_planes
+from tracklake.llm import chat_format, collocations, decontamination, mixing, page_text, quality_model, quality_rules
+from tracklake.llm import recurrent_lm, secret_tags, sharding, simhash, source_divergence, token_planes
 from tracklake.sinks.staging import stage
 
 #: File of the byte-level vocabulary in the folder that TOKENIZER_DIR names.
@@ -120,3 +121,13 @@ def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Vocabulary differences between the sources of each language."""
+    return source_divergence.divergence(table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's strongest phrases of two to four words."""
+    return collocations.mine(table(spark, folder, "documents"))
