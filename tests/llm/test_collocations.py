@@ -65,8 +65,7 @@ def test_trie_bursts_and_spills_whole_subtrees(monkeypatch):
             spilled, counts = trie.spill(100)
             assert trie.entries <= 100
             got.update(dict(zip(map(tuple, spilled.tolist()), counts.tolist())))
-            left = set(trie._root)
-            assert not left & set(spilled[:, 0].tolist())
+            assert not set(trie._root) & set(spilled[:, 0].tolist())
         spilled, counts = trie.spill()
         got.update(dict(zip(map(tuple, spilled.tolist()), counts.tolist())))
         assert got == want and trie.entries == 0

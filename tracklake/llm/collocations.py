@@ -2,7 +2,9 @@
 
 Phrases are counted length by length.  Every task counts in a trie of bounded
 size (:mod:`tracklake.llm.phrase_trie`), which hands whole subtrees to Spark as
-sorted runs; the runs meet by the beginning of their phrases and are added up.
+sorted runs.  A run is one row: a first word and everything behind it.  Runs
+of one first word meet and are added up; those of very common words are dealt
+out over several partitions.
 
 A phrase can't occur more often than the shorter phrases in it.  So a phrase is
 only counted if the phrases without its first and without its last word are
@@ -37,8 +39,11 @@ ABSORBED_PERCENT = 80
 TABLE_BITS = 27
 # Text handled at once, and what a task holds between two deliveries to Spark.
 BATCH_BYTES = 4 << 20
-HELD_PHRASES = 1_200_000
+HELD_PHRASES = 1_000_000
 HELD_WORDS = 600_000
+# A first word's runs are dealt out in as many parts as it has this share of
+# all words, so at most this many words have more than one part.
+PARTS = 100_000
 
 # Capitals A-Z are lowered; punctuation and line ends become commas, tabs spaces.
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -143,22 +148,63 @@ class _Lexicon(dict):
         return number
 
 
-def count_phrases(docs: DataFrame, words: int, shorter: np.ndarray) -> DataFrame:
+def common_words(words: DataFrame) -> dict[tuple[bytes, bytes], int]:
+    """Parts of the runs of (lang, word), for the words that need more than one."""
+    total = words.where(F.length("phrase") == 0).agg(F.sum("count")).first()[0] or 0
+    parts = F.ceil(F.col("count") * F.lit(float(PARTS)) / max(total, 1)).alias("parts")
+    rows = words.where(F.length("phrase") > 0).select("lang", "phrase", parts).where("parts > 1")
+    return {(bytes(r.lang), bytes(r.phrase)): r.parts for r in rows.collect()}
+
+
+class _Runs:
+    """Turns what leaves a trie into rows of (lang, first, part, rest, counts)."""
+
+    names = ["lang", "first", "part", "rest", "counts"]
+    fields = "lang binary, first binary, part bigint, rest binary, counts array<bigint>"
+
+    def __init__(self, lexicon: _Lexicon, common: dict[tuple[bytes, bytes], int]) -> None:
+        self._lexicon, self._common = lexicon, common
+        self._names = pa.array(lexicon.names, pa.binary())
+        self._hashes = np.array(lexicon.hashes, np.uint64)
+        self._rank = np.empty(len(lexicon.names), np.int64)
+        self._rank[pc.sort_indices(self._names).to_numpy()] = np.arange(len(lexicon.names))
+
+    def rows(self, lang: bytes, ids: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        firsts, which = np.unique(ids[:, 0], return_inverse=True)
+        parts = np.array([self._common.get((lang, self._lexicon.names[i]), 1) for i in firsts.tolist()], np.uint64)[which]
+        mixed = np.zeros(len(ids), np.uint64)
+        for k in range(1, ids.shape[1]):
+            mixed = (mixed ^ self._hashes[ids[:, k]]) * _MIX
+        part = ((mixed >> np.uint64(20)) % parts).astype(np.int64)
+        order = np.lexsort((*(self._rank[ids[:, k]] for k in range(ids.shape[1] - 1, 0, -1)), part, which))
+        ids, part, counts = ids[order], part[order], counts[order]
+        starts = np.flatnonzero(np.r_[True, (ids[1:, 0] != ids[:-1, 0]) | (part[1:] != part[:-1])])
+        offsets = pa.array(np.r_[starts, len(ids)].astype(np.int32))
+        rest = [self._names.take(pa.array(ids[:, k])) for k in range(1, ids.shape[1])]
+        rest = pc.binary_join_element_wise(*rest, b" ") if len(rest) > 1 else rest[0]
+        langs = pa.array([lang], pa.binary()).take(pa.array(np.zeros(len(starts), np.int32)))
+        columns = [
+            langs, self._names.take(pa.array(ids[starts, 0])), pa.array(part[starts]),
+            pc.binary_join(pa.ListArray.from_arrays(offsets, rest), b","), pa.ListArray.from_arrays(offsets, pa.array(counts)),
+        ]
+        return pa.RecordBatch.from_arrays(columns, names=self.names)
+
+
+def count_phrases(docs: DataFrame, words: int, shorter: np.ndarray, common: dict[tuple[bytes, bytes], int]) -> DataFrame:
     """Return (lang, phrase, count) of the phrases of ``words`` words whose shorter phrases are in the table ``shorter``."""
-    shared = docs.sparkSession.sparkContext.broadcast(shorter)
+    shared = docs.sparkSession.sparkContext.broadcast((shorter, common))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, lexicon, tries = shared.value, _Lexicon(), {}
+        table, common = shared.value
+        lexicon, tries = _Lexicon(), {}
         hashes = np.zeros(0, np.uint64)
 
         def deliver(keep: int):
-            names = pa.array(lexicon.names, pa.binary())
+            runs, entries = _Runs(lexicon, common), max(1, sum(t.entries for t in tries.values()))
             for lang, trie in tries.items():
-                ids, counts = trie.spill(keep * trie.entries // max(1, sum(t.entries for t in tries.values())))
+                ids, counts = trie.spill(keep * trie.entries // entries)
                 if len(ids):
-                    phrases = pc.binary_join_element_wise(*[names.take(pa.array(ids[:, k])) for k in range(words)], b" ")
-                    order = pc.sort_indices(phrases)
-                    yield _batch(lang, phrases.take(order), pa.array(counts).take(order))
+                    yield runs.rows(lang, ids, counts)
 
         for batch in text_slices(batches, 1, BATCH_BYTES):
             for lang, texts in _by_lang(batch).items():
@@ -182,11 +228,11 @@ def count_phrases(docs: DataFrame, words: int, shorter: np.ndarray) -> DataFrame
                 yield from deliver(HELD_PHRASES // 2)
         yield from deliver(0)
 
-    runs = _texts(docs).mapInArrow(count, _COUNTED)
-    # Three words have few enough continuations to keep the partitions even.
-    start = F.substring_index(F.col("phrase").cast("string"), " ", 3).alias("start")
-    merged = runs.select("*", start).repartition("lang", "start").groupBy("lang", "start", "phrase")
-    return merged.agg(F.sum("count").alias("count")).drop("start")
+    runs = _texts(docs).mapInArrow(count, _Runs.fields).repartition("lang", "first", "part")
+    # A comma ends a piece, so no word holds one.
+    entries = F.explode(F.arrays_zip(F.split(F.col("rest").cast("string"), ",").alias("rest"), F.col("counts").alias("n")))
+    merged = runs.select("lang", "first", "part", entries.alias("e")).groupBy("lang", "first", "part", "e.rest").agg(F.sum("e.n").alias("count"))
+    return merged.select("lang", F.concat("first", F.lit(b" "), F.col("rest").cast("binary")).alias("phrase"), "count")
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, table_bits: int = TABLE_BITS) -> DataFrame:
@@ -199,9 +245,10 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     enough = F.col("count") >= min_count
     of_length = stage(count_words(docs).where(enough | (F.length("phrase") == 0)), "phrases-1")
     found = of_length.withColumn("words", F.when(F.length("phrase") == 0, 0).otherwise(1))
+    common = common_words(of_length)
     of_length = of_length.where(F.length("phrase") > 0)
     for words in range(2, max_words + 1):
-        of_length = stage(count_phrases(docs, words, frequent_table(of_length, table_bits)).where(enough), f"phrases-{words}")
+        of_length = stage(count_phrases(docs, words, frequent_table(of_length, table_bits), common).where(enough), f"phrases-{words}")
         found = found.unionByName(of_length.withColumn("words", F.lit(words)))
     return found.select(F.col("lang").cast("string").alias("lang"), F.col("phrase").cast("string").alias("phrase"), "words", "count")
 

@@ -10,7 +10,7 @@ word can leave together as one sorted run.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
 
 import numpy as np
 
@@ -23,6 +23,12 @@ class _Branch(dict):
     """Next word id to container or branch."""
 
 
+def _groups(heads: np.ndarray) -> tuple[list[int], list[int], list[int]]:
+    """Values of sorted ``heads`` with the start and end of each one's run."""
+    starts = np.flatnonzero(np.r_[True, heads[1:] != heads[:-1]])
+    return heads[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(heads)]
+
+
 class PhraseTrie:
     """Counts of phrases of ``words`` word ids each."""
 
@@ -40,71 +46,68 @@ class PhraseTrie:
         rest = np.zeros(len(ids), np.int64)
         for k in range(1, self.words):
             rest = rest << ID_BITS | ids[:, k]
+        shift = ID_BITS * (self.words - 1)
         if self.words <= 3:
-            packed, counts = np.unique(first << ID_BITS * (self.words - 1) | rest, return_counts=True)
-            first, rest = packed >> ID_BITS * (self.words - 1), packed & ((1 << ID_BITS * (self.words - 1)) - 1)
+            packed = np.sort(first << shift | rest)
+            first, rest = packed >> shift, packed & ((1 << shift) - 1)
         else:
             order = np.lexsort((rest, first))
             first, rest = first[order], rest[order]
-            new = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (rest[1:] != rest[:-1])])
-            first, rest, counts = first[new], rest[new], np.diff(np.r_[new, len(order)])
-        starts = np.flatnonzero(np.r_[True, first[1:] != first[:-1]]).tolist()
-        heads, rest, counts = first[starts].tolist(), rest.tolist(), counts.tolist()
-        for word, a, b in zip(heads, starts, [*starts[1:], len(rest)]):
-            node = self._root.setdefault(word, {})
-            self._root[word], made = self._put(node, self.words - 1, rest[a:b], counts[a:b])
+        for word, a, b in zip(*_groups(first)):
+            self._root[word], made = self._put(self._root.get(word), self.words - 1, rest[a:b])
             self._sizes[word] = self._sizes.get(word, 0) + made
             self.entries += made
 
-    def _put(self, node: dict, left: int, keys: list[int], counts: list[int]) -> tuple[dict, int]:
-        """Add sorted keys of ``left`` words below ``node``; return its successor and the new entries."""
+    def _put(self, node: dict | None, left: int, keys: np.ndarray) -> tuple[dict, int]:
+        """Count sorted keys of ``left`` words below ``node``; return its successor and the new entries."""
         if isinstance(node, _Branch):
-            shift, made, a = ID_BITS * (left - 1), 0, 0
-            while a < len(keys):
-                word, b = keys[a] >> shift, a
-                while b < len(keys) and keys[b] >> shift == word:
-                    b += 1
-                below = [k & ((1 << shift) - 1) for k in keys[a:b]]
-                node[word], more = self._put(node.get(word, {}), left - 1, below, counts[a:b])
-                made, a = made + more, b
+            shift, made = ID_BITS * (left - 1), 0
+            below = keys & ((1 << shift) - 1)
+            for word, a, b in zip(*_groups(keys >> shift)):
+                node[word], more = self._put(node.get(word), left - 1, below[a:b])
+                made += more
             return node, made
+        node = Counter() if node is None else node
         before = len(node)
-        for key, count in zip(keys, counts):
-            node[key] = node.get(key, 0) + count
+        node.update(keys.tolist())
         made = len(node) - before
         if len(node) > BURST_ENTRIES and left > 1:
-            entries = sorted(node.items())
-            node, _ = self._put(_Branch(), left, [k for k, _ in entries], [c for _, c in entries])
+            node = self._burst(node, ID_BITS * (left - 1))
         return node, made
 
-    def _read(self, node: dict, left: int, above: int) -> Iterator[tuple[int, int]]:
+    @staticmethod
+    def _burst(node: Counter, shift: int) -> _Branch:
+        branch = _Branch()
+        for key, count in node.items():
+            branch.setdefault(key >> shift, Counter())[key & ((1 << shift) - 1)] = count
+        return branch
+
+    def _read(self, node: dict, left: int, above: int, keys: list, counts: list) -> None:
+        """Append the keys and counts of every container below ``node``."""
         if isinstance(node, _Branch):
             for word, below in node.items():
-                yield from self._read(below, left - 1, above << ID_BITS | word)
+                self._read(below, left - 1, above << ID_BITS | word, keys, counts)
         else:
-            above <<= ID_BITS * left
-            for key, count in node.items():
-                yield above | key, count
+            keys.append(np.fromiter(node.keys(), np.int64, len(node)) | above << ID_BITS * left)
+            counts.append(np.fromiter(node.values(), np.int64, len(node)))
 
     def spill(self, keep: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Remove whole subtrees, the largest first, until ``keep`` entries are left.
 
         Returns their phrases, one column per word id, and counts.
         """
-        first, rest, counts = [], [], []
+        words, sizes, keys, counts = [], [], [], []
         for word in sorted(self._sizes, key=self._sizes.get, reverse=True):
             if self.entries <= keep:
                 break
-            size = self._sizes.pop(word)
-            entries = list(self._read(self._root.pop(word), self.words - 1, 0))
-            first.append(np.full(size, word, np.int64))
-            rest.append(np.fromiter((k for k, _ in entries), np.int64, size))
-            counts.append(np.fromiter((c for _, c in entries), np.int64, size))
-            self.entries -= size
-        ids = np.empty((sum(map(len, counts)), self.words), np.int64)
-        if len(ids):
-            ids[:, 0] = np.concatenate(first)
-            below = np.concatenate(rest)
+            words.append(word)
+            sizes.append(self._sizes.pop(word))
+            self._read(self._root.pop(word), self.words - 1, 0, keys, counts)
+            self.entries -= sizes[-1]
+        ids = np.empty((sum(sizes), self.words), np.int64)
+        if sizes:
+            ids[:, 0] = np.repeat(words, sizes)
+            below = np.concatenate(keys)
             for k in range(self.words - 1, 0, -1):
                 ids[:, k] = below & ((1 << ID_BITS) - 1)
                 below >>= ID_BITS
