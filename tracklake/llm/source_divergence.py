@@ -40,6 +40,8 @@ HELD_BYTES = 64 << 20
 # Entries of a task's count tables between two deliveries to Spark.
 HELD_COUNTS = 1 << 19
 HELD_CELLS = 1 << 24
+# Languages whose sizes are broadcast; more of them are joined by a shuffle.
+BROADCAST_LANGS = 10_000
 # Terms compared in one group; more where a language has more sources.
 BLOCK_TERMS = 256
 
@@ -237,10 +239,13 @@ def divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_TERMS)
 
     sources = counted.groupBy("lang", "source").agg(F.sum("count").alias("count"))
     sizes = terms.groupBy("lang").agg(F.count("*").alias("terms"))
-    langs = (
+    langs = stage(
         sources.groupBy("lang").agg(F.count("*").alias("_sources")).join(sizes, "lang", "left")
-        .select("lang", F.coalesce("terms", F.lit(0)).alias("terms"), F.greatest("_sources", F.lit(BLOCK_TERMS)).alias("_width"))
+        .select("lang", F.coalesce("terms", F.lit(0)).alias("terms"), F.greatest("_sources", F.lit(BLOCK_TERMS)).alias("_width")),
+        "language-sizes",
     )
+    if langs.count() <= BROADCAST_LANGS:
+        langs = F.broadcast(langs)
     last = F.floor(F.greatest(F.col("terms") - 1, F.lit(0)) / F.col("_width"))
     heads = sources.join(langs, "lang").select(
         "lang", "source", "terms", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("_block"), F.lit(None).cast("bigint").alias("ordinal"), "count"
