@@ -77,3 +77,8 @@ def string_value(v: Column) -> Column:
 def elements(v: Column) -> Column:
     """The variant's elements as ``array<variant>``; null when it is not an array."""
     return F.try_variant_get(v, "$", "array<variant>")
+
+
+def number_value(v: Column) -> Column:
+    """The variant as a whole number when it is a JSON number, else null."""
+    return F.when(F.regexp_like(type_of(v), F.lit("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")), F.try_variant_get(v, "$", "bigint"))
