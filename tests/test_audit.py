@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tests.conftest import assert_same, duck
+from tests.conftest import assert_same, duck, rows_of
+from tracklake.operators import audit as A
 from tracklake.plans import audit as P
 from tracklake.sources import warehouse
 
@@ -26,6 +27,9 @@ CASES = [
     ("audit_by_group", P.audit_by_group, P.AUDIT_BY_GROUP_SQL),
     ("audit_failures", P.audit_failures, P.AUDIT_FAILURES_SQL),
     ("catalog_status_history", P.catalog_status_history, P.CATALOG_STATUS_HISTORY_SQL),
+    ("status_settings_fixes", P.status_settings_fixes, P.STATUS_SETTINGS_FIXES_SQL),
+    ("stale_settings", P.stale_settings, P.STALE_SETTINGS_SQL),
+    ("missing_order_filter", P.missing_order_filter, P.COVERAGE_GAPS_SQL),
 ]
 
 
@@ -68,3 +72,26 @@ def test_settings_read_from_a_database_gets_its_options(spark, monkeypatch):
     assert asked == {
         "url": "jdbc:test://host/db", "table": "status_settings", "partition_column": "id", "num_partitions": 4, "options": options,
     }
+
+
+def test_sheet_fixes_tell_the_three_faults(spark):
+    from datetime import date
+
+    day = date(2026, 3, 2)
+    uncovered = [(day, "g", n) for n in ("Done", "In  Work ", "New", None, "Done", "ГОТОВО")] + [(day, "h", None), (day, "h", "Done")]
+    sheet = [("g", "Done", None), ("g", "done", 1), ("g", "in work", 2), ("g", " In work", 3), ("g", None, None), ("g", "готово", None), ("g", "готово", None), ("x", "New", 1), (None, "Done", 1)]
+    got = A.sheet_fixes(
+        spark.createDataFrame(uncovered, "run_date date, setting_type string, status_name string"),
+        spark.createDataFrame(sheet, "setting_type string, status_name string, status_order long"),
+    )
+    assert rows_of(got.collect()) == rows_of([
+        (day, "g", "Done", "no_order", None), (day, "g", "In  Work ", "misspelt", " In work"), (day, "g", "New", "missing", None),
+        (day, "g", None, "no_order", None), (day, "g", "ГОТОВО", "misspelt", "готово"), (day, "h", None, "missing", None), (day, "h", "Done", "missing", None),
+    ])
+
+
+@pytest.mark.parametrize("orders,rows", [([], 1), ([1], 0), ([None], 1), ([1, None, None], 2)])
+def test_an_observed_status_is_reported_once_per_empty_order(spark, orders, rows):
+    observed = spark.createDataFrame([("2026-03-02", "New", "g")], "run_date string, status_name string, setting_type string")
+    sheet = spark.createDataFrame([("New", "g", o) for o in orders], "status_name string, setting_type string, status_order long")
+    assert A.coverage_gaps(observed, sheet).count() == rows

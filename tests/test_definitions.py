@@ -25,6 +25,7 @@ CASES = [
     ("schema_change_summary", P.schema_change_summary, P.SCHEMA_CHANGE_SUMMARY_SQL),
     ("object_churn_top", P.object_churn_top, P.OBJECT_CHURN_TOP_SQL),
     ("snapshot_run_check", P.snapshot_run_check, P.SNAPSHOT_RUN_CHECK_SQL),
+    ("table_column_changes", P.table_column_changes, P.TABLE_COLUMN_CHANGES_SQL),
 ]
 
 
@@ -177,3 +178,25 @@ def test_incremental_history_takes_rows_that_land_late_with_an_old_capture_time(
     assert P.extend_history(spark, grown, runs, state) == 2
     assert rows_of(P.read_history_table(spark, state).collect()) == rows_of(D.changes(grown, runs).collect())
     assert P.extend_history(spark, grown, runs, state) == 0
+
+
+def test_column_changes_of_hand_written_dumps(spark):
+    def table(*lines):
+        return "CREATE TABLE core.t (\n" + "\n".join(lines) + "\n);\nCREATE INDEX late ON core.t"
+
+    rows = [
+        _snap(1, "core.t", table("    id bigint NOT NULL,", "  name text , ", "id text,", "", "    old date")),
+        _snap(2, "core.t", None),
+        _snap(3, "core.t", "CREATE VIEW core.t AS SELECT 1"),
+        _snap(5, "core.t", table("    name text,", "    id bigint,", "    flag")),
+        _snap(5, "core.t", table("    name text,", "    id bigint,", "    flag")),
+        _snap(6, "core.t", table("    flag,", "    id bigint,", "    name text")),
+        _snap(7, "core.t", "CREATE TABLE core.t AS SELECT 1"),
+        _snap(1, "core.once", table("    id bigint")),
+    ]
+    got = rows_of(D.column_changes(spark.createDataFrame(rows, DDL_SNAPSHOTS)).collect())
+    assert got == rows_of([
+        (5, "core.t", "id", "retyped", "bigint NOT NULL", "bigint"), (5, "core.t", "old", "dropped", "date", None),
+        (5, "core.t", "flag", "added", None, ""), (5, "core.t", "name", "retyped", "text ", "text"),
+        (7, "core.t", "flag", "dropped", "", None), (7, "core.t", "id", "dropped", "bigint", None), (7, "core.t", "name", "dropped", "text", None),
+    ])

@@ -70,11 +70,11 @@ def small_pages():
 
 def test_work_queue_orders_active_first_and_drops_closed(spark):
     decoded = P.decode_pages(pages_df(spark, small_pages()))
-    queue, failed = W.build_work_queue(decoded)
+    queue, bad_values = W.build_work_queue(W.usable_occurrences(decoded))
     got = [(r["search_id"], r["queue_pos"], r["issue_key"], r["in_progress"]) for r in queue.orderBy("search_id", "queue_pos").collect()]
     # CORE-3 is done, CORE-4 is general work, CORE-5 has no assignee object; search 20 failed.
     assert got == [(10, 1, "CORE-2", 1), (10, 2, "CORE-1", 0)]
-    assert [r["search_id"] for r in failed.collect()] == [20]
+    assert [r["search_id"] for r in P.failed_searches(decoded).collect()] == [20] and bad_values.count() == 0
 
 
 def test_rejects_and_kept_add_up(spark):
@@ -88,7 +88,7 @@ def test_rejects_and_kept_add_up(spark):
 def test_queue_table_replacement(spark):
     decoded = P.decode_pages(pages_df(spark, small_pages()))
     table = f"queue_{uuid.uuid4().hex[:8]}"
-    queue = W.work_queue(decoded)
+    queue = W.work_queue(W.usable_occurrences(decoded))
     first = R.replace_catalog_table(queue, table, WORK_QUEUE)
     assert rows_of(first.collect()) == rows_of(queue.collect())
     assert first.schema == WORK_QUEUE
@@ -141,6 +141,8 @@ SQL_CASES = [
     ("search_page_check", S.search_page_check, S.SEARCH_PAGE_CHECK_SQL),
     ("nested_explode", S.nested_explode, S.NESTED_EXPLODE_SQL),
     ("incomplete_issue_filter", S.incomplete_issue_filter, S.INCOMPLETE_ISSUE_FILTER_SQL),
+    ("sprint_carryover", S.sprint_carryover, S.SPRINT_CARRYOVER_SQL),
+    ("concat_segments", S.concat_segments, S.ACTIVE_SPLIT_SQL),
     ("issue_flatten", S.issue_flatten, S.ISSUE_FLATTEN_SQL),
     ("work_queue", S.work_queue, S.WORK_QUEUE_SQL),
     ("open_issue_filter", S.open_issue_filter, S.OPEN_ISSUE_FILTER_SQL),
@@ -184,7 +186,7 @@ def test_latest_state_merge_is_idempotent_and_cut_free(spark, data_dir):
     folder = f"{data_dir}/odd"
     one_pass = rows_of(S.issue_latest_state(spark, folder, merges=1).collect())
     assert rows_of(S.issue_latest_state(spark, folder, merges=5).collect()) == one_pass
-    flat = W.flat_issues(S.decoded(spark, folder), keep=["fetched_at"])
+    flat = W.flat_issues(S.usable(spark, folder), keep=["fetched_at"])
     state = I.latest_state(flat)
     assert rows_of(I.merge_latest_state(state, flat).collect()) == rows_of(state.collect())
 

@@ -66,3 +66,28 @@ def coverage_gaps(
     """
     joined = null_safe_left_join(observed.select(*carry, *keys), settings, keys, [required])
     return missing_order(joined, required, (*carry, *keys))
+
+
+def plain_name(name: Column) -> Column:
+    """A name without differences in case or spaces."""
+    return F.lower(F.regexp_replace(F.trim(name), " +", " "))
+
+
+def sheet_fixes(uncovered: DataFrame, settings: DataFrame) -> DataFrame:
+    """What is wrong in the settings sheet for each distinct uncovered (run_date, setting_type, status_name).
+
+    ``no_order``: the sheet has the status, but no order for it.
+    ``misspelt``: it has the name in other case or spacing, told as
+    ``sheet_name``.  ``missing``: it has neither.
+    """
+    exact = settings.select(*[F.col(k).alias(f"_exact_{k}") for k in KEYS]).distinct().withColumn("_listed", F.lit(True))
+    close = settings.where("status_name is not null").groupBy(
+        F.col("setting_type").alias("_close_type"), plain_name(F.col("status_name")).alias("_plain")
+    ).agg(F.min("status_name").alias("_close"))
+    rows = uncovered.select("run_date", "setting_type", "status_name").distinct()
+    rows = rows.join(exact, [rows[k].eqNullSafe(exact[f"_exact_{k}"]) for k in KEYS], "left")
+    rows = rows.join(close, rows.setting_type.eqNullSafe(close._close_type) & (plain_name(rows.status_name) == close._plain), "left")
+    fault = F.when(F.col("_listed"), "no_order").when(F.col("_close").isNotNull(), "misspelt").otherwise("missing")
+    return rows.select(
+        "run_date", "setting_type", "status_name", fault.alias("fault"), F.when(fault == "misspelt", F.col("_close")).alias("sheet_name")
+    )

@@ -251,3 +251,41 @@ def run_check(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
         F.coalesce(F.col("late_rows"), F.lit(0)).cast("bigint").alias("late_rows"),
         (objects == 0).alias("empty"),
     )
+
+
+_TABLE_START = "CREATE TABLE "
+
+
+def table_columns(definition: Column) -> Column:
+    """Map from column name to type of a ``CREATE TABLE`` text with one column per line.
+
+    Columns stand after the first line and before the next one that starts
+    with a closing bracket.  The first of several lines for one name counts.
+    """
+    lines = F.split(definition, "\n")
+    following = F.slice(lines, F.lit(2), F.size(lines))
+    end = F.array_position(F.transform(following, lambda line: F.startswith(line, F.lit(")"))), True).cast("int")
+    body = F.slice(following, F.lit(1), F.when(end > 0, end - 1).otherwise(F.size(following)))
+    told = F.transform(F.filter(F.transform(body, lambda line: F.trim(line)), lambda line: line != ""), lambda line: F.regexp_replace(line, ",$", ""))
+    names = F.transform(told, lambda line: F.substring_index(line, " ", 1))
+    types = F.transform(told, lambda line: F.regexp_extract(line, "(?s)^[^ ]* (.*)$", 1))
+    firsts = F.filter(F.arrays_zip(names.alias("name"), types.alias("type")), lambda c, i: F.array_position(names, c["name"]) == i + 1)
+    return F.map_from_entries(firsts)
+
+
+def column_changes(snapshots: DataFrame) -> DataFrame:
+    """Columns added, dropped or retyped between an object's consecutive table definitions.
+
+    Dumps without the object, without its text or with another kind of
+    definition are passed over.  Only texts that differ are parsed.
+    """
+    tables = snapshots.where(F.startswith("definition", F.lit(_TABLE_START))).dropDuplicates(["object_id", "run_seq"])
+    before = F.lag("definition").over(Window.partitionBy("object_id").orderBy("run_seq"))
+    changed = tables.select("run_seq", "object_id", "definition", before.alias("before")).where("definition != before")
+    parsed = changed.select("run_seq", "object_id", table_columns(F.col("before")).alias("old"), table_columns(F.col("definition")).alias("new"))
+    names = F.explode(F.array_union(F.map_keys("old"), F.map_keys("new")))
+    old, new = F.col("old")[F.col("column_name")], F.col("new")[F.col("column_name")]
+    change = F.when(old.isNull(), "added").when(new.isNull(), "dropped").otherwise("retyped")
+    return parsed.select("*", names.alias("column_name")).where(~old.eqNullSafe(new)).select(
+        "run_seq", "object_id", "column_name", change.alias("change"), old.alias("old_type"), new.alias("new_type")
+    )

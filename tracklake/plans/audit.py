@@ -237,6 +237,11 @@ def stale_settings(
     return s.join(live, cond, "left_anti").select("setting_type", "status_name", "status_order")
 
 
+def status_settings_fixes(spark: SparkSession, folder: str, settings_location: str | Warehouse | None = None) -> DataFrame:
+    """What to correct in the settings sheet for every status that the audit reports."""
+    return A.sheet_fixes(status_audit(spark, folder, settings_location), settings(spark, folder, settings_location))
+
+
 def settings_duplicate_keys(spark: SparkSession, folder: str, settings_location: str | Warehouse | None = None) -> DataFrame:
     """Settings keys entered more than once, with distinct and null order counts."""
     return (
@@ -467,3 +472,30 @@ cat AS (SELECT DISTINCT * FROM status_catalogs)
 SELECT c.catalog_id, c.project_key, c.run_date, t.http_status, c.reason, t.body
 FROM checks c JOIN cat t ON t.catalog_id = c.catalog_id WHERE NOT c.ok
 """
+
+STATUS_SETTINGS_FIXES_SQL = "WITH " + _TAG_CTE + """,
+plain AS (
+    SELECT setting_type, status_name, lower(regexp_replace(trim(status_name, ' '), ' +', ' ', 'g')) AS plain FROM status_settings
+),
+judged AS (
+    SELECT a.*,
+        EXISTS (SELECT 1 FROM status_settings s WHERE s.setting_type IS NOT DISTINCT FROM a.setting_type
+                AND s.status_name IS NOT DISTINCT FROM a.status_name) AS listed,
+        (SELECT min(p.status_name) FROM plain p WHERE p.setting_type IS NOT DISTINCT FROM a.setting_type
+         AND p.plain = lower(regexp_replace(trim(a.status_name, ' '), ' +', ' ', 'g'))) AS near
+    FROM (SELECT DISTINCT run_date, setting_type, status_name FROM audit) a
+)
+SELECT run_date, setting_type, status_name,
+       CASE WHEN listed THEN 'no_order' WHEN near IS NOT NULL THEN 'misspelt' ELSE 'missing' END AS fault,
+       CASE WHEN NOT listed THEN near END AS sheet_name
+FROM judged
+"""
+
+STALE_SETTINGS_SQL = "WITH " + _TAG_CTE + """
+SELECT s.setting_type, s.status_name, s.status_order FROM status_settings s
+WHERE NOT EXISTS (
+    SELECT 1 FROM tagged t
+    WHERE t.run_date = (SELECT max(CAST(fetched_at AT TIME ZONE 'UTC' AS DATE)) FROM status_catalogs)
+      AND t.status_name IS NOT DISTINCT FROM s.status_name AND t.setting_type IS NOT DISTINCT FROM s.setting_type
+)
+"""

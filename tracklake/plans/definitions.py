@@ -108,6 +108,12 @@ def snapshot_run_check(spark: SparkSession, folder: str) -> DataFrame:
     return D.run_check(snapshots, runs)
 
 
+def table_column_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns added, dropped or retyped in each warehouse table between its dumps."""
+    snapshots, _ = _inputs(spark, folder)
+    return D.column_changes(snapshots)
+
+
 # ------------------------------------------------------------ object catalog
 
 
@@ -338,3 +344,30 @@ SELECT CAST(b.run_seq AS INTEGER) AS run_seq, b.state,
        COALESCE(s.objects, 0) = 0 AS empty
 FROM b LEFT JOIN s ON s.run_seq = b.run_seq LEFT JOIN d ON d.run_seq = b.run_seq
 """
+
+TABLE_COLUMN_CHANGES_SQL = """
+WITH tables AS (
+    SELECT object_id, run_seq, string_split(definition, chr(10)) AS lines
+    FROM (SELECT DISTINCT object_id, run_seq, definition FROM ddl_snapshots) WHERE starts_with(definition, 'CREATE TABLE ')
+),
+numbered AS (
+    SELECT object_id, run_seq, lag(run_seq) OVER (PARTITION BY object_id ORDER BY run_seq) AS prev_run,
+           lines[2:coalesce(nullif(list_position(list_transform(lines[2:], lambda x: starts_with(x, ')')), true), 0), len(lines))] AS body
+    FROM tables
+),
+told AS (
+    SELECT object_id, run_seq, i, regexp_replace(trim(body[i], ' '), ',$', '') AS line
+    FROM numbered, generate_series(1, len(body)) AS g(i) WHERE trim(body[i], ' ') <> ''
+),
+cols AS (
+    SELECT object_id, run_seq, split_part(line, ' ', 1) AS column_name,
+           CASE WHEN contains(line, ' ') THEN substr(line, instr(line, ' ') + 1) ELSE '' END AS type
+    FROM told QUALIFY row_number() OVER (PARTITION BY object_id, run_seq, split_part(line, ' ', 1) ORDER BY i) = 1
+),
+new AS (SELECT n.object_id, n.run_seq, column_name, type FROM numbered n JOIN cols USING (object_id, run_seq) WHERE prev_run IS NOT NULL),
+old AS (SELECT n.object_id, n.run_seq, column_name, type FROM numbered n JOIN cols c ON c.object_id = n.object_id AND c.run_seq = n.prev_run)
+SELECT run_seq, object_id, column_name,
+       CASE WHEN old.type IS NULL THEN 'added' WHEN new.type IS NULL THEN 'dropped' ELSE 'retyped' END AS change,
+       old.type AS old_type, new.type AS new_type
+FROM new FULL JOIN old USING (object_id, run_seq, column_name) WHERE old.type IS DISTINCT FROM new.type
+"""

@@ -1,10 +1,11 @@
 """Jobs over landed search pages: checks, the queue's building blocks and queue reports.
 
 Every function takes a session and the folder holding the landed tables
-and returns a DataFrame.  They all start from one decoded page table
-(:func:`decoded`): the pages are de-duplicated and parsed once per
-application, landed in the shared folder and read back, so a report never
-re-parses JSON and a lost executor re-reads parquet instead.
+and returns a DataFrame.  They start from two tables that are landed once per
+application: the decoded pages (:func:`decoded`) and the flat issue table
+(:func:`occurrences`), one row per issue with its position in the search.  A
+report never re-parses JSON, reads only the issue columns it needs, and a lost
+executor re-reads parquet.
 """
 
 from __future__ import annotations
@@ -40,13 +41,24 @@ def decoded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def occurrences(spark: SparkSession, folder: str) -> DataFrame:
-    """Issue occurrences of every page that is a JSON object with an issues array."""
-    return P.occurrences(decoded(spark, folder))
+    """The flat issue table: every issue of every page that is a JSON object with an issues array.
+
+    ``search_failed`` marks the issues of searches that a bad page fails.
+    """
+
+    def build() -> DataFrame:
+        pages = decoded(spark, folder)
+        failed = P.failed_searches(pages).select("search_id", F.lit(True).alias("search_failed"))
+        marked = P.occurrences(pages).join(failed, "search_id", "left")
+        return marked.withColumn("search_failed", F.coalesce("search_failed", F.lit(False)))
+
+    prepare_session(spark)
+    return stage_once(spark, "issues", [table_path(folder, "search_pages")], build)
 
 
 def usable(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of searches that no bad page fails."""
-    return W.usable_occurrences(decoded(spark, folder))
+    return occurrences(spark, folder).where(~F.col("search_failed"))
 
 
 def run_starts(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +195,7 @@ def queue_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def issue_flatten(spark: SparkSession, folder: str, base_url: str = I.DEFAULT_BASE_URL) -> DataFrame:
     """The eleven flat queue columns of every complete occurrence, dates as text."""
-    return W.flat_issues(decoded(spark, folder), base_url).drop("priority_name_null")
+    return W.flat_issues(usable(spark, folder), base_url).drop("priority_name_null")
 
 
 def active_sprint_flag(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,7 +251,7 @@ def sprint_membership(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _open(spark, folder):
-    return I.open_filter(W.flat_issues(decoded(spark, folder)))
+    return I.open_filter(W.flat_issues(usable(spark, folder)))
 
 
 def open_issue_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,7 +298,7 @@ def concat_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Flat rows of first pages and of follow-up pages appended by column name."""
-    flat = W.flat_issues(decoded(spark, folder), keep=["start_at"]).drop("priority_name_null")
+    flat = W.flat_issues(usable(spark, folder), keep=["start_at"]).drop("priority_name_null")
     first = flat.where(F.col("start_at") == 0).drop("start_at")
     later = flat.where(F.col("start_at") != 0).drop("start_at")
     # The second batch lists its columns in another order; appending matches names.
@@ -295,7 +307,7 @@ def append_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def queue_position(spark: SparkSession, folder: str) -> DataFrame:
     """queue_pos of every open row of searches the work queue keeps."""
-    queue, _ = W.build_work_queue(decoded(spark, folder), land=_landing(spark, folder, I.DEFAULT_BASE_URL))
+    queue, _ = W.build_work_queue(usable(spark, folder), land=_landing(spark, folder, I.DEFAULT_BASE_URL))
     return queue.select("search_id", "source_pos", "queue_pos")
 
 
@@ -313,13 +325,13 @@ def _landing(spark: SparkSession, folder: str, base_url: str):
 
 def work_queue(spark: SparkSession, folder: str, base_url: str = I.DEFAULT_BASE_URL) -> DataFrame:
     """The ordered queue of open issues of every usable search run."""
-    return W.work_queue(decoded(spark, folder), base_url, land=_landing(spark, folder, base_url))
+    return W.work_queue(usable(spark, folder), base_url, land=_landing(spark, folder, base_url))
 
 
 def work_queue_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Searches the work queue fails, with their reason: the quarantine list."""
-    _, failed = W.build_work_queue(decoded(spark, folder), land=_landing(spark, folder, I.DEFAULT_BASE_URL))
-    return failed
+    _, bad_values = W.build_work_queue(usable(spark, folder), land=_landing(spark, folder, I.DEFAULT_BASE_URL))
+    return P.failed_searches(decoded(spark, folder)).unionByName(bad_values)
 
 
 def _queue_with_runs(spark, folder):
@@ -446,7 +458,7 @@ def issue_latest_state(spark: SparkSession, folder: str, merges: int = 3) -> Dat
     merged twice changes nothing, so any cut gives the one-pass table.
     """
     d = decoded(spark, folder)
-    flat = W.flat_issues(d, keep=["fetched_at"])
+    flat = W.flat_issues(usable(spark, folder), keep=["fetched_at"])
     probs = [i / merges for i in range(1, max(1, merges))]
     cuts = d.select(F.unix_micros("fetched_at").alias("t")).approxQuantile("t", probs, 0.001) if probs else []
     bounds = [None, *sorted(set(int(c) for c in cuts)), None]
@@ -464,6 +476,31 @@ def issue_latest_state(spark: SparkSession, folder: str, merges: int = 3) -> Dat
     return state
 
 
+def sprint_carryover(spark: SparkSession, folder: str) -> DataFrame:
+    """Per project and sprint: issues held, finished there, carried over into a later sprint, and still open.
+
+    An issue counts as the latest search saw it.  It finishes in its last
+    sprint and is carried over from the ones before; a sprint listed twice
+    counts where it stands last.
+    """
+    ids = F.transform(F.filter("sprints", lambda s: s["sprint_id"].isNotNull()), lambda s: s["sprint_id"])
+    seen = occurrences(spark, folder).where(F.col("key").isNotNull()).select(
+        "search_id", "source_pos", "key", "project_key", "status", ids.alias("ids")
+    )
+    latest = (
+        seen.join(run_starts(spark, folder).select("search_id", "run_at"), "search_id").groupBy("key")
+        .agg(F.max_by(F.struct("project_key", "status", "ids"), F.struct("run_at", "search_id", "source_pos")).alias("i"))
+        .select("i.*")
+    )
+    # Reversed, the first of equal elements is the one that stands last.
+    sprints = latest.select("project_key", "status", F.posexplode(F.array_distinct(F.reverse("ids"))).alias("later", "sprint_id"))
+    last, done = F.col("later") == 0, F.col("status").eqNullSafe(F.lit(I.DONE_STATUS))
+    return sprints.groupBy("project_key", "sprint_id").agg(
+        F.count(F.lit(1)).alias("issues"), F.count_if(last & done).alias("finished"),
+        F.count_if(~last).alias("carried_over"), F.count_if(last & ~done).alias("open"),
+    )
+
+
 def assignee_workload(spark: SparkSession, folder: str) -> DataFrame:
     """Open, active and overdue queue items per assignee in each run."""
     rows = _queue_with_runs(spark, folder)
@@ -1107,3 +1144,24 @@ value_failures AS (
 )
 SELECT * FROM page_failures UNION ALL SELECT * FROM value_failures
 """
+
+SPRINT_CARRYOVER_SQL = "WITH " + _PAGES_CTE + """,
+started AS (SELECT search_id, min(fetched_at) AS run_at FROM pages GROUP BY search_id),
+latest AS (
+    SELECT o.issue_key, p.project_key, json_extract_string(f, '$.status.name') AS status,
+           CASE WHEN json_type(json_extract(f, '$.customfield_10020')) = 'ARRAY'
+                THEN CAST(json_extract(f, '$.customfield_10020') AS JSON[]) END AS sprints
+    FROM occ o JOIN started r USING (search_id) JOIN pages p USING (page_id)
+    WHERE o.issue_key IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY o.issue_key ORDER BY run_at DESC, o.search_id DESC, source_pos DESC) = 1
+),
+elems AS (SELECT issue_key, project_key, status, generate_subscripts(sprints, 1) AS pos, unnest(sprints) AS e FROM latest),
+held AS (
+    SELECT issue_key, project_key, status, TRY_CAST(json_extract_string(e, '$.id') AS BIGINT) AS sprint_id, max(pos) AS pos
+    FROM elems WHERE json_extract_string(e, '$.id') IS NOT NULL GROUP BY ALL
+),
+placed AS (SELECT *, pos = max(pos) OVER (PARTITION BY issue_key) AS is_last FROM held)
+SELECT project_key, sprint_id, count(*) AS issues, count(*) FILTER (is_last AND status = 'Выполнена') AS finished,
+       count(*) FILTER (NOT is_last) AS carried_over, count(*) FILTER (is_last AND status IS DISTINCT FROM 'Выполнена') AS open
+FROM placed GROUP BY project_key, sprint_id
+"""

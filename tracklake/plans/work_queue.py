@@ -8,8 +8,8 @@ whose kept issues carry a priority without a name or a date that does not
 parse, yields no rows and is listed with its reason instead, so a bad
 response never replaces good data.
 
-All functions take the decoded page table of
-:func:`tracklake.operators.pages.landed_pages`.
+The functions take the issues of usable searches, one flat row per issue with
+its position in the search (:func:`usable_occurrences`).
 """
 
 from __future__ import annotations
@@ -46,12 +46,12 @@ def usable_occurrences(decoded: DataFrame) -> DataFrame:
     return P.occurrences(decoded).join(P.failed_searches(decoded), "search_id", "left_anti")
 
 
-def flat_issues(decoded: DataFrame, base_url: str = I.DEFAULT_BASE_URL, keep: list[str] | None = None) -> DataFrame:
+def flat_issues(usable: DataFrame, base_url: str = I.DEFAULT_BASE_URL, keep: list[str] | None = None) -> DataFrame:
     """Complete issues of usable searches as flat rows, dates still text."""
-    return I.flatten(I.complete(usable_occurrences(decoded)), base_url, keep)
+    return I.flatten(I.complete(usable), base_url, keep)
 
 
-def open_rows(decoded: DataFrame, base_url: str = I.DEFAULT_BASE_URL, keep: list[str] | None = None) -> DataFrame:
+def open_rows(usable: DataFrame, base_url: str = I.DEFAULT_BASE_URL, keep: list[str] | None = None) -> DataFrame:
     """Flat rows that pass the open-issue filter, dates parsed, with a ``fault`` column.
 
     ``fault`` names the first bad value of a row, one that fails its whole
@@ -59,7 +59,7 @@ def open_rows(decoded: DataFrame, base_url: str = I.DEFAULT_BASE_URL, keep: list
     present, not empty and not ISO-8601.  Dates are parsed only after the
     filters, so a bad date on a dropped issue does no harm.
     """
-    rows = I.open_filter(flat_issues(decoded, base_url, keep))
+    rows = I.open_filter(flat_issues(usable, base_url, keep))
     return (
         rows.withColumn("created_text", F.col("created"))
         .withColumn("duedate_text", F.col("duedate"))
@@ -82,12 +82,12 @@ def value_failures(rows: DataFrame) -> DataFrame:
 
 
 def build_work_queue(
-    decoded: DataFrame,
+    usable: DataFrame,
     base_url: str = I.DEFAULT_BASE_URL,
     keep: list[str] | None = None,
     land: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Return (queue rows, failed searches with their reason).
+    """Return (queue rows, searches failed by a bad kept value with their reason).
 
     Queue rows carry :data:`QUEUE_COLUMNS`, ``source_pos`` and ``keep``.
     ``queue_pos`` runs 1..n within a search; it is computed in buckets of
@@ -97,7 +97,7 @@ def build_work_queue(
     the bucket counts of the numbering); ``land``, when given, writes them
     once and reads them back so the issue arrays are unnested a single time.
     """
-    rows = open_rows(decoded, base_url, keep)
+    rows = open_rows(usable, base_url, keep)
     if land is not None:
         rows = land(rows)
     bad_values = value_failures(rows)
@@ -112,13 +112,12 @@ def build_work_queue(
         ],
         out="queue_pos",
     )
-    failed = P.failed_searches(decoded).unionByName(bad_values)
-    return numbered, failed
+    return numbered, bad_values
 
 
 def work_queue(
-    decoded: DataFrame, base_url: str = I.DEFAULT_BASE_URL, land: Callable[[DataFrame], DataFrame] | None = None
+    usable: DataFrame, base_url: str = I.DEFAULT_BASE_URL, land: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
     """The queue: one row per open issue occurrence of each usable search."""
-    queue, _ = build_work_queue(decoded, base_url, land=land)
+    queue, _ = build_work_queue(usable, base_url, land=land)
     return queue.select(*QUEUE_COLUMNS)
