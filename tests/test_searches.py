@@ -16,6 +16,7 @@ from tracklake.plans import searches as S
 from tracklake.plans import work_queue as W
 from tracklake.schemas import SEARCH_PAGES, WORK_QUEUE
 from tracklake.sinks import replace as R
+from tracklake.sinks.tables import TableSet
 
 T = datetime(2026, 3, 2, 9, 15)
 
@@ -182,13 +183,54 @@ def test_matches_sql(spark, data_dir, scale, name, job, sql):
     assert_same(job(spark, folder), duck(folder), sql)
 
 
-def test_latest_state_merge_is_idempotent_and_cut_free(spark, data_dir):
+def _merge(tables, spark, folder, searches):
+    chosen = F.col("search_id").isin(searches)
+    runs = S.decoded(spark, folder).where(chosen).groupBy("search_id").agg(F.count(F.lit(1)).alias("pages"))
+    return S.merge_new_runs(tables, runs, S.usable(spark, folder).where(chosen), parts=8)
+
+
+def test_latest_state_grows_run_by_run(spark, data_dir, tmp_path):
     folder = f"{data_dir}/odd"
-    one_pass = rows_of(S.issue_latest_state(spark, folder, merges=1).collect())
-    assert rows_of(S.issue_latest_state(spark, folder, merges=5).collect()) == one_pass
-    flat = W.flat_issues(S.usable(spark, folder), keep=["fetched_at"])
-    state = I.latest_state(flat)
-    assert rows_of(I.merge_latest_state(state, flat).collect()) == rows_of(state.collect())
+    one_pass = rows_of(I.latest_state(W.flat_issues(S.usable(spark, folder), keep=["fetched_at"])).collect())
+    runs = [r.search_id for r in S.run_starts(spark, folder).orderBy(F.desc("run_at")).collect()]
+    tables = TableSet(spark, str(tmp_path))
+    # The order of merging doesn't matter, and a merged run isn't merged again.
+    assert _merge(tables, spark, folder, runs[5:]) == len(runs) - 5
+    assert _merge(tables, spark, folder, runs[1:]) == 4
+    before = tables._latest()[1]["tables"]["issue_state"]["folders"]
+    assert _merge(tables, spark, folder, runs) == 1
+    after = tables._latest()
+    keys = S.usable(spark, folder).where(F.col("search_id") == runs[0]).where("reject IS NULL").select("key").distinct()
+    touched = {str(r[0]) for r in keys.select(F.pmod(F.xxhash64("key"), F.lit(8))).distinct().collect()}
+    assert {p for p, f in after[1]["tables"]["issue_state"]["folders"].items() if f != before.get(p)} == touched
+    assert rows_of(tables.read("issue_state").collect()) == one_pass
+    assert _merge(tables, spark, folder, runs) == 0 and tables._latest() == after
+
+
+def test_late_pages_of_a_merged_run_rebuild_the_state(spark, tmp_path):
+    def state(rows, name):
+        pages_df(spark, rows).write.parquet(f"{tmp_path}/{name}/search_pages.parquet")
+        return {r.issue_key: r.search_id for r in S.issue_latest_state(spark, f"{tmp_path}/{name}", f"{tmp_path}/tables").collect()}
+
+    first = [page(1, 10, 0, [issue("CORE-1")], 1), page(2, 20, 0, [issue("CORE-1"), issue("CORE-2")], 3)]
+    assert state(first, "a") == {"CORE-1": 20, "CORE-2": 20}
+    # Made up for the test: a page that lands late turns out to be an error page.
+    assert state([*first, page(3, 20, 2, [], 3, status=502, body="<html>")], "b") == {"CORE-1": 10}
+
+
+def test_publishing_replaces_queue_and_failures_together(spark, tmp_path, monkeypatch):
+    pages_df(spark, small_pages()).write.parquet(f"{tmp_path}/in/search_pages.parquet")
+    tables = TableSet(spark, f"{tmp_path}/tables")
+    first = rows_of(S.work_queue(spark, f"{tmp_path}/in", tables=tables.root).collect())
+    assert [r[:3] for r in first] == [(10, 1, "CORE-2"), (10, 2, "CORE-1")]
+    assert [r.search_id for r in tables.read("work_queue_failures").collect()] == [20]
+    assert rows_of(S.work_queue(spark, f"{tmp_path}/in", tables=tables.root).collect()) == first
+    broken = spark.range(1).select(F.raise_error(F.lit("made-up failure")).cast("bigint").alias("search_id"))
+    monkeypatch.setattr(S, "work_queue_failures", lambda *_: broken)
+    pages_df(spark, small_pages()[:1]).write.parquet(f"{tmp_path}/new/search_pages.parquet")
+    with pytest.raises(Exception, match="made-up failure"):
+        S.work_queue(spark, f"{tmp_path}/new", tables=tables.root)
+    assert rows_of(tables.read("work_queue").collect()) == first and tables.read("work_queue_failures").count() == 1
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])

@@ -24,11 +24,16 @@ from tracklake.operators.positions import DEFAULT_BUCKET_WIDTH, number_rows
 from tracklake.plans import work_queue as W
 from tracklake.schemas import WORK_QUEUE
 from tracklake.sinks import replace as R
-from tracklake.sinks.staging import stage, stage_once
+from tracklake.sinks.staging import stage_once
+from tracklake.sinks.tables import TableSet, default_root
 from tracklake.sources.landed import read_landed, table_path
 from tracklake.sources.warehouse import Warehouse
 
 
+# New searches up to this number are named in the scan's filter.
+FEW_RUNS = 500
+
+
 def decoded(spark: SparkSession, folder: str) -> DataFrame:
     """The decoded page table of ``folder``'s search pages (see :func:`tracklake.operators.pages.decode_pages`)."""
     prepare_session(spark)
@@ -74,8 +79,14 @@ def run_starts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- page checks
 
 
-def search_page_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation of every distinct page; a search with one bad page is failed on all its pages."""
+def search_page_check(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """Validation of every distinct page; a search with one bad page is failed on all its pages.
+
+    Unusable pages go with their raw body to the table ``page_quarantine``
+    in the folder ``tables``.
+    """
+    published = TableSet(spark, tables or default_root(spark, "search_pages", folder))
+    published.commit(replace={"page_quarantine": page_quarantine(spark, folder)})
     return P.check_pages(decoded(spark, folder)).select(
         "page_id", "search_id", "start_at", "ok", "reason", "search_failed"
     )
@@ -307,8 +318,8 @@ def append_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def queue_position(spark: SparkSession, folder: str) -> DataFrame:
     """queue_pos of every open row of searches the work queue keeps."""
-    queue, _ = W.build_work_queue(usable(spark, folder), land=_landing(spark, folder, I.DEFAULT_BASE_URL))
-    return queue.select("search_id", "source_pos", "queue_pos")
+    rows, _ = W.build_work_queue(usable(spark, folder), land=_landing(spark, folder, I.DEFAULT_BASE_URL))
+    return rows.select("search_id", "source_pos", "queue_pos")
 
 
 # --------------------------------------------------------------- the queue
@@ -323,11 +334,27 @@ def _landing(spark: SparkSession, folder: str, base_url: str):
     return land
 
 
-def work_queue(spark: SparkSession, folder: str, base_url: str = I.DEFAULT_BASE_URL) -> DataFrame:
-    """The ordered queue of open issues of every usable search run."""
+def queue(spark: SparkSession, folder: str, base_url: str = I.DEFAULT_BASE_URL) -> DataFrame:
+    """The ordered queue of open issues of every usable search run, computed but not published."""
     return W.work_queue(usable(spark, folder), base_url, land=_landing(spark, folder, base_url))
 
 
+def work_queue(
+    spark: SparkSession, folder: str, base_url: str = I.DEFAULT_BASE_URL, tables: str | None = None
+) -> DataFrame:
+    """Publish the ordered queue of open issues of every usable search run, and return it as published.
+
+    The tables ``work_queue`` and ``work_queue_failures`` (the searches left
+    out, with the reason) in the folder ``tables`` are replaced in one step,
+    after both are computed.  A failing job leaves them as they were.
+    """
+    published = TableSet(spark, tables or default_root(spark, "work_queue", folder))
+    published.commit(
+        replace={"work_queue": queue(spark, folder, base_url), "work_queue_failures": work_queue_failures(spark, folder)}
+    )
+    return published.read("work_queue")
+
+
 def work_queue_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Searches the work queue fails, with their reason: the quarantine list."""
     _, bad_values = W.build_work_queue(usable(spark, folder), land=_landing(spark, folder, I.DEFAULT_BASE_URL))
@@ -335,11 +362,14 @@ def work_queue_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _queue_with_runs(spark, folder):
-    return work_queue(spark, folder).join(run_starts(spark, folder), "search_id")
+    return queue(spark, folder).join(run_starts(spark, folder), "search_id")
+
 
+def work_queue_latest(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """Publish, per jql, the queue of its latest run that the work queue does not fail.
 
-def work_queue_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Per jql, the queue of its latest run that the work queue does not fail.
+    The table ``work_queue_latest`` in the folder ``tables`` is replaced once
+    the whole result is computed.
 
     The latest run is chosen among all kept runs, so a clean run whose
     queue is empty supersedes older runs and publishes no rows.
@@ -348,7 +378,9 @@ def work_queue_latest(spark: SparkSession, folder: str) -> DataFrame:
     latest = kept_runs.groupBy("jql").agg(
         F.max_by("search_id", F.struct("run_at", "search_id")).alias("search_id")
     )
-    return work_queue(spark, folder).join(latest, "search_id").select("jql", *W.QUEUE_COLUMNS)
+    published = TableSet(spark, tables or default_root(spark, "work_queue_latest", folder))
+    published.commit(replace={"work_queue_latest": queue(spark, folder).join(latest, "search_id").select("jql", *W.QUEUE_COLUMNS)})
+    return published.read("work_queue_latest")
 
 
 def queue_sla_breaches(
@@ -401,11 +433,10 @@ def _consecutive_runs(runs: DataFrame) -> DataFrame:
 
 def queue_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Issues that entered, left or moved in the queue between consecutive runs of a jql."""
-    queue = work_queue(spark, folder)
     # A run whose queue is empty but was not failed still counts as a run.
     kept_runs = run_starts(spark, folder).join(work_queue_failures(spark, folder), "search_id", "left_anti")
     runs = _consecutive_runs(kept_runs.select("search_id", "jql", "run_at"))
-    first_pos = queue.groupBy("search_id", "issue_key").agg(F.min("queue_pos").alias("pos"))
+    first_pos = queue(spark, folder).groupBy("search_id", "issue_key").agg(F.min("queue_pos").alias("pos"))
     new = first_pos.join(runs.where(F.col("prev_search_id").isNotNull()), "search_id").select(
         F.col("search_id").alias("pair_id"), "jql", "issue_key", F.col("pos").alias("new_pos")
     )
@@ -448,32 +479,55 @@ def issue_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def issue_latest_state(spark: SparkSession, folder: str, merges: int = 3) -> DataFrame:
-    """Current state of every issue key, upserted batch by batch in fetch-time order.
+def merge_new_runs(tables: TableSet, runs: DataFrame, usable: DataFrame, parts: int = 64) -> int:
+    """Merge the searches not merged yet into the issue state table; return how many there were.
 
-    The pages are cut into ``merges`` batches of fetch time (cut points
-    from an approximate quantile, so the driver sees a few numbers), and
-    each batch's flat rows are merged into the state table by issue key,
-    which is landed after every merge.  Merging is associative and a batch
-    merged twice changes nothing, so any cut gives the one-pass table.
+    ``runs`` has every search with its number of landed pages, ``usable`` the
+    issues of usable searches.  The state is kept in ``parts`` parts by issue
+    key.  Only the new searches are read, and only the parts that hold their
+    issues are rewritten; the list of merged searches changes in the same
+    commit.  If pages landed late for a merged search, which may turn it
+    unusable, the state is built anew.
     """
-    d = decoded(spark, folder)
-    flat = W.flat_issues(usable(spark, folder), keep=["fetched_at"])
-    probs = [i / merges for i in range(1, max(1, merges))]
-    cuts = d.select(F.unix_micros("fetched_at").alias("t")).approxQuantile("t", probs, 0.001) if probs else []
-    bounds = [None, *sorted(set(int(c) for c in cuts)), None]
-    t = F.unix_micros("fetched_at")
-    state = None
-    for lo, hi in zip(bounds, bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (t > F.lit(lo))
-        if hi is not None:
-            cond = cond & (t <= F.lit(hi))
-        batch = flat.where(cond)
-        merged = I.latest_state(batch) if state is None else I.merge_latest_state(state, batch)
-        state = stage(merged, "issue_latest_state")
-    return state
+    merged = tables.read("merged_runs")
+    if merged is not None:
+        known = merged.withColumnRenamed("pages", "before")
+        if runs.join(known, "search_id").where("pages != before").isEmpty():
+            runs = runs.join(merged, "search_id", "left_anti")
+            parts = tables.notes()["parts"]
+        else:
+            merged = None
+    new = [r.search_id for r in runs.select("search_id").limit(FEW_RUNS + 1).collect()]
+    if not new:
+        return 0
+    # A list of few searches reaches the scan as a filter.
+    fresh = usable.where(F.col("search_id").isin(new)) if len(new) <= FEW_RUNS else usable.join(runs, "search_id", "left_semi")
+    part = F.pmod(F.xxhash64("issue_key"), F.lit(parts)).cast("int").alias("part")
+    batch = W.flat_issues(fresh, keep=["fetched_at"])
+    count = runs.count()
+    if merged is None:
+        state = I.latest_state(batch)
+        empty = state.sparkSession.createDataFrame([], state.schema)
+        tables.commit(
+            replace={"merged_runs": runs, "issue_state": empty}, merge={"issue_state": (state.select("*", part), "part")}, notes={"parts": parts}
+        )
+    else:
+        touched = [r.part for r in batch.select(part).distinct().collect()]
+        state = I.merge_latest_state(tables.read("issue_state", touched), batch)
+        tables.commit(append={"merged_runs": runs}, merge={"issue_state": (state.select("*", part), "part")})
+    return count
+
+
+def issue_latest_state(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """Current state of every issue key: the table ``issue_state`` in the folder ``tables``, brought up to date.
+
+    A call merges the searches that landed since the last one; with none it
+    changes nothing.
+    """
+    kept = TableSet(spark, tables or default_root(spark, "issue_state", folder))
+    runs = decoded(spark, folder).groupBy("search_id").agg(F.count(F.lit(1)).alias("pages"))
+    merge_new_runs(kept, runs, usable(spark, folder))
+    return kept.read("issue_state")
 
 
 def sprint_carryover(spark: SparkSession, folder: str) -> DataFrame:
@@ -528,7 +582,7 @@ def overdue_open_issues(spark: SparkSession, folder: str) -> DataFrame:
 def direction_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Queue items and active items per direction and status in each run."""
     return (
-        work_queue(spark, folder)
+        queue(spark, folder)
         .groupBy("search_id", "direction", "status")
         .agg(F.count(F.lit(1)).alias("items"), F.count(F.when(F.col("in_progress") == 1, 1)).alias("active_items"))
     )
@@ -596,15 +650,15 @@ def jdbc_replace_sink(
     empty queue leaves an empty table with all columns.  Returns the
     target's content after the job.
     """
-    queue = work_queue(spark, folder)
+    rows = queue(spark, folder)
     if target.startswith("jdbc:"):
         url, _, table = target.partition("#")
-        R.replace_jdbc_table(queue, url, table, WORK_QUEUE, options=options)
+        R.replace_jdbc_table(rows, url, table, WORK_QUEUE, options=options)
         reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
         return R._conform(reader.load(), WORK_QUEUE)
-    return R.replace_catalog_table(queue, target, WORK_QUEUE, location=location)
+    return R.replace_catalog_table(rows, target, WORK_QUEUE, location=location)
 
 
 def _status_stretches(spark: SparkSession, folder: str, occ: DataFrame) -> DataFrame:
