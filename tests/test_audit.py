@@ -7,6 +7,7 @@ import pytest
 from tests.conftest import assert_same, duck, rows_of
 from tracklake.operators import audit as A
 from tracklake.plans import audit as P
+from tracklake.sinks.tables import TableSet
 from tracklake.sources import warehouse
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
@@ -95,3 +96,22 @@ def test_an_observed_status_is_reported_once_per_empty_order(spark, orders, rows
     observed = spark.createDataFrame([("2026-03-02", "New", "g")], "run_date string, status_name string, setting_type string")
     sheet = spark.createDataFrame([("New", "g", o) for o in orders], "status_name string, setting_type string, status_order long")
     assert A.coverage_gaps(observed, sheet).count() == rows
+
+
+def test_audit_publishes_mismatches_failures_and_reports(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.01"
+    tables = TableSet(spark, f"{tmp_path}/tables")
+    for _ in range(2):
+        audit = P.status_audit(spark, folder, tables=tables.root, out_dir=f"{tmp_path}/reports")
+    assert rows_of(tables.read("status_audit").collect()) == rows_of(audit.collect())
+    assert rows_of(tables.read("audit_failures").collect()) == rows_of(P.audit_failures(spark, folder).collect())
+    reports = {r.run_date: r for r in tables.read("audit_reports").collect()}
+    assert {d: r.row_count for d, r in reports.items()} == {r.run_date: r["count"] for r in audit.groupBy("run_date").count().collect()}
+    for report in reports.values():
+        assert spark.read.option("header", True).csv(report.path).count() == report.row_count
+
+
+def test_catalog_check_writes_the_quarantine(spark, data_dir, tmp_path):
+    bad = P.catalog_check(spark, f"{data_dir}/odd", str(tmp_path)).where("NOT ok").select("catalog_id").collect()
+    held = TableSet(spark, str(tmp_path)).read("catalog_quarantine").select("catalog_id").collect()
+    assert rows_of(held) == rows_of(bad) and bad

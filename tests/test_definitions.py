@@ -13,6 +13,7 @@ from tracklake.config import shared_dir
 from tracklake.operators import definitions as D
 from tracklake.plans import definitions as P
 from tracklake.schemas import BACKUP_RUNS, DDL_SNAPSHOTS
+from tracklake.sinks.tables import TableSet
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
 
@@ -133,6 +134,17 @@ def test_catalog_merged_one_run_at_a_time_equals_all_at_once(spark):
     assert ("core.b", "table", 1, 4, "create index b on a (x)", True) in all_at_once
 
 
+def test_kept_catalog_merges_new_dumps_and_late_rows(spark, tmp_path):
+    snaps, runs = _tables(spark, small_dumps(), 5)
+    tables = TableSet(spark, str(tmp_path))
+    held_back = (F.col("run_seq") == 1) & (F.col("object_id") == "mart.c")
+    assert P.merge_new_dumps(tables, snaps.where(~held_back & (F.col("run_seq") <= 3)), runs.where("run_seq <= 3")) == 3
+    assert P.merge_new_dumps(tables, snaps.where(~held_back), runs) == 2
+    # The first run's late row brings an object that has gone since.
+    assert P.merge_new_dumps(tables, snaps, runs) == 1 and P.merge_new_dumps(tables, snaps, runs) == 0
+    assert rows_of(tables.read("object_catalog").collect()) == rows_of(D.upsert_objects(None, snaps, 5).collect())
+
+
 @pytest.mark.parametrize("cut_hours", [[], [2], [1, 3], [2, 4, 6], [0, 1, 2, 3, 4, 5, 6, 7, 8]])
 def test_incremental_history_equals_full_history(spark, cut_hours):
     """Stops anywhere, late rows for recorded runs and reruns all end in the full history."""

@@ -22,6 +22,7 @@ from tracklake.config import prepare_session, shared_dir
 from tracklake.operators import audit as A
 from tracklake.operators import catalogs as C
 from tracklake.sinks.staging import stage, stage_once
+from tracklake.sinks.tables import TableSet, default_root
 from tracklake.sources.landed import read_landed, table_path
 from tracklake.sources.warehouse import Warehouse, read_table
 
@@ -62,8 +63,14 @@ def project_group_map(spark: SparkSession, folder: str) -> DataFrame:
     return C.group_map(groups(spark, folder))
 
 
-def catalog_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Check of every distinct catalog: ok, and the first reason it is unusable."""
+def catalog_check(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """Check of every distinct catalog: ok, and the first reason it is unusable.
+
+    Unusable catalogs go with their raw body to the table
+    ``catalog_quarantine`` in the folder ``tables``.
+    """
+    published = TableSet(spark, tables or default_root(spark, "status_catalogs", folder))
+    published.commit(replace={"catalog_quarantine": catalog_quarantine(spark, folder)})
     return C.check_catalogs(decoded(spark, folder))
 
 
@@ -141,8 +148,8 @@ def audit_failures(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def status_audit(spark: SparkSession, folder: str, settings_location: str | Warehouse | None = None) -> DataFrame:
-    """Live Epic statuses not covered by an order in the settings, per date and setting type."""
+def mismatches(spark: SparkSession, folder: str, settings_location: str | Warehouse | None = None) -> DataFrame:
+    """Live Epic statuses not covered by an order in the settings, per date and setting type; nothing is published."""
     observed = _observed(spark, folder).join(
         audit_failures(spark, folder).select("run_date", "setting_type").distinct(),
         ["run_date", "setting_type"],
@@ -152,6 +159,29 @@ def status_audit(spark: SparkSession, folder: str, settings_location: str | Ware
     return A.exclude_status(gaps, A.CLARIFYING_STATUS).select("run_date", "setting_type", "status_name")
 
 
+def status_audit(
+    spark: SparkSession,
+    folder: str,
+    settings_location: str | Warehouse | None = None,
+    tables: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Audit the settings sheet, publish the outcome, and return the mismatches.
+
+    One commit replaces the tables ``status_audit`` (the mismatches) and
+    ``audit_failures`` (the dates and groups that couldn't be audited, with
+    the reason) in the folder ``tables``.  Then each date with mismatches gets
+    its report below ``out_dir``, which the table ``audit_reports`` lists.
+    """
+    published = TableSet(spark, tables or default_root(spark, "status_audit", folder))
+    published.commit(
+        replace={"status_audit": mismatches(spark, folder, settings_location), "audit_failures": audit_failures(spark, folder)}
+    )
+    audit = published.read("status_audit")
+    published.commit(replace={"audit_reports": _export(audit, out_dir)})
+    return audit
+
+
 def _counts(spark, folder, audit):
     dates = decoded(spark, folder).select("run_date").distinct()
     per_date = audit.groupBy("run_date").agg(F.count(F.lit(1)).alias("mismatches"))
@@ -162,13 +192,13 @@ def _counts(spark, folder, audit):
 
 def mismatch_count(spark: SparkSession, folder: str, settings_location: str | Warehouse | None = None) -> DataFrame:
     """Mismatches per run date with catalogs, duplicates included, 0 when clean."""
-    return _counts(spark, folder, status_audit(spark, folder, settings_location))
+    return _counts(spark, folder, mismatches(spark, folder, settings_location))
 
 
 def audit_by_group(spark: SparkSession, folder: str, settings_location: str | Warehouse | None = None) -> DataFrame:
     """Mismatches and distinct missing statuses per run date and setting type."""
     return (
-        status_audit(spark, folder, settings_location)
+        mismatches(spark, folder, settings_location)
         .groupBy("run_date", "setting_type")
         .agg(
             F.count(F.lit(1)).alias("mismatches"),
@@ -195,8 +225,12 @@ def report_export(
     date with mismatches; a clean date gets no folder, so no older report
     can look current.
     """
-    audit = stage(status_audit(spark, folder, settings_location), "status_audit")
-    run_dir = f"{(out_dir or shared_dir(spark) + '/reports').rstrip('/')}/status_audit-{uuid.uuid4().hex}"
+    return _export(stage(mismatches(spark, folder, settings_location), "status_audit"), out_dir, subject, body)
+
+
+def _export(audit: DataFrame, out_dir: str | None, subject: str = DEFAULT_SUBJECT, body: str = DEFAULT_BODY) -> DataFrame:
+    root = out_dir or f"{shared_dir(audit.sparkSession)}/reports"
+    run_dir = f"{root.rstrip('/')}/status_audit-{uuid.uuid4().hex}"
     # Status names that differ only in their spaces are what the audit finds, so none are trimmed.
     (
         audit.select("run_date", "status_name", "setting_type")
@@ -239,7 +273,7 @@ def stale_settings(
 
 def status_settings_fixes(spark: SparkSession, folder: str, settings_location: str | Warehouse | None = None) -> DataFrame:
     """What to correct in the settings sheet for every status that the audit reports."""
-    return A.sheet_fixes(status_audit(spark, folder, settings_location), settings(spark, folder, settings_location))
+    return A.sheet_fixes(mismatches(spark, folder, settings_location), settings(spark, folder, settings_location))
 
 
 def settings_duplicate_keys(spark: SparkSession, folder: str, settings_location: str | Warehouse | None = None) -> DataFrame:

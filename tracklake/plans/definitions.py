@@ -23,7 +23,8 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from tracklake.config import prepare_session, shared_dir
 from tracklake.operators import definitions as D
-from tracklake.sinks.staging import exists, stage, stage_once
+from tracklake.sinks.staging import exists, stage_once
+from tracklake.sinks.tables import TableSet, default_root
 from tracklake.sources.landed import read_landed, table_path
 
 HISTORY_SCHEMA = StructType(
@@ -68,9 +69,16 @@ def history(spark: SparkSession, folder: str) -> DataFrame:
     return stage_once(spark, "definition_history", _sources(folder), lambda: D.changes(snapshots, runs))
 
 
-def definition_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Objects added, changed or dropped between consecutive dump runs, appended to a history table."""
-    return history(spark, folder)
+def definition_history(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Objects added, changed or dropped between consecutive dump runs: the history table, brought up to date.
+
+    The table lies in ``state_dir``, by default a folder named for the source
+    in the shared one, where later calls find it and add what is new.
+    """
+    snapshots, runs = _inputs(spark, folder)
+    state_dir = state_dir or default_root(spark, "definition_history", folder)
+    extend_history(spark, snapshots, runs, state_dir)
+    return read_history_table(spark, state_dir)
 
 
 def definition_as_of(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
@@ -117,36 +125,38 @@ def table_column_changes(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ object catalog
 
 
-def object_catalog_upsert(spark: SparkSession, folder: str, runs_per_merge: int = 8) -> DataFrame:
-    """One row per object ever seen, built by merging the dumps into the catalog in run order.
+def merge_new_dumps(tables: TableSet, snapshots: DataFrame, runs: DataFrame) -> int:
+    """Merge the dumps not merged yet into the object catalog; return how many there were.
+
+    The commit notes how many rows each merged run had.  Late rows of a
+    merged run change its number; they are merged with the new runs, because
+    merging a run again adds what is missing and changes nothing else.
+    """
+    merged = {int(run): rows for run, rows in tables.notes().get("merged", {}).items()}
+    landed = {r.run_seq: 0 for r in runs.select("run_seq").collect()}
+    landed |= {r.run_seq: r["count"] for r in snapshots.groupBy("run_seq").count().collect()}
+    new = sorted(run for run, rows in landed.items() if merged.get(run) != rows)
+    last = _final_run(runs)
+    if not new or last is None:
+        return 0
+    if len(new) < len(landed):
+        snapshots = snapshots.where(F.col("run_seq").isin(new))
+    catalog = D.upsert_objects(tables.read("object_catalog"), snapshots, last)
+    tables.commit(replace={"object_catalog": catalog}, notes={"merged": landed})
+    return len(new)
+
+
+def object_catalog_upsert(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """One row per warehouse object ever seen: the table ``object_catalog`` in the folder ``tables``, brought up to date.
 
-    Each merge takes the next ``runs_per_merge`` dump runs (one run at a
-    time with 1, the way a deployment merges each dump as it lands) and
-    upserts them by object_id; the catalog is landed after every merge, so
-    lineage stays one merge deep.  Any grouping of runs gives the same
-    catalog.
+    A call reads the dumps that landed since the last one and merges them by
+    object id.
     """
     snapshots, runs = _inputs(spark, folder)
-    run_list = [int(r["run_seq"]) for r in runs.select("run_seq").orderBy("run_seq").collect()]
-    if not run_list:
-        return spark.createDataFrame(
-            [], "object_id string, object_type string, first_run int, last_run int, definition string, dropped boolean"
-        )
-    catalog = None
-    step = max(1, runs_per_merge)
-    starts = list(range(0, len(run_list), step))
-    for n, i in enumerate(starts):
-        chunk = run_list[i : i + step]
-        # Ranges rather than lists of runs, open at both ends, so snapshot rows of a
-        # run the runs table lacks are merged too.
-        cond = F.lit(True)
-        if n > 0:
-            cond = cond & (F.col("run_seq") > F.lit(run_list[i - 1]))
-        if n < len(starts) - 1:
-            cond = cond & (F.col("run_seq") <= F.lit(chunk[-1]))
-        catalog = stage(D.upsert_objects(catalog, snapshots.where(cond), chunk[-1]), "object_catalog")
-    # Objects the last merge did not touch were marked against an earlier run; mark them against the last one.
-    return catalog.withColumn("dropped", F.col("last_run") < F.lit(run_list[-1]))
+    kept = TableSet(spark, tables or default_root(spark, "object_catalog", folder))
+    merge_new_dumps(kept, snapshots, runs)
+    found = kept.read("object_catalog")
+    return found if found is not None else D.upsert_objects(None, snapshots.limit(0), 0)
 
 
 # ------------------------------------------------------- incremental history
@@ -221,6 +231,8 @@ def extend_history(
     (
         D.changes(snapshots, runs, only_runs=redo)
         .withColumn("batch_id", F.lit(batch_id))
+        # A run's changes in few files, however many tasks found them.
+        .repartition("run_seq", F.pmod(F.hash("object_id"), F.lit(4)))
         .write.mode("append")
         .partitionBy("batch_id", "run_seq")
         .parquet(f"{state_dir}/history")
