@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-LANDED = ["search_pages", "status_catalogs", "project_groups", "status_settings", "task_failures", "ddl_snapshots", "backup_runs"]
+LANDED = ["search_pages", "issue_changelog", "status_catalogs", "project_groups", "status_settings", "task_failures", "ddl_snapshots", "backup_runs"]
 
 
 @pytest.fixture(scope="session")

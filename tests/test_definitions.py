@@ -27,6 +27,7 @@ CASES = [
     ("object_churn_top", P.object_churn_top, P.OBJECT_CHURN_TOP_SQL),
     ("snapshot_run_check", P.snapshot_run_check, P.SNAPSHOT_RUN_CHECK_SQL),
     ("table_column_changes", P.table_column_changes, P.TABLE_COLUMN_CHANGES_SQL),
+    ("schema_restore", P.schema_restore, P.SCHEMA_RESTORE_SQL),
 ]
 
 
@@ -212,3 +213,16 @@ def test_column_changes_of_hand_written_dumps(spark):
         (5, "core.t", "flag", "added", None, ""), (5, "core.t", "name", "retyped", "text ", "text"),
         (7, "core.t", "flag", "dropped", "", None), (7, "core.t", "id", "dropped", "bigint", None), (7, "core.t", "name", "dropped", "text", None),
     ])
+
+
+def test_restore_scripts_hold_definitions_in_order(spark, tmp_path):
+    snaps, runs = _tables(spark, [
+        _snap(1, "core.b", "create table b"), _snap(2, "core.b", None), _snap(2, "core.a", "create view a;\n", typ="view"),
+        _snap(2, "core.c", None), _snap(2, "mart.x", "create index x", typ="index"), _snap(3, "core.new", "create table new"),
+    ], 2)
+    snaps.write.parquet(f"{tmp_path}/in/ddl_snapshots.parquet")
+    runs.write.parquet(f"{tmp_path}/in/backup_runs.parquet")
+    got = P.schema_restore(spark, f"{tmp_path}/in", out_dir=f"{tmp_path}/out").select("schema_name", "script_pos", "object_id", "source_run")
+    assert rows_of(got.collect()) == rows_of([("core", 1, "core.b", 1), ("core", 2, "core.c", None), ("core", 3, "core.a", 2), ("mart", 1, "mart.x", 2)])
+    scripts = {p.parent.name: p.read_text() for p in tmp_path.glob("out/*/*/*.txt")}
+    assert scripts == {"schema_name=core": "create table b;\ncreate view a;\n\n", "schema_name=mart": "create index x;\n"}

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklake.operators.positions import number_rows
+
 HISTORY_COLUMNS = ["run_seq", "object_id", "change", "old_definition", "new_definition"]
 
 
@@ -289,3 +291,34 @@ def column_changes(snapshots: DataFrame) -> DataFrame:
     return parsed.select("*", names.alias("column_name")).where(~old.eqNullSafe(new)).select(
         "run_seq", "object_id", "column_name", change.alias("change"), old.alias("old_type"), new.alias("new_type")
     )
+
+
+# The order in which a restore script creates its objects.
+RESTORE_ORDER = ("table", "function", "view", "index")
+
+
+def restore(snapshots: DataFrame, run_seq: int) -> DataFrame:
+    """The objects of a dump in the order to create them again, per schema.
+
+    An object without a text in the dump takes its last one from an earlier
+    dump, as ``source_run`` tells.
+    """
+    current = distinct_snapshots(snapshots.where(F.col("run_seq") == run_seq))
+    lost = current.where("definition IS NULL").select("object_id")
+    earlier = (
+        snapshots.where((F.col("run_seq") < run_seq) & F.col("definition").isNotNull()).join(lost, "object_id", "left_semi")
+        .groupBy("object_id").agg(F.max_by(F.struct("definition", "run_seq"), "run_seq").alias("_old"))
+    )
+    kind = F.array_position(F.array(*map(F.lit, RESTORE_ORDER)), F.col("object_type"))
+    rows = current.join(earlier, "object_id", "left").select(
+        schema_name(F.col("object_id")).alias("schema_name"), "object_id", "object_type",
+        F.coalesce("definition", "_old.definition").alias("definition"),
+        F.when(F.col("definition").isNotNull(), F.lit(run_seq)).otherwise(F.col("_old.run_seq")).alias("source_run"),
+        F.when(kind > 0, kind).otherwise(len(RESTORE_ORDER) + 1).alias("_kind"),
+    )
+    # Ids that begin alike are ordered by one task, not a whole schema.
+    placed = number_rows(
+        rows, by=["schema_name"], order=[("_kind", True), ("object_id", True)],
+        buckets=[(F.col("_kind"), True), (F.substring("object_id", 1, 12), True)], out="script_pos",
+    )
+    return placed.select("schema_name", "script_pos", "object_id", "object_type", "definition", "source_run")

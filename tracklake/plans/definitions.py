@@ -23,7 +23,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from tracklake.config import prepare_session, shared_dir
 from tracklake.operators import definitions as D
-from tracklake.sinks.staging import exists, stage_once
+from tracklake.sinks.staging import exists, stage, stage_once
 from tracklake.sinks.tables import TableSet, default_root
 from tracklake.sources.landed import read_landed, table_path
 
@@ -122,6 +122,26 @@ def table_column_changes(spark: SparkSession, folder: str) -> DataFrame:
     return D.column_changes(snapshots)
 
 
+def schema_restore(spark: SparkSession, folder: str, run_seq: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write a script per warehouse schema that creates its objects again, and return what the scripts hold.
+
+    The objects are those of dump ``run_seq``, by default the last successful
+    one that isn't empty.  Each schema's script is the one file in its
+    ``schema_name=...`` folder below a new folder in ``out_dir``.
+    """
+    snapshots, runs = _inputs(spark, folder)
+    if run_seq is None:
+        good = runs.where("state = 'success'").join(snapshots.select("run_seq"), "run_seq", "left_semi")
+        run_seq = _final_run(good) or 0
+    rows = stage(D.restore(snapshots, run_seq), "schema-restore")
+    text = F.col("definition")
+    statement = F.when(F.endswith(F.rtrim(text, F.lit(" \r\n")), F.lit(";")), text).otherwise(F.concat(text, F.lit(";")))
+    scripts = rows.where(text.isNotNull()).repartition("schema_name").sortWithinPartitions("schema_name", "script_pos")
+    target = f"{(out_dir or shared_dir(spark) + '/restore').rstrip('/')}/run-{run_seq}-{uuid.uuid4().hex}"
+    scripts.select("schema_name", statement.alias("value")).write.partitionBy("schema_name").text(target)
+    return rows
+
+
 # ------------------------------------------------------------ object catalog
 
 
@@ -383,3 +403,19 @@ SELECT run_seq, object_id, column_name,
        old.type AS old_type, new.type AS new_type
 FROM new FULL JOIN old USING (object_id, run_seq, column_name) WHERE old.type IS DISTINCT FROM new.type
 """
+
+SCHEMA_RESTORE_SQL = """
+WITH snap AS (SELECT DISTINCT run_seq, object_id, object_type, definition FROM ddl_snapshots),
+chosen AS (SELECT max(run_seq) AS run FROM backup_runs WHERE state = 'success' AND run_seq IN (SELECT run_seq FROM snap)),
+found AS (
+    SELECT s.object_id, s.object_type, e.definition, e.run_seq AS source_run
+    FROM chosen JOIN snap s ON s.run_seq = run
+    LEFT JOIN snap e ON e.object_id = s.object_id AND e.run_seq <= run AND e.definition IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY s.object_id ORDER BY e.run_seq DESC NULLS LAST) = 1
+)
+SELECT split_part(object_id, '.', 1) AS schema_name,
+       row_number() OVER (PARTITION BY split_part(object_id, '.', 1)
+                          ORDER BY coalesce(nullif(list_position(['table', 'function', 'view', 'index'], object_type), 0), 5), object_id) AS script_pos,
+       object_id, object_type, definition, source_run
+FROM found
+"""

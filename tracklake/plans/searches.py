@@ -365,11 +365,8 @@ def _queue_with_runs(spark, folder):
     return queue(spark, folder).join(run_starts(spark, folder), "search_id")
 
 
-def work_queue_latest(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
-    """Publish, per jql, the queue of its latest run that the work queue does not fail.
-
-    The table ``work_queue_latest`` in the folder ``tables`` is replaced once
-    the whole result is computed.
+def latest_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Per jql, the queue of its latest run that the work queue does not fail.
 
     The latest run is chosen among all kept runs, so a clean run whose
     queue is empty supersedes older runs and publishes no rows.
@@ -378,8 +375,17 @@ def work_queue_latest(spark: SparkSession, folder: str, tables: str | None = Non
     latest = kept_runs.groupBy("jql").agg(
         F.max_by("search_id", F.struct("run_at", "search_id")).alias("search_id")
     )
+    return queue(spark, folder).join(latest, "search_id").select("jql", *W.QUEUE_COLUMNS)
+
+
+def work_queue_latest(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """Publish each jql's latest queue, the table that reports read.
+
+    The table ``work_queue_latest`` in the folder ``tables`` is replaced once
+    the whole result is computed.
+    """
     published = TableSet(spark, tables or default_root(spark, "work_queue_latest", folder))
-    published.commit(replace={"work_queue_latest": queue(spark, folder).join(latest, "search_id").select("jql", *W.QUEUE_COLUMNS)})
+    published.commit(replace={"work_queue_latest": latest_queue(spark, folder)})
     return published.read("work_queue_latest")
 
 

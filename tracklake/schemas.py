@@ -77,7 +77,19 @@ BACKUP_RUNS = _struct(
     ("state", StringType()),
 )
 
+ISSUE_CHANGELOG = _struct(
+    ("change_id", LongType()),
+    ("project_key", StringType()),
+    ("issue_key", StringType()),
+    ("issue_type", StringType()),
+    ("changed_at", TimestampType()),
+    ("field", StringType()),
+    ("from_value", StringType()),
+    ("to_value", StringType()),
+)
+
 TABLES = {
+    "issue_changelog": ISSUE_CHANGELOG,
     "search_pages": SEARCH_PAGES,
     "status_catalogs": STATUS_CATALOGS,
     "project_groups": PROJECT_GROUPS,
