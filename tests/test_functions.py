@@ -19,9 +19,9 @@ def _apply(spark, texts, function):
 
 def test_json_must_be_one_whole_value(spark):
     prepare_session(spark)
-    texts = ['{"a": 1}', ' [1, 2] ', '{"a": 1, "a": 2}', "null", '{"a": 1}<html>502</html>', "{}] x", "1, 2", "1, 0", '{"a"', "", None]
+    texts = ['{"a": 1}', ' [1, 2] ', '{"a": 1, "a": 2}', "null", '{"a": 1}<html>502</html>', "{}] x", '{"a": 1},0]<html>', "1, 2", "1, 0", '{"a"', "", None]
     got = _apply(spark, texts, lambda t: J.parse(t).isNotNull())
-    assert got == [True] * 4 + [False] * 7
+    assert got == [True] * 4 + [False] * 8
 
 
 @pytest.mark.parametrize(

@@ -17,10 +17,11 @@ def parse(body: Column) -> Column:
 
     The parser stops at the end of the first value and ignores what follows,
     so the body is parsed as the first of two array elements: the second is
-    only found when the body is one value and nothing more.
+    only found when the body is one value and nothing more.  It is the body's
+    own digest, which no body can hold.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
-    whole = (F.try_variant_get(pair, "$[1]", "string") == "0") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), F.md5(body), F.lit('"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == F.md5(body)) & F.try_variant_get(pair, "$[2]", "variant").isNull()
     return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
