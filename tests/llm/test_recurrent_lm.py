@@ -46,7 +46,7 @@ def test_documents_outside_the_sample_teach_word_order(spark):
     order = ["one", "two", "three", "four", "five", "six"] * 500
     docs = spark.createDataFrame([(i, " ".join(order[i % 6 :])) for i in range(64)], "doc_id long, text string")
     known = R.vocabulary(R.count_words(docs, "text"))
-    model = R.train(docs, known, sample_docs=0)
+    model = R.train(R.encode_texts(docs, known), known, sample_docs=0)
     known.prepare()
     symbols, _, _ = known.look_up([w.encode() for w in order])
     # Word counts alone give each of the six words a sixth.

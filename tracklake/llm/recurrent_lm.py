@@ -45,15 +45,19 @@ COMMON_WORDS = 1 << 18
 # Expected number of documents that the first recurrent weights are trained on.
 SAMPLE_DOCS = 2500
 # Learning rate of each round over all training documents.
-ROUND_RATES = (0.003, 0.001)
+ROUND_RATES = (0.005, 0.0017)
+# Most lanes that a round trains together; wide steps cost less for each token.
+ROUND_LANES = 256
+# Tokens that each lane should have, so that a small part is still updated often.
+LANE_TOKENS = 2048
 # Tokens that a task lays out at once in a round; a longer text is alone.
 ROUND_TOKENS = 2_000_000
 # Tasks that add up the partitions' weights, so the driver gets few of them.
 MERGES = 16
 LANES = 512
 WINDOW = 64
-# Texts scored together; more of them fill the lanes beside a long text.
-SCORED_BYTES = 24 << 20
+# Symbols scored together, two bytes each; more of them fill the lanes beside a long text.
+SCORED_BYTES = 8 << 20
 # Distinct words that a task counts before it passes the counts on.
 HELD_WORDS = 400_000
 
@@ -151,7 +155,14 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     The driver gets the COMMON_WORDS most frequent words and one row per
     form, however large the corpus is.
     """
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).select("word", "n", "form").toArrow()
+    # Eight ranges of counts to a doubling tell which words can be among the most frequent.
+    size = F.floor(8 * F.log2("n"))
+    least = held = 0
+    for r in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        least, held = r["size"], held + r["count"]
+        if held >= COMMON_WORDS:
+            break
+    common = counts.where(size >= least).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).select("word", "n", "form").toArrow()
     n, forms = common["n"].to_numpy().astype(np.int64), common["form"].to_numpy().astype(np.int64)
     form_tokens, form_words = np.zeros(FORMS), np.zeros(FORMS)
     for r in counts.groupBy("form").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
@@ -163,23 +174,35 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 class Lanes:
-    """Symbol sequences laid end to end in lanes of about equal length."""
-
-    def __init__(self, texts: list[np.ndarray], lanes: int):
-        lanes = max(1, min(lanes, len(texts)))
-        filled = [(0, i) for i in range(lanes)]
-        held: list[list[int]] = [[] for _ in range(lanes)]
-        for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
-            size, lane = heapq.heappop(filled)
-            held[lane].append(i)
-            heapq.heappush(filled, (size + len(texts[i]), lane))
-        held.sort(key=lambda ids: -sum(len(texts[i]) for i in ids))
-        order = [i for ids in held for i in ids]
+    """Symbol sequences laid end to end in lanes of about equal length.
+
+    Whole texts keep to one lane each.  With ``even`` the lanes are equal
+    cuts of one stream, so a long text runs on in the next lane, where it
+    starts from an empty state: no lane waits for it.
+    """
+
+    def __init__(self, texts: list[np.ndarray], lanes: int, even: bool = False):
+        if even:
+            order = list(range(len(texts)))
+        else:
+            lanes = max(1, min(lanes, len(texts)))
+            filled = [(0, i) for i in range(lanes)]
+            held: list[list[int]] = [[] for _ in range(lanes)]
+            for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
+                size, lane = heapq.heappop(filled)
+                held[lane].append(i)
+                heapq.heappush(filled, (size + len(texts[i]), lane))
+            held.sort(key=lambda ids: -sum(len(texts[i]) for i in ids))
+            order = [i for ids in held for i in ids]
         self.targets = np.concatenate([texts[i] for i in order])
         self.owner = np.repeat(order, [len(texts[i]) for i in order])
         self.inputs = np.append(_START, self.targets[:-1])
         self.inputs[np.cumsum([0] + [len(texts[i]) for i in order[:-1]])] = _START
-        self.sizes = np.array([sum(len(texts[i]) for i in ids) for ids in held])
+        if even:
+            cuts = np.arange(lanes + 1) * len(self.targets) // lanes
+            self.sizes = np.sort(np.diff(cuts))[::-1]
+        else:
+            self.sizes = np.array([sum(len(texts[i]) for i in ids) for ids in held])
         self.starts = np.cumsum(self.sizes) - self.sizes
 
     def windows(self, steps: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -190,15 +213,6 @@ class Lanes:
             yield np.minimum(self.starts[:active] + at, len(self.targets) - 1), at < self.sizes[:active]
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
-
-
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
-
-
 class RecurrentModel:
     """A gated recurrent unit with a class-factored output, in numpy."""
 
@@ -224,83 +238,128 @@ class RecurrentModel:
         return cls({k: v.astype(np.float32) for k, v in made.items()})
 
     def run(self, inputs: np.ndarray, state: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """Advance all lanes over a window; return the states, steps x lanes x hidden."""
+        """Advance all lanes over a window; return the states, steps x lanes x hidden.
+
+        ``trace`` receives the gates and the new states of all steps, and what
+        the old states gave to the new ones.  Halved gate weights turn the
+        sigmoids into plain tangents.
+        """
+        steps, lanes = inputs.shape
         size = state.shape[1]
-        read, keep = self.w["read"][inputs], self.w["keep"]
-        states = np.empty((*inputs.shape, size), np.float32)
+        halves = np.float32([0.5, 0.5, 1])[:, None, None]
+        # One contiguous array each for the reset gate, the update gate and the new state.
+        read, keep = [np.stack(np.split(self.w[k], 3, axis=1)) * halves for k in ("read", "keep")]
+        read = [np.take(r, inputs, axis=0) for r in read]
+        states = np.empty((steps, lanes, size), np.float32)
         begins = inputs == _START
-        for t in range(len(inputs)):
-            if begins[t].any():
-                state = state * ~begins[t][:, None]
-            kept = state @ keep
-            gates = _sigmoid(read[t, :, : 2 * size] + kept[:, : 2 * size])
-            reset, update = gates[:, :size], gates[:, size:]
-            new = np.tanh(read[t, :, 2 * size :] + reset * kept[:, 2 * size :])
+        some = begins.any(axis=1).tolist()
+        held = 1 if trace is None else steps
+        kept, given = np.empty((3, held, lanes, size), np.float32), np.empty((held, lanes, size), np.float32)
+        for t in range(steps):
+            if some[t]:
+                state = np.where(begins[t][:, None], np.float32(0), state)
+            at = t % held
+            own = kept[:, at]
+            np.matmul(state, keep, out=own)
+            gates, (reset, update, new) = own[:2], own
+            reset += read[0][t]
+            update += read[1][t]
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
             if trace is not None:
-                trace.append((state, reset, update, new, kept[:, 2 * size :]))
-            state = new + update * (state - new)
-            states[t] = state
+                given[at] = new
+            new *= reset
+            new += read[2][t]
+            np.tanh(new, out=new)
+            state = np.subtract(state, new, out=states[t])
+            state *= update
+            state += new
+        if trace is not None:
+            trace += [*kept, given]
         return states
 
     def predict(self, states: np.ndarray, targets: np.ndarray, slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Return each target's log-probability, and the states' slopes if asked."""
+        """Return each target's log-probability, and the states' slopes if asked.
+
+        The probability is normalised over the classes, then over the words of
+        the target's class.
+        """
+        kind = np.where(targets < _HEAD, targets // CLASS_WORDS, targets - _HEAD + CLASSES).astype(np.int16)
+        order = np.argsort(kind, kind="stable")
+        states, kind, word = np.take(states, order, axis=0), kind[order], targets[order] % CLASS_WORDS
         rows = np.arange(len(targets))
-        kind = np.where(targets < _HEAD, targets // CLASS_WORDS, targets - _HEAD + CLASSES)
-        logs = _log_softmax(states @ self.w["class"] + self.w["class_bias"])
-        out = logs[rows, kind]
         back = None
-        if slopes is not None:
-            error = np.exp(logs)
-            error[rows, kind] -= 1
-            slopes["class"] = states.T @ error
-            slopes["class_bias"] = error.sum(0)
-            back = error @ self.w["class"].T
-            slopes["word"], slopes["word_bias"] = np.zeros_like(self.w["word"]), np.zeros_like(self.w["word_bias"])
-        order = np.argsort(kind.astype(np.int16), kind="stable")
-        ends = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-        for c in range(CLASSES):
-            at = order[ends[c] : ends[c + 1]]
-            if not len(at):
-                continue
-            own, word = states[at], targets[at] % CLASS_WORDS
-            logs = _log_softmax(own @ self.w["word"][c] + self.w["word_bias"][c])
-            out[at] += logs[np.arange(len(at)), word]
+
+        def normalise(own: np.ndarray, chosen: np.ndarray, weights: np.ndarray, bias: np.ndarray, name: str, at: int | slice) -> np.ndarray:
+            # The states lie between -1 and 1, so the exponentials can't overflow.
+            values = own @ weights
+            values += bias
+            found = values[rows[: len(own)], chosen]
+            sums = np.exp(values, out=values) @ np.ones(values.shape[1], np.float32)
             if slopes is not None:
-                error = np.exp(logs)
-                error[np.arange(len(at)), word] -= 1
-                slopes["word"][c], slopes["word_bias"][c] = own.T @ error, error.sum(0)
-                back[at] += error @ self.w["word"][c].T
+                values *= (1 / sums)[:, None]
+                values[rows[: len(own)], chosen] -= 1
+                slopes[name][at], slopes[name + "_bias"][at] = own.T @ values, np.ones(len(own), np.float32) @ values
+                return found - np.log(sums), values @ weights.T
+            return found - np.log(sums), None
+
+        if slopes is not None:
+            slopes |= {k: np.zeros_like(self.w[k]) for k in ("class", "class_bias", "word", "word_bias")}
+        logs, back = normalise(states, kind, self.w["class"], self.w["class_bias"], "class", slice(None))
+        ends = np.searchsorted(kind, np.arange(CLASSES + 1))
+        for c, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())):
+            if a < b:
+                own, more = normalise(states[a:b], word[a:b], self.w["word"][c], self.w["word_bias"][c], "word", c)
+                logs[a:b] += own
+                if back is not None:
+                    back[a:b] += more
+        out = np.empty_like(logs)
+        out[order] = logs
+        if back is not None:
+            back = np.take(back, np.argsort(order), axis=0)
         return out, back
 
     def slopes(self, inputs: np.ndarray, targets: np.ndarray, valid: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray, float]:
         """Backpropagate one window; return slopes, the last state and the loss."""
         trace: list = []
         states = self.run(inputs, state, trace)
+        reset, update, new, given = trace
         found: dict = {}
-        logs, back = self.predict(states[valid], targets[valid], found)
+        size = state.shape[1]
+        at = np.flatnonzero(valid)
+        logs, back = self.predict(np.take(states.reshape(-1, size), at, axis=0), targets[valid], found)
         above = np.zeros_like(states)
-        above[valid] = back
-        size, keep = state.shape[1], self.w["keep"]
-        read = np.empty((*inputs.shape, 3 * size), np.float32)
-        found["keep"] = np.zeros_like(keep)
-        carried = np.zeros_like(states[0])
+        above.reshape(-1, size)[at if len(at) < valid.size else slice(None)] = back
         begins = inputs == _START
+        before = np.concatenate([state[None], states[:-1]])
+        before[begins] = 0
+        # What a state's slope is multiplied by on its way into each gate.
+        to_new = (1 - update) * (1 - new * new)
+        to_reset = given * reset * (1 - reset)
+        to_update = (before - new) * update * (1 - update)
+        keep = np.stack(np.split(self.w["keep"], 3, axis=1)).transpose(0, 2, 1).copy()
+        kept = np.empty((3, *states.shape), np.float32)
+        carried = np.zeros_like(states[0])
         for t in range(len(inputs) - 1, -1, -1):
-            before, reset, update, new, kept = trace[t]
-            total = above[t] + carried
-            to_new = total * (1 - update) * (1 - new**2)
-            read[t, :, :size] = to_new * kept * reset * (1 - reset)
-            read[t, :, size : 2 * size] = total * (before - new) * update * (1 - update)
-            read[t, :, 2 * size :] = to_new
-            to_kept = read[t].copy()
-            to_kept[:, 2 * size :] *= reset
-            found["keep"] += before.T @ to_kept
-            carried = (total * update + to_kept @ keep.T) * ~begins[t][:, None]
+            total = above[t]
+            total += carried
+            own = kept[:, t]
+            to_new[t] *= total
+            np.multiply(to_new[t], to_reset[t], out=own[0])
+            np.multiply(total, to_update[t], out=own[1])
+            np.multiply(to_new[t], reset[t], out=own[2])
+            carried = (own @ keep).sum(0)
+            carried += total * update[t]
+            carried[begins[t]] = 0
+        flat = before.reshape(-1, size).T
+        found["keep"] = np.concatenate([flat @ k.reshape(-1, size) for k in kept], axis=1)
         found["read"] = np.zeros_like(self.w["read"])
-        order = np.argsort(inputs[valid].astype(np.int16), kind="stable")
-        symbols, firsts = np.unique(inputs[valid][order], return_index=True)
+        order = at[np.argsort(inputs[valid].astype(np.int16), kind="stable")]
+        symbols, firsts = np.unique(inputs.reshape(-1)[order], return_index=True)
         if len(symbols):
-            found["read"][symbols] = np.add.reduceat(read[valid][order], firsts)
+            sums = [np.add.reduceat(np.take(x.reshape(-1, size), order, axis=0), firsts) for x in (kept[0], kept[1], to_new)]
+            found["read"][symbols] = np.concatenate(sums, axis=1)
         return {k: v / max(1, len(logs)) for k, v in found.items()}, states[-1], float(-logs.mean()) if len(logs) else 0.0
 
     def fit(
@@ -313,7 +372,7 @@ class RecurrentModel:
         """
         if not texts:
             return
-        laid = Lanes(texts, lanes)
+        laid = Lanes(texts, max(1, min(lanes, sum(map(len, texts)) // steps)), even=True)
         windows = -(-int(laid.sizes[0]) // steps)
         epochs = max(epochs, -(-updates // windows))
         windows *= epochs
@@ -331,67 +390,16 @@ class RecurrentModel:
                     squares[k] += 0.01 * (slope**2 - squares[k])
                     self.w[k] -= pace * (means[k] / (1 - 0.9**done)) / (np.sqrt(squares[k] / (1 - 0.99**done)) + 1e-6)
 
-    def advance(self, inputs: np.ndarray, state: np.ndarray) -> np.ndarray:
-        """Do what :meth:`run` does for scoring, where no step is traced back.
-
-        Halved gate weights turn the sigmoids into plain tangents, and the
-        steps reuse their arrays.
-        """
-        size = state.shape[1]
-        halves = np.float32([0.5, 0.5, 1])[:, None, None]
-        # One contiguous array each for the reset gate, the update gate and the new state.
-        read, keep = [np.stack(np.split(self.w[k], 3, axis=1)) * halves for k in ("read", "keep")]
-        read = read[:, inputs]
-        states = np.empty((*inputs.shape, size), np.float32)
-        begins = inputs == _START
-        some = begins.any(axis=1).tolist()
-        kept = np.empty((3, inputs.shape[1], size), np.float32)
-        gates, (reset, update, new) = kept[:2], kept
-        for t in range(len(inputs)):
-            if some[t]:
-                state = state * ~begins[t][:, None]
-            np.matmul(state, keep, out=kept)
-            gates += read[:2, t]
-            np.tanh(gates, out=gates)
-            gates += 1
-            gates *= 0.5
-            new *= reset
-            new += read[2, t]
-            np.tanh(new, out=new)
-            state = np.subtract(state, new, out=states[t])
-            state *= update
-            state += new
-        return states
-
-    def log_likelihood(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Return each target's log-probability, normalised over classes, then words."""
-        kind = np.where(targets < _HEAD, targets // CLASS_WORDS, targets - _HEAD + CLASSES).astype(np.int16)
-        order = np.argsort(kind, kind="stable")
-        states, kind, word = states[order], kind[order], targets[order] % CLASS_WORDS
-        rows = np.arange(len(targets))
-        # The states lie between -1 and 1, so the exponentials can't overflow.
-        values = states @ self.w["class"] + self.w["class_bias"]
-        found = values[rows, kind]
-        sums = np.exp(values, out=values) @ np.ones(values.shape[1], np.float32)
-        ends = np.searchsorted(kind, np.arange(CLASSES + 1))
-        for c, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
-            values = states[a:b] @ self.w["word"][c] + self.w["word_bias"][c]
-            found[a:b] += values[rows[: b - a], word[a:b]]
-            sums[a:b] *= np.exp(values, out=values) @ np.ones(CLASS_WORDS, np.float32)
-        out = np.empty(len(targets), np.float32)
-        out[order] = found - np.log(sums)
-        return out
-
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Return each symbol sequence's natural log-probability."""
         laid = Lanes(texts, LANES)
         totals = np.zeros(len(texts))
         state = np.zeros((len(laid.sizes), self.w["keep"].shape[0]), np.float32)
         for places, valid in laid.windows(WINDOW):
-            states = self.advance(laid.inputs[places], state[: places.shape[1]])
+            states = self.run(laid.inputs[places], state[: places.shape[1]])
             state = states[-1]
             at = places[valid]
-            totals += np.bincount(laid.owner[at], self.log_likelihood(states[valid], laid.targets[at]), len(texts))
+            totals += np.bincount(laid.owner[at], self.predict(states[valid], laid.targets[at])[0], len(texts))
         return totals
 
 
@@ -411,17 +419,22 @@ def _train_round(encoded: DataFrame, weights: dict[str, np.ndarray], rate: float
         model = RecurrentModel({k: v.copy() for k, v in shipped.value.items()})
         texts: list[np.ndarray] = []
         size = total = 0
+
+        def fit(texts: list[np.ndarray], size: int) -> None:
+            lanes = min(ROUND_LANES, max(8, size // LANE_TOKENS))
+            model.fit(texts, epochs=1, updates=1, rate=rate, lanes=lanes)
+
         for batch in batches:
             for value in batch.column(0).to_pylist():
                 symbols = np.frombuffer(value, np.int16).astype(np.int32)
                 if texts and size + len(symbols) > ROUND_TOKENS:
-                    model.fit(texts, epochs=1, updates=1, rate=rate)
+                    fit(texts, size)
                     texts, size = [], 0
                 texts.append(symbols)
                 size += len(symbols)
                 total += len(symbols)
         if texts:
-            model.fit(texts, epochs=1, updates=1, rate=rate)
+            fit(texts, size)
             flat = np.concatenate([v.ravel() for v in model.w.values()]).astype(np.float64)
             yield row(TaskContext.get().partitionId(), total, flat * total)
 
@@ -443,8 +456,40 @@ def _train_round(encoded: DataFrame, weights: dict[str, np.ndarray], rate: float
     return {k: part.reshape(v.shape) for (k, v), part in zip(weights.items(), parts)}
 
 
-def train(docs: DataFrame, known: Vocabulary, id_col: str = "doc_id", text: str = "text", sample_docs: int = SAMPLE_DOCS) -> RecurrentModel:
-    """Train the recurrent weights on all documents.
+def encode_texts(docs: DataFrame, known: Vocabulary, training: Column | None = None, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """Write every text as symbols, beside what the counts alone say of it.
+
+    Returns id, learn (``training``, false where null; all rows by default),
+    n_tokens, n_known and base (common words' number and log10 counts), share
+    (log10 of the words' shares of their forms), rare (hashes of the other
+    words), symbols and _row, which tells repeated rows apart.
+    """
+    shipped = docs.sparkSession.sparkContext.broadcast(known)
+    by_form = np.log10(known.form_tokens + known.form_words + 1)
+
+    def encode(texts: list[bytes]) -> list:
+        known = shipped.value
+        if not hasattr(known, "rank"):
+            known.prepare()
+        rows = []
+        for text in texts:
+            words = tokens(text)
+            symbols, logs, places = known.look_up(words)
+            formed = np.flatnonzero(symbols >= _HEAD)
+            share = logs[formed].sum() - by_form[symbols[formed] - _HEAD].sum()
+            rare = _hashes([words[i] for i in places.tolist()])
+            rows.append((len(words), len(words) - len(places), logs.sum(), share, rare, symbols.astype(np.int16).tobytes()))
+        return list(zip(*rows))
+
+    learn = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
+    chosen = docs.select(F.col(id_col), F.col(text).alias("_text"), learn.alias("learn"))
+    fields = "n_tokens bigint, n_known bigint, base double, share double, rare array<bigint>, symbols binary"
+    made = map_texts(chosen, "_text", [id_col, "learn"], fields, encode)
+    return stage(made.withColumn("_row", F.monotonically_increasing_id()), "text-symbols")
+
+
+def train(encoded: DataFrame, known: Vocabulary, id_col: str = "doc_id", sample_docs: int = SAMPLE_DOCS) -> RecurrentModel:
+    """Train the recurrent weights on all encoded texts to learn from.
 
     About ``sample_docs`` of them, chosen by a hash, give the weights that the
     rounds over the whole corpus start from.
@@ -455,19 +500,11 @@ def train(docs: DataFrame, known: Vocabulary, id_col: str = "doc_id", text: str
     model = RecurrentModel.start(frequency)
     n_docs = known.counts[known.words.index(END)] if END in known.words else 0
     share = int(1_000_000 * sample_docs / max(1, n_docs)) + 1
-    shipped = docs.sparkSession.sparkContext.broadcast(known)
-
-    def encode(texts: list[bytes]) -> list:
-        known = shipped.value
-        if not hasattr(known, "rank"):
-            known.prepare()
-        return [[known.look_up(tokens(t))[0].astype(np.int16).tobytes() for t in texts]]
-
-    encoded = stage(map_texts(docs, text, [id_col], "symbols binary", encode), "training-symbols")
-    chosen = encoded.where(F.pmod(F.xxhash64(id_col, F.lit("language")), F.lit(1_000_000)) < share)
-    model.fit([np.frombuffer(r.symbols, np.int16).astype(np.int32) for r in chosen.orderBy(id_col).collect()])
+    learned = encoded.where("learn").select(id_col, "symbols")
+    chosen = learned.where(F.pmod(F.xxhash64(id_col, F.lit("language")), F.lit(1_000_000)) < share)
+    model.fit([np.frombuffer(r.symbols, np.int16).astype(np.int32) for r in chosen.orderBy(id_col, "symbols").collect()])
     for rate in ROUND_RATES:
-        model = RecurrentModel(_train_round(encoded, model.w, rate))
+        model = RecurrentModel(_train_round(learned, model.w, rate))
     return model
 
 
@@ -476,44 +513,31 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
 
     Returns id, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (smoothed unigram) and score (the model), both log10 of the
-    text's probability.  Null and empty texts are one end token.  Repeated
-    rows are each returned.  Without training rows both scores are defined:
-    every symbol is equally likely.
+    text's probability.  Null and empty texts are one end token, and a text of
+    any length is scored to its end.  Repeated rows are each returned.
+    Without training rows both scores are defined: every symbol is equally
+    likely.
     """
-    learned = docs.where(training)
-    counts = stage(count_words(learned, text), "word-counts")
+    counts = stage(count_words(docs.where(training), text), "word-counts")
     known = vocabulary(counts)
-    model = train(learned, known, id_col, text)
-    shipped = docs.sparkSession.sparkContext.broadcast((known, model.w))
-    by_form = np.log10(known.form_tokens + known.form_words + 1)
+    encoded = encode_texts(docs, known, training, id_col, text)
+    shipped = docs.sparkSession.sparkContext.broadcast(train(encoded, known, id_col).w)
 
     def run(texts: list[bytes]) -> list:
-        known, weights = shipped.value
-        if not hasattr(known, "rank"):
-            known.prepare()
-        sequences, rows = [], []
-        for text in texts:
-            words = tokens(text)
-            symbols, logs, places = known.look_up(words)
-            sequences.append(symbols)
-            by_name = symbols < _HEAD
-            shares = (logs - by_form[np.where(by_name, 0, symbols - _HEAD)])[~by_name].sum()
-            rows.append((len(words), len(words) - len(places), logs.sum(), shares, _hashes([words[i] for i in places.tolist()])))
-        scores = RecurrentModel(weights).score(sequences) / np.log(10)
-        n_tokens, n_known, base, shares, rare = zip(*rows)
-        return [n_tokens, n_known, base, scores + np.array(shares), rare]
-
-    fields = "n_tokens bigint, n_known bigint, base double, score double, rare array<bigint>"
-    scored = stage(map_texts(docs, text, [id_col], fields, run, SCORED_BYTES).withColumn("_row", F.monotonically_increasing_id()), "text-scores")
+        return [RecurrentModel(shipped.value).score([np.frombuffer(t, np.int16).astype(np.int32) for t in texts]) / np.log(10)]
+
+    kept = [id_col, "_row", "n_tokens", "n_known", "base", "share"]
+    scored = map_texts(encoded, "symbols", kept, "score double", run, SCORED_BYTES)
+    scored = stage(scored.withColumn("score", F.col("score") + F.col("share")), "text-scores")
     # A word that training never saw adds log10(0 + 1) = 0, so an inner join will do.
     found = (
-        scored.select("_row", F.explode("rare").alias("hash"))
+        encoded.select("_row", F.explode("rare").alias("hash"))
         .join(counts.select("hash", "n"), "hash")
         .groupBy("_row")
         .agg(F.sum(F.log10(F.col("n") + 1.0)).alias("_logs"), F.count("*").alias("_seen"))
     )
     logs, seen = F.coalesce("_logs", F.lit(0.0)), F.coalesce("_seen", F.lit(0))
-    return scored.drop("rare").join(found, "_row", "left").select(
+    return scored.join(found, "_row", "left").select(
         id_col,
         "n_tokens",
         (F.col("n_known") + seen).alias("n_known"),
