@@ -23,22 +23,31 @@ from tracklake.sinks.staging import stage
 def _key(docs: DataFrame) -> DataFrame:
     """Put a document's columns aside in ``_row`` and name it by ``_key``.
 
-    The key is the id with a hash of the text, so repeated or missing ids
-    don't confuse documents.  Documents with an id sort first.
+    The key is the id with hashes of the text and of the whole row, so
+    repeated or missing ids don't confuse documents, and only rows that are
+    equal throughout share a key.  Documents with an id sort first.
     """
-    key = F.struct(F.isnull("doc_id"), F.col("doc_id"), F.xxhash64("text"))
+    # Spark can't hash maps.
+    columns = [F.col(f"`{name}`") for name, kind in docs.dtypes if "map<" not in kind]
+    key = F.struct(F.isnull("doc_id"), F.col("doc_id"), F.xxhash64("text"), F.xxhash64(*columns))
     return docs.select(key.alias("_key"), "text", F.struct("*").alias("_row"))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, trained on the labels, rejects."""
+    """Drop the documents that the classifier, trained on the labels, rejects.
+
+    Null and empty texts are scored like any other; repeated rows share a fate.
+    """
     rules = quality_model.train(docs, tables.table(spark, sf_dir, "labels"))
-    scored = quality_model.score_texts(docs, rules, score="_quality")
-    return scored.where("_quality >= 0.5").drop("_quality")
+    scored = quality_model.score_texts(docs.select(F.struct("*").alias("_row"), "text"), rules)
+    return scored.where("score >= 0.5").select("_row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Of repeated rows one stays.  All null and empty texts are one group.
+    """
     keyed = _key(docs)
     groups = simhash.near_duplicates(keyed, "_key")
     first = groups.where("_key = component_id").select("_key").distinct()
@@ -46,7 +55,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that benchmark text makes up too much of."""
+    """Drop the documents that benchmark text makes up too much of.
+
+    Null and empty texts have no benchmark text and stay.
+    """
     keyed = _key(docs)
     found = decontamination.overlaps(keyed, tables.table(spark, sf_dir, "benchmark"), "_key")
     hit = found.where(decontamination.is_contaminated()).select("_key")

@@ -52,7 +52,16 @@ def test_run(spark, tables):
     assert {r.doc_id for r in rows} <= {None, *range(60)}
 
 
+def test_clashing_columns_and_one_id_in_two_sources(spark, tables):
+    folder, docs = tables
+    extra = docs.selectExpr("*", "1 AS score", "2 AS _quality", "'x' AS _row", "3 AS words")
+    assert C.keep_good_quality(spark, extra, folder).columns == extra.columns
+    twice = spark.createDataFrame([(1, _prose(1), s) for s in "abcab"], "doc_id long, text string, source string")
+    kept = [C.drop_near_duplicates(spark, twice.repartition(n), folder).collect() for n in (1, 2, 5)]
+    assert len(kept[0]) == 1 and kept[0] == kept[1] == kept[2]
+
+
 def test_empty_documents(spark, tables):
     folder, docs = tables
-    for _, apply in C.STAGES[:-1]:
+    for _, apply in C.STAGES:
         assert apply(spark, docs.limit(0), folder).count() == 0

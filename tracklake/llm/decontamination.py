@@ -100,8 +100,8 @@ def _hits(items: list[bytes], spans: list[int], table: np.ndarray | None) -> lis
                     "span": span,
                     "hash": value,
                     "at": i,
-                    "before": [w.decode() for w in items[max(0, i - reach) : i][::-1]],
-                    "after": [w.decode() for w in items[i : i + gram + reach]],
+                    "before": [w.decode(errors="replace") for w in items[max(0, i - reach) : i][::-1]],
+                    "after": [w.decode(errors="replace") for w in items[i : i + gram + reach]],
                 }
             )
     return found

@@ -241,6 +241,7 @@ def extract(pages: DataFrame, keep: list[str], html: str = "html") -> DataFrame:
 
     Character references are decoded and white space inside a block becomes
     one space.  A null or empty page, and one without an article, has empty
-    text.  Repeated rows are each returned.
+    text.  Repeated rows are each returned.  Bytes that aren't UTF-8 become
+    replacement characters.
     """
-    return map_texts(pages, html, keep, "text string", lambda texts: [[main_text(t.decode()) for t in texts]])
+    return map_texts(pages, html, keep, "text string", lambda texts: [[main_text(t.decode(errors="replace")) for t in texts]])

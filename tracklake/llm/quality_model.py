@@ -171,9 +171,11 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str
 def score_texts(docs: DataFrame, rules: Rules, text: str = "text", score: str = "score") -> DataFrame:
     """Add a text's probability of good quality to every row.
 
-    All columns are kept, and may have any names.  Null and empty texts are
+    All columns are kept, and may have any names; one named like ``score`` is
+    replaced.  Null and empty texts are
     scored by statistics that are all zero.
     """
-    rows = docs.select(F.struct("*").alias("_row"), F.col(text).alias("_text"))
+    others = [F.col(f"`{c}`") for c in docs.columns if c.lower() != score.lower()]
+    rows = docs.select(F.struct(*others).alias("_row"), F.col(text).alias("_text"))
     measured = map_texts(rows, "_text", ["_row"], MEASURES, _statistics)
     return measured.select("_row", rules.score().alias("_score")).select("_row.*", F.col("_score").alias(score))

@@ -128,7 +128,8 @@ def write_tokens(
 ) -> None:
     """Encode every text and write the token table to ``path``.
 
-    Null and empty texts hold the end id alone.  Null ids come first, and
+    Null and empty texts hold the end id alone, and bytes that aren't UTF-8
+    count as replacement characters.  Null ids come first, and
     repeated ids keep a fixed order by text.  No rows write an empty table.
     The tokenizer file is shipped to the tasks as bytes.
     """
@@ -156,8 +157,8 @@ def write_tokens(
             return pa.RecordBatch.from_pylist([row], schema=arrow)
 
         for batch in batches:
-            for name, value in zip(batch.column(0), batch.column(1)):
-                ids.append(np.append(encode(value.as_py() or ""), np.uint32(end_id)))
+            for name, value in zip(batch.column(0), batch.column(1).cast(pa.binary())):
+                ids.append(np.append(encode((value.as_py() or b"").decode(errors="replace")), np.uint32(end_id)))
                 names.append(name.as_py())
                 held += len(ids[-1])
                 if held >= SEGMENT_IDS:
