@@ -6,10 +6,12 @@ bits differ in at most ``d`` of their eight bytes, so they share at least
 ``8 - d`` bytes at the same position: the guaranteed minimum.
 
 A posting list per single positional byte would hold 1/256 of the corpus.
-The index terms therefore combine several positions of one half of the
-fingerprint: of ``8 - d`` shared bytes at least half, rounded up, fall into
-the same half, so some term made of that many positions is shared by every
-pair that counts.  For each pair that meets in a term the shared positional
+The index terms therefore combine several positions.  Up to three differing
+bytes always leave one of 14 sets of four positions untouched (a Steiner
+system: any three positions lie in exactly one of the sets, whose complement
+is a set as well).  For larger distances a term's positions come from one half
+of the fingerprint: of ``8 - d`` shared bytes at least half, rounded up, fall
+into the same half.  Either way every pair that counts shares a term.  For each pair that meets in a term the shared positional
 bytes are tallied, pairs below the minimum are dropped, and the rest is
 verified by its bit distance.  All of that is part of the join's condition:
 only verified links leave it, each once.
@@ -82,6 +84,8 @@ def _terms(max_bits: int) -> list[int]:
     """Byte masks of the index terms for a bit distance of 0 to 7."""
     if not 0 <= max_bits <= 7:
         raise ValueError("the byte index needs a bit distance of 0 to 7")
+    if max_bits <= 3:
+        return [_mask(c) for c in combinations(range(8), 4) if c[0] ^ c[1] ^ c[2] ^ c[3] == 0]
     size = (8 - max_bits + 1) // 2
     return [_mask(c) for half in (range(4), range(4, 8)) for c in combinations(half, size)]
 
@@ -136,4 +140,6 @@ def near_duplicates(
     all_named = first.join(named, "fingerprint", "left").select(
         "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
     )
+    # Read back, both sides of the last join are plain shuffles, so a fingerprint with many copies can be split.
+    all_named = stage(all_named, "named-fingerprints")
     return prints.join(all_named, "fingerprint").select(id_col, "fingerprint", "component_id")
