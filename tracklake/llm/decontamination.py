@@ -5,7 +5,9 @@ k-grams.  Two texts that share k + w - 1 consecutive words keep a common hash
 inside that span, so joining the kept hashes of the documents with those of
 the benchmark finds every shared span of that length.  Each hit carries the
 words around it; the match is extended over them word by word, which both
-verifies it and gives its extent.
+verifies it and gives its extent.  Hits of one text with equal words around
+them are stored and joined once, with the stretches where they stand, so a
+word or phrase repeated a million times stays one hit.
 
 The shared span that counts is ``window`` words, or a whole benchmark item
 where that is shorter.  Documents are winnowed once per distinct span length
@@ -36,7 +38,10 @@ SALTS = 16
 _FOLD = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 or 48 <= c <= 57 else 32 for c in range(256)
 )
-_HITS = "array<struct<span int, hash bigint, at int, before array<string>, after array<string>>>"
+_HITS = (
+    "array<struct<span int, hash bigint, nth int, runs array<struct<first int, last int>>,"
+    " before array<string>, after array<string>>>"
+)
 
 
 def words(text: bytes) -> list[bytes]:
@@ -84,9 +89,14 @@ def _slot(hashes: np.ndarray) -> np.ndarray:
 
 
 def _hits(items: list[bytes], spans: list[int], table: np.ndarray | None) -> list[dict]:
-    """Winnowed hashes of one text with the words that a shared span can reach."""
+    """Winnowed hashes of one text with the words that a shared span can reach.
+
+    ``runs`` are the stretches of places, from first to last, where a hit
+    stands.  Within a run the places are at most ``span`` apart, so whatever
+    shared span there is at each of them, together they leave no gap.
+    """
     hashes = _hash_words(items)
-    found = []
+    found: dict[tuple, dict] = {}
     for span in spans:
         kept, at, gram = winnow(hashes, span)
         if table is not None and len(kept):
@@ -95,16 +105,23 @@ def _hits(items: list[bytes], spans: list[int], table: np.ndarray | None) -> lis
             kept, at = kept[known], at[known]
         reach = span - gram
         for value, i in zip(kept.tolist(), at.tolist()):
-            found.append(
-                {
+            start, end = max(0, i - reach), i + gram + reach
+            key = span, i - start, b" ".join(items[start:end])
+            hit = found.get(key)
+            if hit is None:
+                found[key] = {
                     "span": span,
                     "hash": value,
-                    "at": i,
-                    "before": [w.decode(errors="replace") for w in items[max(0, i - reach) : i][::-1]],
-                    "after": [w.decode(errors="replace") for w in items[i : i + gram + reach]],
+                    "nth": len(found),
+                    "runs": [{"first": i, "last": i}],
+                    "before": [w.decode(errors="replace") for w in items[start:i][::-1]],
+                    "after": [w.decode(errors="replace") for w in items[i:end]],
                 }
-            )
-    return found
+            elif i - hit["runs"][-1]["last"] <= span:
+                hit["runs"][-1]["last"] = i
+            else:
+                hit["runs"].append({"first": i, "last": i})
+    return list(found.values())
 
 
 def _fingerprint_items(benchmark: DataFrame, item_id: str, text: str, window: int) -> DataFrame:
@@ -188,16 +205,26 @@ def overlaps(
         .withColumn("_left", _common(F.col("before"), F.col("_before")))
         .withColumn("_right", _common(F.col("after"), F.col("_after")))
         .where("_right >= least(span, {}) and _left + _right >= span".format(GRAM))
-        .select("_row", "item_id", F.struct((F.col("at") - F.col("_left")).alias("start"), (F.col("at") + F.col("_right")).alias("end")).alias("hit"))
+        .groupBy("_row", "nth")
+        .agg(F.max("_left").alias("left"), F.max("_right").alias("right"), F.collect_set(F.col("item_id").cast("string")).alias("items"))
     )
     per_row = matched.groupBy("_row").agg(
-        _covered(F.collect_set("hit")).alias("n_hit"),
-        F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"),
+        F.collect_list(F.struct("nth", "left", "right")).alias("reached"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+    )
+    # Every shared span at a place holds the place, so the widest reach to each side covers them all.
+    covered = F.flatten(
+        F.transform(
+            "reached",
+            lambda hit: F.transform(
+                F.get("runs", hit.nth), lambda run: F.struct((run.first - hit.left).alias("start"), (run.last + hit.right).alias("end"))
+            ),
+        )
     )
-    return scanned.select("_row", id_col, "n_words").join(per_row, "_row", "left").select(
+    return scanned.select("_row", id_col, "n_words", F.col("hits.runs").alias("runs")).join(per_row, "_row", "left").select(
         id_col,
         "n_words",
-        F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+        F.coalesce(_covered(covered), F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
     )
 
