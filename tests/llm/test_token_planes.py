@@ -12,7 +12,7 @@ from tracklake.llm import token_planes
 
 TEXTS = [
     "", None, " ", "  ", "a", " a", "a ", "a  b", "a \n b", "a\n b\n\n c", "it's 12 o'clock", "été 漢字 🙂", "x y  z",
-    "<|endoftext|> stays text", "a\0b c", "tab\t tab \t.", "# # #", "long " * 3000, "a \x1c b",
+    "<|endoftext|> begins", "a <|endoftext|> b<|endoftext|>c <|endoftext|>", "x <|endoftext|>y a <|endoftext|>y", "a\0b c", "tab\t tab \t.", "# # #", "long " * 3000, "a \x1c b",
 ]
 
 
@@ -28,7 +28,6 @@ def test_round_trip(spark, vocabulary, monkeypatch):
     path = tempfile.mkdtemp(prefix="tokens-") + "/table"
     token_planes.write_tokens(docs, path, vocabulary)
     plain = Tokenizer.from_file(vocabulary)
-    plain.encode_special_tokens = True
     expected, start = [], 0
     for i, text, _ in rows:
         ids = plain.encode(text or "", add_special_tokens=False).ids + [2]

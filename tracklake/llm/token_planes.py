@@ -52,14 +52,13 @@ class Encoder:
     space that no white space follows, so a text cut before each single space
     encodes piece by piece to the same ids.  Pieces not met before are joined
     and encoded together; the tokens that begin with a space tell them apart.
-    Where white space runs on after a space, the text is encoded whole.
+    Where white space runs on after a space, the text is encoded whole.  A
+    control token's name inside a text gets that token's id, as in a plain call.
     """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        # A control token's name inside a text is ordinary text.
-        self.tokenizer.encode_special_tokens = True
         # The byte-level alphabet writes a space as this letter.
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
