@@ -22,6 +22,7 @@ The corpus counts also give a plain unigram score as a baseline.
 from __future__ import annotations
 
 import heapq
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -218,6 +219,18 @@ class RecurrentModel:
 
     def __init__(self, weights: dict[str, np.ndarray]):
         self.w = weights
+        self.rooms: dict[str, np.ndarray] = {}
+
+    def room(self, name: str, *shape: int) -> np.ndarray:
+        """Return an array to write to, which the next call for ``name`` gives out again.
+
+        A window's arrays are large enough that the system would map and clear
+        fresh memory for each of them.
+        """
+        size = math.prod(shape)
+        if name not in self.rooms or self.rooms[name].size < size:
+            self.rooms[name] = np.empty(size, np.float32)
+        return self.rooms[name][:size].reshape(shape)
 
     @classmethod
     def start(cls, frequency: np.ndarray, hidden: int = HIDDEN, seed: int = 1) -> RecurrentModel:
@@ -240,6 +253,7 @@ class RecurrentModel:
     def run(self, inputs: np.ndarray, state: np.ndarray, trace: list | None = None) -> np.ndarray:
         """Advance all lanes over a window; return the states, steps x lanes x hidden.
 
+        The next call overwrites the states, so copy those to go on from.
         ``trace`` receives the gates and the new states of all steps, and what
         the old states gave to the new ones.  Halved gate weights turn the
         sigmoids into plain tangents.
@@ -249,12 +263,12 @@ class RecurrentModel:
         halves = np.float32([0.5, 0.5, 1])[:, None, None]
         # One contiguous array each for the reset gate, the update gate and the new state.
         read, keep = [np.stack(np.split(self.w[k], 3, axis=1)) * halves for k in ("read", "keep")]
-        read = [np.take(r, inputs, axis=0) for r in read]
-        states = np.empty((steps, lanes, size), np.float32)
+        read = [np.take(r, inputs, axis=0, out=self.room(f"read{i}", steps, lanes, size), mode="clip") for i, r in enumerate(read)]
+        states = self.room("states", steps, lanes, size)
         begins = inputs == _START
         some = begins.any(axis=1).tolist()
         held = 1 if trace is None else steps
-        kept, given = np.empty((3, held, lanes, size), np.float32), np.empty((held, lanes, size), np.float32)
+        kept, given = self.room("gates", 3, held, lanes, size), self.room("given", held, lanes, size)
         for t in range(steps):
             if some[t]:
                 state = np.where(begins[t][:, None], np.float32(0), state)
@@ -287,13 +301,14 @@ class RecurrentModel:
         """
         kind = np.where(targets < _HEAD, targets // CLASS_WORDS, targets - _HEAD + CLASSES).astype(np.int16)
         order = np.argsort(kind, kind="stable")
-        states, kind, word = np.take(states, order, axis=0), kind[order], targets[order] % CLASS_WORDS
+        states = np.take(states, order, axis=0, out=self.room("ordered", *states.shape), mode="clip")
+        kind, word = kind[order], targets[order] % CLASS_WORDS
         rows = np.arange(len(targets))
         back = None
 
         def normalise(own: np.ndarray, chosen: np.ndarray, weights: np.ndarray, bias: np.ndarray, name: str, at: int | slice) -> np.ndarray:
             # The states lie between -1 and 1, so the exponentials can't overflow.
-            values = own @ weights
+            values = np.matmul(own, weights, out=self.room("values", len(own), weights.shape[1]))
             values += bias
             found = values[rows[: len(own)], chosen]
             sums = np.exp(values, out=values) @ np.ones(values.shape[1], np.float32)
@@ -301,7 +316,7 @@ class RecurrentModel:
                 values *= (1 / sums)[:, None]
                 values[rows[: len(own)], chosen] -= 1
                 slopes[name][at], slopes[name + "_bias"][at] = own.T @ values, np.ones(len(own), np.float32) @ values
-                return found - np.log(sums), values @ weights.T
+                return found - np.log(sums), np.matmul(values, weights.T, out=self.room(f"{name} slopes", *own.shape))
             return found - np.log(sums), None
 
         if slopes is not None:
@@ -317,7 +332,9 @@ class RecurrentModel:
         out = np.empty_like(logs)
         out[order] = logs
         if back is not None:
-            back = np.take(back, np.argsort(order), axis=0)
+            place = np.empty_like(order)
+            place[order] = rows
+            back = np.take(back, place, axis=0, out=self.room("back", *back.shape), mode="clip")
         return out, back
 
     def slopes(self, inputs: np.ndarray, targets: np.ndarray, valid: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray, float]:
@@ -328,18 +345,29 @@ class RecurrentModel:
         found: dict = {}
         size = state.shape[1]
         at = np.flatnonzero(valid)
-        logs, back = self.predict(np.take(states.reshape(-1, size), at, axis=0), targets[valid], found)
-        above = np.zeros_like(states)
-        above.reshape(-1, size)[at if len(at) < valid.size else slice(None)] = back
+        rows = states.reshape(-1, size)
+        logs, back = self.predict(rows if len(at) == len(rows) else rows[at], targets[valid], found)
+        if len(at) == len(rows):
+            above = back.reshape(states.shape)
+        else:
+            above = np.zeros_like(states)
+            above.reshape(-1, size)[at] = back
         begins = inputs == _START
-        before = np.concatenate([state[None], states[:-1]])
+        before = np.concatenate([state[None], states[:-1]], out=self.room("before", *states.shape))
         before[begins] = 0
-        # What a state's slope is multiplied by on its way into each gate.
-        to_new = (1 - update) * (1 - new * new)
-        to_reset = given * reset * (1 - reset)
-        to_update = (before - new) * update * (1 - update)
+        # What a state's slope is multiplied by on its way into each gate:
+        # (1 - update) (1 - new^2), given reset (1 - reset) and (before - new) update (1 - update).
+        rest = np.subtract(1, update, out=self.room("rest", *states.shape))
+        to_update = np.subtract(before, new, out=self.room("to_update", *states.shape))
+        to_update *= update
+        to_update *= rest
+        to_new = np.multiply(new, new, out=new)
+        np.subtract(1, to_new, out=to_new)
+        to_new *= rest
+        to_reset = np.multiply(given, reset, out=given)
+        to_reset *= np.subtract(1, reset, out=rest)
         keep = np.stack(np.split(self.w["keep"], 3, axis=1)).transpose(0, 2, 1).copy()
-        kept = np.empty((3, *states.shape), np.float32)
+        kept = self.room("kept", 3, *states.shape)
         carried = np.zeros_like(states[0])
         for t in range(len(inputs) - 1, -1, -1):
             total = above[t]
@@ -358,9 +386,13 @@ class RecurrentModel:
         order = at[np.argsort(inputs[valid].astype(np.int16), kind="stable")]
         symbols, firsts = np.unique(inputs.reshape(-1)[order], return_index=True)
         if len(symbols):
-            sums = [np.add.reduceat(np.take(x.reshape(-1, size), order, axis=0), firsts) for x in (kept[0], kept[1], to_new)]
+            room = self.room("ordered", len(order), size)
+            sums = [
+                np.add.reduceat(np.take(x.reshape(-1, size), order, axis=0, out=room, mode="clip"), firsts)
+                for x in (kept[0], kept[1], to_new)
+            ]
             found["read"][symbols] = np.concatenate(sums, axis=1)
-        return {k: v / max(1, len(logs)) for k, v in found.items()}, states[-1], float(-logs.mean()) if len(logs) else 0.0
+        return {k: v / max(1, len(logs)) for k, v in found.items()}, states[-1].copy(), float(-logs.mean()) if len(logs) else 0.0
 
     def fit(
         self, texts: list[np.ndarray], epochs: int = 2, updates: int = 400, rate: float = 0.01, lanes: int = 96, steps: int = 32
@@ -397,7 +429,7 @@ class RecurrentModel:
         state = np.zeros((len(laid.sizes), self.w["keep"].shape[0]), np.float32)
         for places, valid in laid.windows(WINDOW):
             states = self.run(laid.inputs[places], state[: places.shape[1]])
-            state = states[-1]
+            state = states[-1].copy()
             at = places[valid]
             totals += np.bincount(laid.owner[at], self.predict(states[valid], laid.targets[at])[0], len(texts))
         return totals
