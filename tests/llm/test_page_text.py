@@ -2,6 +2,7 @@
 
 import time
 
+import numpy as np
 import pytest
 
 from tracklake.llm import page_text
@@ -36,6 +37,39 @@ def test_main_text(html, expected):
     assert page_text.main_text(html) == expected
 
 
+LONG = [
+    "The rain began on Monday, and by Tuesday night the river had risen above the old bridge; nobody had seen that before.",
+    "People carried what they could to the upper floors, while the fire brigade, short of boats, went from house to house.",
+    "On Thursday the water fell, slowly at first, and left mud, broken fences and a smell that stayed for weeks.",
+]
+STORY = "".join(f"<p>{2 * (text + ' ')}</p>" for text in LONG)
+TOLD = " ".join(f"{text} {text}" for text in LONG)
+REPLY = "<p>First, I disagree; second, you forget the dam. " + "It broke, as we all know, at night. " * 20 + "</p>"
+
+
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div class='story'>{}</div>"])
+@pytest.mark.parametrize(
+    "inside, expected",
+    [
+        (f"{STORY}<div id='comments'>{REPLY * 3}</div>", TOLD),
+        (f"{STORY}<section class='comments'><article>{REPLY}</article><article>{REPLY}</article></section>", TOLD),
+        (f"<div class='cookie-notice'>{REPLY * 3}</div>{STORY}", TOLD),
+        (f"{STORY}<div><p>Buy one, get one free, only today!</p></div>{STORY}", f"{TOLD} {TOLD}"),
+        (f"<h2>High water</h2>{STORY}<p>It rained.</p><table><tr><td>Monday<td>2 m</table><ul><li>mud</ul>{STORY}", f"High water {TOLD} It rained. Monday 2 m mud {TOLD}"),
+    ],
+)
+def test_what_belongs_to_the_article(around, inside, expected):
+    page = f"<nav><a href=x>Home</a></nav>{around.format(inside)}<footer>The end.</footer>"
+    assert page_text.main_text(page) == expected
+
+
+def test_path_ratios_decide_inside_the_article(monkeypatch):
+    page = f"<article>{STORY}<div><p>Buy one, get one free, only today!</p></div></article>"
+    assert page_text.main_text(page) == TOLD
+    monkeypatch.setattr(page_text, "_fused_ratios", lambda blocks: (np.ones(len(blocks)), np.ones(len(blocks))))
+    assert page_text.main_text(page) == f"{TOLD} Buy one, get one free, only today!"
+
+
 @pytest.mark.parametrize("html", ["<div>" * 30_000 + "end", "<p>" * 60_000, "</b></p>" * 60_000, "<a \"" * 20_000, "<!--" * 50_000, "<li>x" * 40_000, "&" * 100_000])
 def test_broken_markup_takes_linear_time(html):
     start = time.monotonic()

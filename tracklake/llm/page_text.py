@@ -6,14 +6,20 @@ blocks on the same few paths, while an article's paths carry long sentences.
 So the text length and the punctuation marks are added up per path and
 divided by the path's blocks, both ratios are smoothed over neighbouring
 blocks in page order and fused, and the blocks above a threshold mark the
-article.  Everything in the element around them belongs to it, headings and
-short lines included, except parts whose tag marks them as template.  A class,
-id or role that names template only lowers its blocks' ratios, since layouts
-name what stands beside the article on the article's own element, too.
-
-Links are content where their own path's ratios reach the threshold, or where
-the path also carries text of the article.  Other lists of links are menus,
-inside a marked article as well.
+article, which is the element around them.
+
+Inside the article, too, the path ratios decide.  A path that carries far less
+than the article's typical path, and no more than a sentence or two, is an
+advert or a notice.  Headings, lists, tables, quotes and code stay whatever
+their ratios are, and so does a short line on a path that also carries long
+ones.  Links are content where their own path's ratios reach the threshold, or
+where the path also carries text of the article; other lists of links are
+menus.
+
+Some tags, classes, ids and roles tell what a part is.  Comments, adverts and
+notices are never the article, however long they are.  A name of the page's
+layout only lowers its blocks' ratios, since layouts name what stands beside
+the article on the article's own element, too.
 """
 
 from __future__ import annotations
@@ -32,6 +38,10 @@ from tracklake.llm.batches import map_texts
 KERNEL = np.array([0.05, 0.25, 0.4, 0.25, 0.05])
 # Blocks reach the article from this share of the page's highest fused ratio.
 THRESHOLD = 0.3
+# A path inside the article carries text of it from this share of the typical path's ratio, or from this ratio
+# (130 characters with three punctuation marks) where the others are much longer.
+PATH_SHARE = 0.3
+PATH_ENOUGH = 20.0
 # Factor on the ratios of blocks in an element named like template.
 NAMED = 0.1
 
@@ -52,12 +62,20 @@ _ITEMS = {
 }
 _TEMPLATE_TAGS = frozenset("head nav aside footer form button select menu dialog iframe object canvas audio video".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# What stands in these is short by nature.
+_STRUCTURED = _HEADINGS | frozenset("li dt dd td th caption figcaption blockquote pre address".split())
 _NEVER_NAMED = _HEADINGS | {"html", "body", "main"}
+# Text by or for others than the article's author and reader.
+_FOREIGN_NAMES = re.compile(
+    r"(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|notifications?|alerts?|comments?|disqus"
+    r"|replies|newsletter|subscribe|subscription|login|signup|popup|modal)(?![a-z])"
+)
 _TEMPLATE_NAMES = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banners?|cookies?|consent|gdpr|notices?|notifications?|alerts?|nav|navbar|navigation"
-    r"|menus?|breadcrumbs?|sidebars?|footer|comments?|disqus|replies|share|sharing|social|related|recommended|newsletter"
-    r"|subscribe|subscription|login|signup|popup|modal|overlay|toolbar|pagination|pager|widgets?|contentinfo|complementary|search)(?![a-z])"
+    r"(?<![a-z])(banners?|nav|navbar|navigation|menus?|breadcrumbs?|sidebars?|footer|share|sharing|social|related|recommended"
+    r"|overlay|toolbar|pagination|pager|widgets?|contentinfo|complementary|search)(?![a-z])"
 )
+# has-comments or no-ads say something about the article's own element.
+_ABOUT = re.compile(r"(?<![\w-])(?:has|with|no|without)-[\w-]+")
 _HEADER_NAMES = re.compile(r"(?<![a-z])(header|masthead|topbar|banner)(?![a-z])")
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?<![\w-])(?:hidden(?=[\s/=]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
@@ -72,11 +90,12 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
 
 class _Element:
-    __slots__ = ("tag", "path", "template", "named", "article", "parent", "first", "last")
+    __slots__ = ("tag", "path", "template", "foreign", "named", "structured", "article", "parent", "first", "last")
 
-    def __init__(self, tag, path, template, named, article, parent, first):
-        self.tag, self.path, self.template, self.named, self.article = tag, path, template, named, article
-        self.parent, self.first, self.last = parent, first, None
+    def __init__(self, tag, path, parent, first):
+        self.tag, self.path, self.parent, self.first, self.last = tag, path, parent, first, None
+        self.template = self.foreign = self.named = self.structured = False
+        self.article = parent and parent.article
 
 
 class _Page:
@@ -89,7 +108,7 @@ class _Page:
         self.linked = self.unlinked = False
         self.links = 0
         self.open: Counter = Counter()
-        self.stack = [_Element("", 0, False, False, None, None, 0)]
+        self.stack = [_Element("", 0, None, 0)]
         self.elements: list[_Element] = []
         end = 0
         # A tag cut off by the end of the page ends there.
@@ -109,19 +128,38 @@ class _Page:
     def settle_names(self) -> None:
         """Pass names on to the elements inside, and drop those that can't be right.
 
-        An element that holds the article, or most of the page's punctuated
-        text, isn't template whatever it is called.
+        An element that holds the article isn't template whatever it is
+        called, nor is one with a layout's name that holds most of the page's
+        punctuated text.  If nothing but comments, adverts and notices is
+        left of a page without a marked article, their names are wrong.
         """
+        others = {e for e in self.elements if e.foreign}
+        for e in self.elements:
+            if e.parent in others:
+                others.add(e)
         marks = [0 if e.template else len(_PUNCTUATION.findall(t)) for t, e, _ in self.blocks]
         before = [0, *accumulate(marks)]
 
         def held(e: _Element) -> int:
             return before[e.last] - before[e.first]
 
-        article = max((e for e in self.elements if e.article is e), key=held, default=None)
+        articles = [e for e in self.elements if e.article is e]
+        article = max((e for e in articles if e not in others), key=held, default=None)
+        # Several articles among the comments are comments; a single one with most of the text is the article.
+        if not article and len(articles) == 1 and 2 * held(articles[0]) > before[-1]:
+            article = articles[0]
+        if not article and all(e.template or e in others for _, e, _ in self.blocks):
+            others = set()
+            for e in self.elements:
+                e.foreign = False
+        own = [0 if e in others else n for n, (_, e, _) in zip(marks, self.blocks)]
+        before = [0, *accumulate(own)]
         for e in self.elements:
-            if e.named and (2 * held(e) > before[-1] or article and e.first <= article.first and article.last <= e.last):
+            if article and e.first <= article.first and article.last <= e.last:
+                e.foreign = e.named = False
+            elif 2 * held(e) > before[-1]:
                 e.named = False
+            e.foreign = e.foreign or e.parent.foreign
             e.named = e.named or e.parent.named
 
     def add(self, text: str) -> None:
@@ -168,13 +206,15 @@ class _Page:
             self.close_within(*_ITEMS[tag])
         parent = self.stack[-1]
         names = " ".join(a or b or c for a, b, c in _NAMING.findall(attributes)).lower()
+        path = self.paths.setdefault((parent.path, f"{tag}.{names}"), len(self.paths) + 1)
+        element = _Element(tag, path, parent, len(self.blocks))
         article = parent.article
-        template = parent.template or tag in _TEMPLATE_TAGS or bool(_HIDDEN.search(attributes))
-        template = template or not article and tag == "header"
-        named = tag not in _NEVER_NAMED and bool(_TEMPLATE_NAMES.search(names) or not article and _HEADER_NAMES.search(names))
-        label = f"{tag}.{names}"
-        path = self.paths.setdefault((parent.path, label), len(self.paths) + 1)
-        element = _Element(tag, path, template, named, article, parent, len(self.blocks))
+        element.structured = parent.structured or tag in _STRUCTURED
+        element.template = parent.template or tag in _TEMPLATE_TAGS or bool(_HIDDEN.search(attributes)) or not article and tag == "header"
+        if names and tag not in _NEVER_NAMED:
+            told = _ABOUT.sub("", names)
+            element.foreign = bool(_FOREIGN_NAMES.search(told))
+            element.named = bool(_TEMPLATE_NAMES.search(told) or not article and _HEADER_NAMES.search(told))
         if not article and (tag in ("article", "main") or "main" in names.split()):
             element.article = element
         self.stack.append(element)
@@ -206,10 +246,21 @@ def _fused_ratios(blocks: list[tuple[str, _Element, bool]]) -> tuple[np.ndarray,
     return np.sqrt(smooth[0] * smooth[1]) * lowered, np.sqrt(ratios[0] * ratios[1]) * lowered
 
 
+def _carries_text(blocks: list[tuple[str, _Element, bool]], own: np.ndarray) -> np.ndarray:
+    """Tell for each block whether its path's ratios are those of the article's text.
+
+    The typical ratio is the one that half of the text reaches.
+    """
+    order = np.argsort(own)
+    length = np.cumsum(np.array([len(t) for t, _, _ in blocks])[order])
+    typical = own[order[np.searchsorted(length, length[-1] / 2)]]
+    return own >= min(PATH_SHARE * typical, PATH_ENOUGH)
+
+
 def main_text(html: str) -> str:
     """Return the main text of a page, blocks joined by one space."""
     page = _Page(html)
-    shown = [(i, b) for i, b in enumerate(page.blocks) if not b[1].template]
+    shown = [(i, b) for i, b in enumerate(page.blocks) if not b[1].template and not b[1].foreign]
     if any(b[1].article and not b[1].named for _, b in shown):
         shown = [(i, b) for i, b in shown if b[1].article]
     if not shown:
@@ -225,15 +276,19 @@ def main_text(html: str) -> str:
         region = region.article
     elif region.parent and region.tag not in ("div", "section", "td", "body", "html"):
         region = region.parent
-    inside = [(b, h, o) for (i, b), h, o in zip(shown, high, own >= THRESHOLD * own.max()) if region.first <= i < region.last]
-    carries = {e.path for (_, e, link), h, _ in inside if h and not link}
+    held = [k for k, (i, _) in enumerate(shown) if region.first <= i < region.last]
+    inside, high, linked = [shown[k][1] for k in held], high[held], (own >= THRESHOLD * own.max())[held]
+    text_paths = _carries_text(inside, own[held])
+    carries = {e.path for (_, e, link), h in zip(inside, high) if h and not link}
 
-    def belongs(element: _Element, link: bool, high: bool, own: bool) -> bool:
+    def belongs(element: _Element, link: bool, high: bool, linked: bool, text_path: bool) -> bool:
         if element.named and not high:
             return False
-        return not link or bool(element.article) and (own or element.path in carries or element.tag in _HEADINGS)
+        if link:
+            return bool(element.article) and (linked or element.path in carries or element.tag in _HEADINGS)
+        return text_path or element.structured
 
-    return " ".join(text for (text, element, link), h, o in inside if belongs(element, link, h, o))
+    return " ".join(b[0] for b, h, o, t in zip(inside, high, linked, text_paths) if belongs(b[1], b[2], h, o, t))
 
 
 def extract(pages: DataFrame, keep: list[str], html: str = "html") -> DataFrame:
