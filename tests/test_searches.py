@@ -350,3 +350,19 @@ def test_a_replaced_table_takes_new_columns(spark):
     for frame in (spark.range(3).withColumnRenamed("id", "old"), spark.range(2).selectExpr("id AS new", "'x' AS name")):
         assert R.replace_catalog_table(frame, table, frame.schema).columns == frame.columns
     assert spark.table(table).count() == 2
+
+
+@pytest.fixture
+def large(spark):
+    """Plan joins as for tables too large to be broadcast unasked."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_large_page_tables_join_their_issues_without_sorting_them(spark, large):
+    assert "SortMergeJoin [page_id" not in plan_of(P.occurrences(P.decode_pages(pages_df(spark, small_pages()))))
