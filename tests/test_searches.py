@@ -366,3 +366,8 @@ def plan_of(df) -> str:
 
 def test_large_page_tables_join_their_issues_without_sorting_them(spark, large):
     assert "SortMergeJoin [page_id" not in plan_of(P.occurrences(P.decode_pages(pages_df(spark, small_pages()))))
+
+
+def test_large_queues_are_not_sorted_to_leave_out_failed_searches(spark, tmp_path, large):
+    pages_df(spark, small_pages()).write.parquet(f"{tmp_path}/search_pages.parquet")
+    assert "SortMergeJoin [search_id" not in plan_of(S.queue(spark, str(tmp_path)))
