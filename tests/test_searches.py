@@ -371,3 +371,9 @@ def test_large_page_tables_join_their_issues_without_sorting_them(spark, large):
 def test_large_queues_are_not_sorted_to_leave_out_failed_searches(spark, tmp_path, large):
     pages_df(spark, small_pages()).write.parquet(f"{tmp_path}/search_pages.parquet")
     assert "SortMergeJoin [search_id" not in plan_of(S.queue(spark, str(tmp_path)))
+
+
+@pytest.mark.parametrize("report", [S.overdue_open_issues, S.issue_age_quantiles])
+def test_large_queues_are_not_sorted_to_find_the_start_of_their_run(spark, tmp_path, large, report):
+    pages_df(spark, small_pages()).write.parquet(f"{tmp_path}/search_pages.parquet")
+    assert "SortMergeJoin [search_id" not in plan_of(report(spark, str(tmp_path)))
