@@ -97,3 +97,32 @@ def test_long_stretches_teach_whole():
     text = " ".join(f"a{i}b" for i in range(100)) + " AKIA" + "Q7" * 9
     taught = [tag for _, tags in S.examples(text) for tag in tags]
     assert len(taught) == 101 and taught[:100] == [taught[0]] * 100 and taught[100] != taught[0]
+
+
+def test_letters_are_scored_wherever_they_stand():
+    field = S.SecretField({"form upper": [0, 5, 0]}, [[0, 0, -1e9], [0, 0, 0], [0, 0, 0]])
+    # A made-up key without digits, name or assignment sign.
+    text = "é send QWERTYUIOPASDFGH on to them"
+    assert field.spans(text) == [(7, 23, "tagged")]
+    # All tokens teach as well.
+    assert sum(len(tags) for _, tags in S.examples(text)) == 5
+
+
+def test_falling_apart_keeps_the_best_path():
+    random = np.random.default_rng(5)
+    pieces = ["the", "The", "key", "password", "=", ":", '"', "a1b2", "QWERTY", "x_9", "été", "12", "\n", "deadbeef", "iPhone"]
+    texts = [" ".join(random.choice(pieces, 40)) for _ in range(60)]
+    names = sorted({n for t in texts for run in S.stretches(t) for c in S.features(t, run, 0).tolist() for n in S.feature_names(c)})
+    apart = 0
+    for text in texts:
+        moves = random.normal(size=(3, 3))
+        moves[0, 2] = -1e9
+        field = S.SecretField({n: random.normal(size=3).tolist() for n in names}, moves.tolist())
+        (run,) = S.stretches(text)
+        codes = S.features(text, run, 0)
+        tags = [0] * len(run)
+        for first, last in field.secrets(codes):
+            tags[first : last + 1] = [1] + [2] * (last - first)
+        assert tags == field.tag([S.feature_names(c) for c in codes.tolist()])
+        apart += 0 < sum(map(bool, tags)) < len(tags)
+    assert apart > 30
